@@ -2,26 +2,35 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import tempfile
 
+from pyspark.sql import DataFrame, SparkSession
 
-def checkpoint_dir(df: DataFrame) -> str:
-    """The session's reliable checkpoint folder (``spark.checkpoint.dir``)."""
-    spark = df.sparkSession
-    d = spark.sparkContext.getCheckpointDir()
-    if not d:
-        conf = spark.conf.get("spark.checkpoint.dir", None)
-        if conf:
-            spark.sparkContext.setCheckpointDir(conf)
-            d = spark.sparkContext.getCheckpointDir()
-    if not d:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    return d
+
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The session's reliable checkpoint folder.
+
+    Taken from ``spark.checkpoint.dir``. Only a local-mode session without that
+    setting (a single machine, as in tests) gets a fresh folder of its own; a
+    cluster session without it is an error, since a machine-local folder is not
+    visible to every executor.
+    """
+    sc = spark.sparkContext
+    d = sc.getCheckpointDir()
+    if d:
+        return d
+    conf = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    if not conf:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        conf = tempfile.mkdtemp(prefix="strata-ckpt-")
+    sc.setCheckpointDir(conf)
+    return sc.getCheckpointDir()
 
 
 def materialize(df: DataFrame) -> DataFrame:
     """Reliable checkpoint: the rows are written once to the checkpoint folder and
     later actions read them back instead of recomputing the plan. Survives the loss
     of executors, unlike a local checkpoint."""
-    checkpoint_dir(df)
+    checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
