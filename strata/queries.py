@@ -9,14 +9,50 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.plans import audits, quality, reports
+from strata.plans import audits, deliveries, quality, reports
 from strata.plans.warehouse import WarehouseRun
+from strata.sources import landing
+from strata.sources.tables import read_extract_lines
 
 
 def _run(spark: SparkSession, folder: str) -> WarehouseRun:
     return WarehouseRun.from_folder(spark, folder)
 
 
+# --- landing -> bronze ------------------------------------------------------
+
+def ingest_crm_sales_details(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.ingest(read_extract_lines(spark, folder), "crm_sales_details")
+
+
+def ingest_crm_cust_info(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.ingest(read_extract_lines(spark, folder), "crm_cust_info")
+
+
+def ingest_crm_prd_info(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.ingest(read_extract_lines(spark, folder), "crm_prd_info")
+
+
+def ingest_erp_cust_az12(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.ingest(read_extract_lines(spark, folder), "erp_cust_az12")
+
+
+def ingest_erp_loc_a101(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.ingest(read_extract_lines(spark, folder), "erp_loc_a101")
+
+
+def ingest_erp_px_cat_g1v2(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.ingest(read_extract_lines(spark, folder), "erp_px_cat_g1v2")
+
+
+def ingest_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.ingest_rejects(read_extract_lines(spark, folder))
+
+
+def ingest_delivery_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return deliveries.delivery_summary(read_extract_lines(spark, folder))
+
+
 # --- silver -------------------------------------------------------------------
 
 def silver_crm_cust_info(spark: SparkSession, folder: str) -> DataFrame:
