@@ -9,10 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.plans import audits, deliveries, quality, reports
+from pyspark.sql import functions as F
+
+from strata.plans import audits, deliveries, load, quality, reports
 from strata.plans.warehouse import WarehouseRun
 from strata.sources import landing
-from strata.sources.tables import read_extract_lines
+from strata.sources.tables import read_all_bronze, read_bronze, read_extract_lines
 
 
 def _run(spark: SparkSession, folder: str) -> WarehouseRun:
@@ -274,3 +276,50 @@ def unmapped_source_codes(spark: SparkSession, folder: str) -> DataFrame:
 
 def varchar_length_violations(spark: SparkSession, folder: str) -> DataFrame:
     return audits.varchar_length_violations(_run(spark, folder).bronze)
+
+
+# --- table writes ---------------------------------------------------------------
+# These jobs write tables under the session's warehouse folder and return a
+# small report of what they wrote.
+
+def bronze_load_all(spark: SparkSession, folder: str) -> DataFrame:
+    return load.Warehouse.at(spark).load_bronze_from_lines(read_extract_lines(spark, folder))
+
+
+def bronze_truncate(spark: SparkSession, folder: str) -> DataFrame:
+    wh = load.Warehouse.at(spark)
+    wh.load_bronze_from_tables(read_all_bronze(spark, folder))
+    return wh.truncate_bronze()
+
+
+def bronze_history_archive(spark: SparkSession, folder: str) -> DataFrame:
+    return load.archive_bronze(load.Warehouse.at(spark), read_all_bronze(spark, folder))
+
+
+def silver_load(spark: SparkSession, folder: str) -> DataFrame:
+    return load.load_silver(load.Warehouse.at(spark), read_all_bronze(spark, folder))
+
+
+def silver_load_restart(spark: SparkSession, folder: str) -> DataFrame:
+    return load.load_silver_with_restart(load.Warehouse.at(spark), read_all_bronze(spark, folder), stop_after=3)
+
+
+def gold_publish(spark: SparkSession, folder: str) -> DataFrame:
+    wh = load.Warehouse.at(spark)
+    load.load_silver(wh, read_all_bronze(spark, folder))
+    return load.publish_gold(wh, load.silver_tables(wh))
+
+
+def gold_fact_sales_partitioned_write(spark: SparkSession, folder: str) -> DataFrame:
+    return load.write_fact_by_year(load.Warehouse.at(spark), _run(spark, folder).gold.fact_sales)
+
+
+def customer_upsert_merge(spark: SparkSession, folder: str) -> DataFrame:
+    wh = load.Warehouse.at(spark)
+    current = load.latest_customer_records(read_bronze(spark, folder, "crm_cust_info"))
+    delivered = landing.ingest(read_extract_lines(spark, folder), "crm_cust_info").drop(*landing.LINEAGE)
+    return load.upsert_customers(wh, current, delivered)
+
+
+def warehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    return load.refresh(load.Warehouse.at(spark), read_extract_lines(spark, folder))
