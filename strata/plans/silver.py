@@ -58,10 +58,12 @@ def crm_prd_info(bronze: DataFrame) -> DataFrame:
     )
 
 
-def crm_sales_details(bronze: DataFrame) -> DataFrame:
+def crm_sales_details(bronze: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """yyyymmdd integers to dates, recompute invalid sales amounts, derive missing or
-    non-positive prices from the raw amount."""
+    non-positive prices from the raw amount. ``keep`` names extra input columns
+    (such as lineage) to pass through in front."""
     return bronze.select(
+        *keep,
         "sls_ord_num",
         "sls_prd_key",
         "sls_cust_id",
