@@ -169,28 +169,50 @@ def product_version_history(prd: DataFrame, cat: DataFrame) -> DataFrame:
 
 def column_profile(name: str, df: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Row, NULL and blank counts and a distinct-value estimate for every column of
-    one table, from a single aggregate over one scan."""
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, f in enumerate(df.schema.fields):
-        c = F.col(f.name)
-        aggs.append(F.count_if(c.isNull()).alias(f"_n{i}"))
-        if isinstance(f.dataType, T.StringType):
-            aggs.append(F.count_if(F.trim(c) == "").alias(f"_b{i}"))
-        else:
-            aggs.append(F.lit(0).cast("bigint").alias(f"_b{i}"))
-        aggs.append(F.approx_count_distinct(c, rsd).alias(f"_d{i}"))
-    one = df.agg(*aggs)
-    rows = F.array(*[
+    one table, from one scan.
+
+    Each row is unpivoted into one cell per column (the value as text, which keeps
+    distinct values distinct for every type used here) and the cells are grouped by
+    column name. The aggregation is partial on the map side, so the shuffle carries
+    one row per column and task, and every column shares a single sketch
+    expression instead of one wide aggregate buffer per column.
+    """
+    cells = F.array(*[
         F.struct(
+            F.lit(i).alias("position"),
             F.lit(f.name).alias("column_name"),
-            F.col(f"_n{i}").cast("bigint").alias("null_count"),
-            F.col(f"_b{i}").cast("bigint").alias("blank_count"),
-            F.col(f"_d{i}").cast("double").alias("distinct_estimate"),
+            F.lit(isinstance(f.dataType, T.StringType)).alias("is_text"),
+            F.col(f.name).cast("string").alias("value"),
         )
         for i, f in enumerate(df.schema.fields)
     ])
-    return one.select(F.lit(name).alias("table_name"), F.col("_rows").alias("row_count"), F.inline(rows)).select(
-        "table_name", "column_name", "row_count", "null_count", "blank_count", "distinct_estimate"
+    v = F.col("value")
+    blank = F.col("is_text") & (F.trim(v) == "")
+    stats = (
+        df.select(F.inline(cells))
+        .groupBy("position")
+        .agg(
+            F.count(F.lit(1)).alias("row_count"),
+            F.count_if(v.isNull()).alias("null_count"),
+            F.count_if(F.coalesce(blank, F.lit(False))).alias("blank_count"),
+            F.approx_count_distinct(v, rsd).cast("double").alias("distinct_estimate"),
+        )
+    )
+    # One row per column even when the table is empty: the schema's column list
+    # (not the data) drives the output.
+    names = df.sparkSession.createDataFrame(
+        [(i, f.name) for i, f in enumerate(df.schema.fields)], "position int, column_name string"
+    )
+    zero = F.lit(0).cast("bigint")
+    return (
+        names.join(F.broadcast(stats), "position", "left")
+        .select(
+            F.lit(name).alias("table_name"), "column_name",
+            F.coalesce(F.col("row_count").cast("bigint"), zero).alias("row_count"),
+            F.coalesce(F.col("null_count").cast("bigint"), zero).alias("null_count"),
+            F.coalesce(F.col("blank_count").cast("bigint"), zero).alias("blank_count"),
+            F.coalesce(F.col("distinct_estimate"), F.lit(0.0)).alias("distinct_estimate"),
+        )
     )
 
 
