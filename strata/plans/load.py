@@ -15,7 +15,9 @@ the same unused slot, overwriting whatever partial output it left.
 
 from __future__ import annotations
 
+import logging
 import time
+import uuid
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -337,6 +339,42 @@ def upsert_customers(wh: Warehouse, current: DataFrame, delivered: DataFrame) ->
     return crm_cust_info(wh.spark.read.parquet(path))
 
 
+# --- quality summary ----------------------------------------------------------
+
+log = logging.getLogger(__name__)
+
+
+class QualityCheckFailed(RuntimeError):
+    """Raised by a strict quality run when any expectation check found rows."""
+
+    def __init__(self, failed: list[str]):
+        super().__init__(f"quality checks failed: {', '.join(failed)}")
+        self.failed = failed
+
+
+def record_quality(wh: Warehouse, summary: DataFrame, strict: bool = False) -> DataFrame:
+    """Append one run of the quality summary to ``quality.summary`` (stamped with a
+    run id and time), then signal failed checks: a warning in the log, and
+    :class:`QualityCheckFailed` when ``strict``. Returns this run's rows."""
+    checked_at = datetime.now().replace(microsecond=0)
+    run_id = checked_at.strftime("%Y%m%d%H%M%S") + "-" + uuid.uuid4().hex[:8]
+    path = wh.path("quality", "summary")
+    (
+        summary.select("check_id", "bad_rows", "passed", F.lit(checked_at).cast("timestamp").alias("checked_at"))
+        .withColumn("run_id", F.lit(run_id))
+        .write.mode("append").partitionBy("run_id").parquet(path)
+    )
+    wh.namespace("quality")
+    wh.spark.sql(f"CREATE OR REPLACE VIEW quality.summary AS SELECT * FROM parquet.`{path}`")
+    this_run = wh.spark.read.parquet(path).filter(F.col("run_id") == run_id).select("check_id", "bad_rows", "passed")
+    failed = sorted(r["check_id"] for r in this_run.filter(~F.col("passed")).select("check_id").collect())
+    if failed:
+        log.warning("quality checks failed: %s", ", ".join(failed))
+        if strict:
+            raise QualityCheckFailed(failed)
+    return this_run
+
+
 # --- end to end ---------------------------------------------------------------
 
 def refresh(wh: Warehouse, lines: DataFrame) -> DataFrame:
@@ -350,8 +388,7 @@ def refresh(wh: Warehouse, lines: DataFrame) -> DataFrame:
     silver_counts = load_silver(wh, wh.bronze())
     silver = silver_tables(wh)
     gold_counts = publish_gold(wh, silver)
-    summary = quality.summary(wh.bronze(), silver, gold_star(wh))
-    summary.withColumn("checked_at", F.current_timestamp()).write.mode("append").parquet(wh.path("quality", "summary"))
+    record_quality(wh, quality.summary(wh.bronze(), silver, gold_star(wh)))
     return (
         bronze_counts.select(F.lit("bronze").alias("layer"), "table_name", F.col("rows_loaded").alias("row_count"))
         .unionByName(silver_counts.select(F.lit("silver").alias("layer"), "table_name", F.col("rows_loaded").alias("row_count")))

@@ -184,7 +184,7 @@ def dq_fact_orphans(spark: SparkSession, folder: str) -> DataFrame:
 
 def dq_summary(spark: SparkSession, folder: str) -> DataFrame:
     run = _run(spark, folder)
-    return quality.summary(run.bronze, run.silver, run.gold, run.as_of)
+    return load.record_quality(load.Warehouse.at(spark), quality.summary(run.bronze, run.silver, run.gold, run.as_of))
 
 
 def dq_negative_controls(spark: SparkSession, folder: str) -> DataFrame:

@@ -109,3 +109,13 @@ def test_customer_merge_is_idempotent_and_order_free(spark, small_dir):
     ba = load.merge_customers(load.latest_customer_records(b), a)
     assert rows(ab) == rows(one_pass) == rows(ba)
     assert rows(load.merge_customers(ab, b)) == rows(one_pass)
+
+
+def test_quality_summary_is_recorded_and_failures_signalled(spark, scratch):
+    wh = load.Warehouse.at(spark, fresh(scratch, "wh"))
+    summary = spark.createDataFrame([("a", 0, True), ("b", 3, False)], "check_id string, bad_rows bigint, passed boolean")
+    assert rows(load.record_quality(wh, summary)) == [("a", 0, True), ("b", 3, False)]
+    with pytest.raises(load.QualityCheckFailed) as failed:
+        load.record_quality(wh, summary, strict=True)
+    assert failed.value.failed == ["b"]
+    assert spark.table("quality.summary").select("run_id").distinct().count() == 2
