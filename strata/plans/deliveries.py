@@ -105,3 +105,15 @@ def delivery_summary(lines: DataFrame) -> DataFrame:
             F.col("repeat_of").cast("bigint"),
         )
     )
+
+
+def reject_reasons(lines: DataFrame) -> DataFrame:
+    """Quarantined lines counted per target table and reason, with the number of
+    deliveries they came from, to show which rule rejects most of what lands."""
+    rejects = landing.ingest_rejects(lines)
+    return rejects.groupBy(
+        landing.source_table(F.col("file_name")).alias("source_table"), "reason"
+    ).agg(
+        F.count(F.lit(1)).alias("rejected_lines"),
+        F.countDistinct("delivery_id").alias("deliveries"),
+    )

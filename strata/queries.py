@@ -55,6 +55,10 @@ def ingest_delivery_summary(spark: SparkSession, folder: str) -> DataFrame:
     return deliveries.delivery_summary(read_extract_lines(spark, folder))
 
 
+def ingest_reject_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    return deliveries.reject_reasons(read_extract_lines(spark, folder))
+
+
 # --- silver -------------------------------------------------------------------
 
 def silver_crm_cust_info(spark: SparkSession, folder: str) -> DataFrame:

@@ -97,3 +97,22 @@ def test_stream_cleansing_matches_batch_rules(spark):
         (11, 3, "SO43698", "BK-M82S-44", 28389, None, dt.date(2011, 1, 5), None, 100, 2, 45),
     ]
     assert [(r["line_number"], r["reason"]) for r in rejects.collect()] == [(4, "invalid integer in sls_sales")]
+
+
+def test_reject_reasons_count_every_quarantined_line(spark, odd_dir):
+    from collections import Counter
+
+    from strata import queries
+
+    lines = queries.read_extract_lines(spark, odd_dir)
+    rejects = landing.ingest_rejects(lines).collect()
+    by_reason = Counter((landing_kind(r["file_name"]), r["reason"]) for r in rejects)
+    got = {(r["source_table"], r["reason"]): r["rejected_lines"] for r in queries.ingest_reject_reasons(spark, odd_dir).collect()}
+    assert got == dict(by_reason)
+
+
+def landing_kind(file_name):
+    for prefix, table in landing.FILE_KINDS.items():
+        if file_name.startswith(prefix):
+            return table
+    return None
