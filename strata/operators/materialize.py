@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,8 +30,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint: the rows are written once to the checkpoint folder and
-    later actions read them back instead of recomputing the plan. Survives the loss
-    of executors, unlike a local checkpoint."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write the rows once as Parquet under the checkpoint folder and read them back.
+
+    Later actions read the files instead of recomputing the plan, lost executors
+    cost nothing (the files are on shared storage, unlike a local checkpoint), and
+    the plan is computed exactly once (an RDD checkpoint of an unpersisted plan
+    computes it twice: once for the action, once to write the files). The read-back
+    also gives the optimizer file sizes for its join choices.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/materialized/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
