@@ -4,22 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-
-def _descending_nulls_first(c: Column, dtype: T.DataType) -> list[Column]:
-    """Sort fields that order ``c`` descending with NULL first under ascending min()."""
-    if isinstance(dtype, T.DateType):
-        num = -F.unix_date(c)
-    elif isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        num = -F.unix_micros(c.cast("timestamp"))
-    elif isinstance(dtype, T.NumericType):
-        num = -c.cast("double") if isinstance(dtype, (T.FloatType, T.DoubleType)) else -c.cast("decimal(38,0)")
-    else:
-        raise TypeError(f"latest-record column must be a date, timestamp or number, not {dtype}")
-    return [c.isNotNull(), num]
 
 
 def keep_latest(
@@ -30,20 +16,18 @@ def keep_latest(
 ) -> DataFrame:
     """One row per ``key``: the row with the greatest ``latest`` value, where a NULL
     ``latest`` counts as later than any value; remaining ties go to the smallest
-    ``tie_break`` values (ascending, NULLs last, binary text order).
+    ``tie_break`` values, then the smallest values of the other columns in schema
+    order (ascending, NULLs last, binary text order), so the pick depends on row
+    content only.
 
-    Implemented as a ``min`` over a struct of sort fields and the row instead of a
-    window, so it aggregates partially on the map side: a key holding a large
-    share of all rows never has to be sorted inside one task.
+    Written as ``row_number() = 1`` over the key, which Spark plans as a partial
+    per-task group limit before the shuffle and a final one after it: a key
+    holding a large share of all rows reaches the shuffle as one row per task.
     """
-    fields = {f.name: f.dataType for f in df.schema.fields}
-    sort_fields = _descending_nulls_first(F.col(latest), fields[latest])
-    for c in tie_break:
-        sort_fields += [F.col(c).isNull(), F.col(c)]
-    named = [f.alias(f"_s{i}") for i, f in enumerate(sort_fields)]
-    row = F.struct(*[F.col(c) for c in df.columns]).alias("_row")
-    best = df.groupBy(key).agg(F.min(F.struct(*named, row)).alias("_best"))
-    return best.select([F.col("_best._row").getField(c).alias(c) for c in df.columns])
+    rest = [c for c in df.columns if c not in (key, latest, *tie_break)]
+    order = [F.col(latest).desc_nulls_first()] + [F.col(c).asc_nulls_last() for c in [*tie_break, *rest]]
+    rank = F.row_number().over(Window.partitionBy(key).orderBy(*order))
+    return df.withColumn("_latest_rank", rank).filter(F.col("_latest_rank") == 1).drop("_latest_rank")
 
 
 def version_end_date(
