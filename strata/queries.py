@@ -88,11 +88,11 @@ def silver_erp_px_cat_g1v2(spark: SparkSession, folder: str) -> DataFrame:
 # --- gold ---------------------------------------------------------------------
 
 def gold_dim_customers(spark: SparkSession, folder: str) -> DataFrame:
-    return _run(spark, folder).gold.dim_customers.df
+    return _run(spark, folder).dim_customers.df
 
 
 def gold_dim_products(spark: SparkSession, folder: str) -> DataFrame:
-    return _run(spark, folder).gold.dim_products.df
+    return _run(spark, folder).dim_products.df
 
 
 def gold_fact_sales(spark: SparkSession, folder: str) -> DataFrame:
@@ -167,19 +167,19 @@ def dq_maintenance_domain(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dq_customer_key_dup(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.customer_key_dup(_run(spark, folder).gold.dim_customers.df)
+    return quality.customer_key_dup(_run(spark, folder).dim_customers.df)
 
 
 def dq_product_key_dup(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.product_key_dup(_run(spark, folder).gold.dim_products.df)
+    return quality.product_key_dup(_run(spark, folder).dim_products.df)
 
 
 def dq_customer_id_dup(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.customer_id_dup(_run(spark, folder).gold.dim_customers.df)
+    return quality.customer_id_dup(_run(spark, folder).dim_customers.df)
 
 
 def dq_product_number_dup(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.product_number_dup(_run(spark, folder).gold.dim_products.df)
+    return quality.product_number_dup(_run(spark, folder).dim_products.df)
 
 
 def dq_fact_orphans(spark: SparkSession, folder: str) -> DataFrame:
@@ -262,7 +262,7 @@ def customer_country_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def fact_fanout_lines(spark: SparkSession, folder: str) -> DataFrame:
     run = _run(spark, folder)
-    return audits.fact_fanout_lines(run.silver["crm_sales_details"], run.gold.dim_products, run.gold.dim_customers)
+    return audits.fact_fanout_lines(run.silver["crm_sales_details"], run.dim_products, run.dim_customers)
 
 
 def product_version_history(spark: SparkSession, folder: str) -> DataFrame:
