@@ -119,3 +119,34 @@ def test_quality_summary_is_recorded_and_failures_signalled(spark, scratch):
         load.record_quality(wh, summary, strict=True)
     assert failed.value.failed == ["b"]
     assert spark.table("quality.summary").select("run_id").distinct().count() == 2
+
+
+def test_partitioned_fact_reads_back_exactly(spark, scratch, small_dir):
+    from strata.plans.warehouse import WarehouseRun
+
+    wh = load.Warehouse.at(spark, fresh(scratch, "wh"))
+    fact = WarehouseRun.from_folder(spark, small_dir).gold.fact_sales
+    counts = {r["order_year"]: r["row_count"] for r in load.write_fact_by_year(wh, fact).collect()}
+    back = spark.table("gold.fact_sales_by_year")
+    assert rows(back.drop("order_year").select(*fact.columns)) == rows(fact)
+    expected = {}
+    for r in fact.collect():
+        y = r["order_date"].year if r["order_date"] else None
+        expected[y] = expected.get(y, 0) + 1
+    assert counts == expected
+    # a second write replaces the first instead of adding to it
+    load.write_fact_by_year(wh, fact)
+    assert spark.table("gold.fact_sales_by_year").count() == fact.count()
+
+
+def test_bronze_archive_keeps_each_load_once(spark, scratch, small_dir):
+    wh = load.Warehouse.at(spark, fresh(scratch, "wh"))
+    bronze = read_all_bronze(spark, small_dir)
+    load.archive_bronze(wh, bronze, load_id="load-1")
+    load.archive_bronze(wh, bronze, load_id="load-1")
+    report = load.archive_bronze(wh, bronze, load_id="load-2")
+    got = {(r["table_name"], r["load_id"]): r["row_count"] for r in report.collect()}
+    for name, df in bronze.items():
+        n = df.count()
+        assert got[(f"bronze_history.{name}", "load-1")] == n
+        assert got[(f"bronze_history.{name}", "load-2")] == n
