@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.operators.joins import maybe_broadcast
+from strata.operators.materialize import materialize
 from strata.plans.gold import Dimension, StarSchema
 
 TOP_PRODUCTS = 10
@@ -104,3 +105,65 @@ def distinct_customers_by_month_approx(sales: DataFrame, rsd: float = 0.01) -> D
         F.count(F.lit(1)).alias("lines"),
         F.approx_count_distinct("sls_cust_id", rsd).cast("double").alias("customers_estimate"),
     )
+
+
+def product_versions_valid(products: DataFrame) -> DataFrame:
+    """Product versions as disjoint validity ranges per product number.
+
+    A version is valid from its start date to the day before the next version of
+    the same product number starts (open-ended for the last one). Versions sharing
+    a start date are ordered by product id, category id and cost, so at most one
+    version is valid on any date and an order line matches at most one of them.
+    Versions without a start date or product number are valid on no date.
+    """
+    w = Window.partitionBy("prd_key").orderBy(
+        F.col("prd_start_dt").asc(),
+        *[F.col(c).asc_nulls_last() for c in ("prd_id", "cat_id", "prd_cost")],
+    )
+    ranged = (
+        products.filter(F.col("prd_key").isNotNull() & F.col("prd_start_dt").isNotNull())
+        .select("prd_key", "prd_id", "cat_id", "prd_cost", "prd_start_dt")
+        .withColumn("valid_to", F.date_sub(F.lead("prd_start_dt").over(w), 1))
+    )
+    return ranged.filter(F.col("valid_to").isNull() | (F.col("valid_to") >= F.col("prd_start_dt"))).drop("prd_id")
+
+
+def sales_margin_by_category_month(sales: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
+    """Sales, cost and margin per product category and order month.
+
+    Each order line is costed with the product version valid on its order date (an
+    as-of range join on the product number), not the current version, so a cost
+    repair does not rewrite past margins. ``cost_amount`` is the version's cost
+    times the line quantity; ``margin_amount`` sums sales minus that cost over the
+    costed lines whose sales and quantity are known. Lines with no valid version
+    keep one row with a NULL category. A category id listed more than once takes
+    its smallest category name.
+
+    The version table is materialised and counted, then broadcast only when that
+    count keeps it under the broadcast limit; otherwise the join is a sort-merge
+    join on the product number with the date range as a join condition, which
+    adaptive execution splits for a product holding a large share of the lines.
+    The aggregation combines map-side before its shuffle.
+    """
+    versions = materialize(product_versions_valid(products))
+    names = materialize(categories.filter(F.col("id").isNotNull()).groupBy("id").agg(F.min("cat").alias("category")))
+    v = maybe_broadcast(versions, versions.count()).alias("v")
+    k = maybe_broadcast(names, names.count()).alias("k")
+    s = sales.alias("s")
+    on_date = (
+        (F.col("s.sls_prd_key") == F.col("v.prd_key"))
+        & (F.col("s.sls_order_dt") >= F.col("v.prd_start_dt"))
+        & (F.col("v.valid_to").isNull() | (F.col("s.sls_order_dt") <= F.col("v.valid_to")))
+    )
+    lines = s.join(v, on_date, "left").join(k, F.col("v.cat_id") == F.col("k.id"), "left")
+    cost = F.col("v.prd_cost").cast("bigint") * F.col("s.sls_quantity").cast("bigint")
+    return lines.groupBy(
+        F.col("k.category").alias("category"), F.trunc("s.sls_order_dt", "month").alias("order_month")
+    ).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count(F.col("v.prd_key")).alias("costed_lines"),
+        F.sum(F.col("s.sls_quantity").cast("bigint")).alias("quantity"),
+        F.sum(F.col("s.sls_sales").cast("bigint")).alias("sales_amount"),
+        F.sum(cost).alias("cost_amount"),
+        F.sum(F.col("s.sls_sales").cast("bigint") - cost).alias("margin_amount"),
+    )

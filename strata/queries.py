@@ -217,6 +217,11 @@ def sales_by_country_year(spark: SparkSession, folder: str) -> DataFrame:
     return reports.sales_by_country_year(_run(spark, folder).gold)
 
 
+def sales_margin_by_category_month(spark: SparkSession, folder: str) -> DataFrame:
+    s = _run(spark, folder).silver
+    return reports.sales_margin_by_category_month(s["crm_sales_details"], s["crm_prd_info"], s["erp_px_cat_g1v2"])
+
+
 def distinct_customers_by_month_approx(spark: SparkSession, folder: str) -> DataFrame:
     return reports.distinct_customers_by_month_approx(_run(spark, folder).silver["crm_sales_details"])
 
