@@ -2,43 +2,36 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The session's reliable checkpoint folder.
+    """The folder that ``spark.checkpoint.dir`` names, which all executors share.
 
-    Taken from ``spark.checkpoint.dir``. Only a local-mode session without that
-    setting (a single machine, as in tests) gets a fresh folder of its own; a
-    cluster session without it is an error, since a machine-local folder is not
-    visible to every executor.
+    Without that setting this is an error: a machine-local folder would be
+    invisible to the other executors.
     """
     sc = spark.sparkContext
-    d = sc.getCheckpointDir()
-    if d:
-        return d
-    conf = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
-    if not conf:
-        if not sc.master.startswith("local"):
+    if not sc.getCheckpointDir():
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        if not folder:
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-        conf = tempfile.mkdtemp(prefix="strata-ckpt-")
-    sc.setCheckpointDir(conf)
+        sc.setCheckpointDir(folder)
     return sc.getCheckpointDir()
 
 
 def materialize(df: DataFrame) -> DataFrame:
     """Write the rows once as Parquet under the checkpoint folder and read them back.
 
-    Later actions read the files instead of recomputing the plan, lost executors
-    cost nothing (the files are on shared storage, unlike a local checkpoint), and
-    the plan is computed exactly once (an RDD checkpoint of an unpersisted plan
-    computes it twice: once for the action, once to write the files). The read-back
-    also gives the optimizer file sizes for its join choices.
+    Later actions read the files instead of recomputing the plan, a lost executor
+    costs nothing because the files are on shared storage, and their sizes guide the
+    optimizer's join choices. The files go when the session ends.
     """
     spark = df.sparkSession
-    path = f"{checkpoint_dir(spark).rstrip('/')}/materialized/{uuid.uuid4().hex}"
+    path = f"{checkpoint_dir(spark).rstrip('/')}/tables/{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(target)
+    return spark.read.schema(df.schema).parquet(path)
