@@ -33,7 +33,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     give no rows.
     """
     a, b = links.columns
-    links = links.dropna().select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).filter("a > b")
+    # Each round reads the links several times, so what finds them must run before.
+    links = materialize(links.dropna().select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).filter("a > b"))
     seen = None
     while True:
         links = materialize(_hang_under_least(_hang_under_least(links, True), False).distinct())
