@@ -62,13 +62,8 @@ def decode_country(c: str | Column) -> Column:
     """Country codes to names; blank or NULL to 'n/a'; any other text passes through
     exactly as delivered (case and padding kept)."""
     src = _col(c)
-    key = normalized_code(src)
-    return (
-        F.when(key == "DE", F.lit("Germany"))
-        .when(key.isin("US", "USA"), F.lit("United States"))
-        .when(src.isNull() | (key == ""), F.lit(NA))
-        .otherwise(src)
-    )
+    blank = src.isNull() | (normalized_code(src) == "")
+    return F.when(blank, F.lit(NA)).otherwise(code_map(src, COUNTRY, default=src))
 
 
 def category_of_key(prd_key: str | Column) -> Column:

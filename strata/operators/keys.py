@@ -1,118 +1,44 @@
-"""Dense surrogate keys 1..N in a global order, without a single-task sort.
-
-A window with ORDER BY but no PARTITION BY moves every row into one task. Here
-rows are split into range buckets by boundary tuples taken from a bounded
-sample, each bucket is numbered by its own window, and a per-bucket offset
-(a running sum over at most ``MAX_BUCKETS`` bucket counts) is added. Boundaries
-affect only the balance of the buckets, never the keys: the bucket of a row is
-a monotone function of its full sort tuple, so any boundary choice gives
-exactly the numbering of the global window. Because the tuple includes every
-column, a sort value shared by many rows still spreads over many buckets.
-"""
+"""Dense surrogate keys 1..N in a global order, without a single-task sort."""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-MAX_BUCKETS = 4096
-ROWS_PER_BUCKET = 2_000_000
-SAMPLE_PER_BUCKET = 32
-
-
-def bucket_count(df: DataFrame, total: int) -> int:
-    """Enough buckets to keep each under ``ROWS_PER_BUCKET`` rows, at least the
-    session's shuffle partitions, at most ``MAX_BUCKETS`` (and never more than rows)."""
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    wanted = max(parts, math.ceil(total / ROWS_PER_BUCKET))
-    return max(1, min(MAX_BUCKETS, wanted, total))
-
-
-def _sort_fields(df: DataFrame, order_by: Sequence[str]) -> list[tuple[str, Column]]:
-    """Sort tuple: each ``order_by`` column, then every other column, each preceded
-    by its NULL flag so NULLs sort last under plain ascending comparison."""
-    rest = [c for c in df.columns if c not in order_by]
-    fields: list[tuple[str, Column]] = []
-    for i, c in enumerate(list(order_by) + rest):
-        fields.append((f"_k{i}n", F.col(c).isNull()))
-        fields.append((f"_k{i}", F.col(c)))
-    return fields
-
-
-def _bucket_expr(row: Column, bounds: list[Column], lo: int, hi: int) -> Column:
-    """Number of boundaries in ``bounds[lo:hi]`` that are <= ``row``, as a balanced
-    CASE tree, so a row costs about log2(len(bounds)) comparisons."""
-    if lo >= hi:
-        return F.lit(lo)
-    mid = (lo + hi) // 2
-    return F.when(row >= bounds[mid], _bucket_expr(row, bounds, mid + 1, hi)).otherwise(
-        _bucket_expr(row, bounds, lo, mid)
-    )
+from strata.operators.materialize import materialize
 
+#: ``monotonically_increasing_id`` holds the partition above this bit and the row's place below it.
+PLACE_BITS = 33
 
-def _tuple_key(values: tuple) -> tuple:
-    return tuple((v is None, v if v is not None else 0) for v in values)
 
-
-def dense_key(
-    df: DataFrame,
-    order_by: Sequence[str],
-    key_name: str,
-    buckets: int | None = None,
-) -> DataFrame:
+def dense_key(df: DataFrame, order_by: Sequence[str], key_name: str) -> DataFrame:
     """Prepend ``key_name`` (bigint): 1..N over all rows, ordered by ``order_by``
     ascending with NULLs last, text in binary order. Rows equal in ``order_by`` are
-    numbered by their remaining columns in schema order (ascending, NULLs last), so
-    the numbering depends on content only; fully equal rows are interchangeable.
+    numbered by their remaining columns in schema order, so the numbering depends on
+    content only; fully equal rows are interchangeable.
 
-    ``df`` should be materialised (checkpointed or read from a table): it is
-    scanned for a count, a bounded sample and the bucket sizes before numbering.
-    Only the sample (``SAMPLE_PER_BUCKET`` rows per bucket) and one count per
-    bucket reach the driver.
+    A window without PARTITION BY would sort all rows in one task. Here they are dealt
+    into ranges, sorted and written once, each with its range and its place there; the
+    number of rows in the ranges before (one small row per range) completes the key.
     """
-    cols = list(df.columns)
-    fields = _sort_fields(df, order_by)
-    names = [n for n, _ in fields]
-    keyed = df.select(*[F.col(c) for c in cols], *[e.alias(n) for n, e in fields])
-
-    total = keyed.count()
-    if total == 0:
-        return df.select(F.lit(None).cast("bigint").alias(key_name), *cols).limit(0)
-    n = buckets or bucket_count(df, total)
-
-    boundaries: list[tuple] = []
-    if n > 1:
-        fraction = min(1.0, SAMPLE_PER_BUCKET * n / total)
-        sample = [tuple(r) for r in keyed.select(*names).sample(fraction=fraction, seed=17).collect()]
-        sample.sort(key=_tuple_key)
-        step = len(sample) / n
-        for j in range(1, n):
-            if not sample:
-                break
-            b = sample[min(len(sample) - 1, math.floor(j * step))]
-            if not boundaries or _tuple_key(b) > _tuple_key(boundaries[-1]):
-                boundaries.append(b)
-
-    types = {f.name: f.dataType for f in keyed.schema.fields}
-    row_tuple = F.struct(*[F.col(n_) for n_ in names])
-    bounds = [
-        F.struct(*[F.lit(v).cast(types[n_]).alias(n_) for n_, v in zip(names, b)]) for b in boundaries
-    ]
-    bucketed = keyed.withColumn("_bucket", _bucket_expr(row_tuple, bounds, 0, len(bounds)).cast("int"))
-
-    sizes = {r["_bucket"]: r["count"] for r in bucketed.groupBy("_bucket").count().collect()}
-    offsets: dict[int, int] = {}
-    running = 0
-    for b in sorted(sizes):
-        offsets[b] = running
-        running += sizes[b]
-    offset_map = F.create_map(*[x for b, o in offsets.items() for x in (F.lit(b), F.lit(o).cast("bigint"))])
-
-    w = Window.partitionBy("_bucket").orderBy(*[F.col(n_).asc() for n_ in names])
-    return bucketed.select(
-        (F.element_at(offset_map, F.col("_bucket")) + F.row_number().over(w)).cast("bigint").alias(key_name),
-        *cols,
+    order = [F.asc_nulls_last(c) for c in [*order_by, *(c for c in df.columns if c not in order_by)]]
+    placed = materialize(
+        df.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .select("*", F.monotonically_increasing_id().alias("__id"))
+        .select(
+            *df.columns,
+            F.shiftright("__id", PLACE_BITS).alias("__range"),
+            F.col("__id").bitwiseAND((1 << PLACE_BITS) - 1).alias("__place"),
+        )
+    )
+    earlier = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    before = (
+        placed.groupBy("__range")
+        .agg(F.count(F.lit(1)).alias("__rows"))
+        .select("__range", F.coalesce(F.sum("__rows").over(earlier), F.lit(0)).alias("__before"))
     )
+    key = (F.col("__before") + F.col("__place") + 1).cast("bigint").alias(key_name)
+    return placed.join(before, "__range").select(key, *df.columns)

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.cleanse import untrimmed
-from strata.operators.joins import maybe_broadcast
 
 
 def null_or_duplicate(df: DataFrame, key: str, count_name: str = "row_count") -> DataFrame:
@@ -48,21 +47,20 @@ def violations(df: DataFrame, predicate: Column) -> DataFrame:
 
 def orphans(
     fact: DataFrame,
-    links: Sequence[tuple[str, DataFrame, str, int | None]],
+    links: Sequence[tuple[str, DataFrame, str]],
 ) -> DataFrame:
-    """Fact rows where some ``(fact_col, dim, dim_col, dim_rows)`` link finds no
+    """Fact rows where some ``(fact_col, dim, dim_col)`` link finds no
     dimension row; a NULL fact key never matches.
 
     Each dimension contributes its distinct key values only, so the joins never
-    multiply fact rows; a key set is broadcast only when its row count is known
-    and small enough.
+    multiply fact rows.
     """
     out = fact
     flags = []
-    for i, (fact_col, dim, dim_col, dim_rows) in enumerate(links):
+    for i, (fact_col, dim, dim_col) in enumerate(links):
         flag = f"_found{i}"
         keys = dim.select(F.col(dim_col).alias(f"_key{i}")).filter(F.col(f"_key{i}").isNotNull()).distinct()
-        keys = maybe_broadcast(keys.withColumn(flag, F.lit(True)), dim_rows)
+        keys = keys.withColumn(flag, F.lit(True))
         out = out.join(keys, out[fact_col] == keys[f"_key{i}"], "left").drop(f"_key{i}")
         flags.append(flag)
     missing = reduce(lambda a, b: a | b, [F.col(f).isNull() for f in flags])

@@ -15,13 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.functions import cleanse as C
-from strata.operators.history import keep_latest
-from strata.operators.joins import maybe_broadcast
-from strata.plans.gold import Dimension
+from strata.plans.silver import latest_customer_records
 from strata.schemas import VARCHAR_LIMIT, text_columns
 
 SALES_DATE_COLUMNS = ["sls_order_dt", "sls_ship_dt", "sls_due_dt"]
-CUSTOMER_TIE_BREAK = ["cst_key", "cst_firstname", "cst_lastname", "cst_material_status", "cst_gndr"]
 
 
 def sales_repair_audit(bronze_sales: DataFrame) -> DataFrame:
@@ -124,17 +121,15 @@ def customer_country_conflicts(cust: DataFrame, loc: DataFrame) -> DataFrame:
     )
 
 
-def fact_fanout_lines(sales: DataFrame, products: Dimension, customers: Dimension) -> DataFrame:
+def fact_fanout_lines(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """Order-line pairs (product number, customer id) that the fact multiplies."""
     pairs = sales.groupBy("sls_prd_key", "sls_cust_id").agg(F.count(F.lit(1)).alias("sales_lines"))
-    pm = products.df.filter(F.col("product_number").isNotNull()).groupBy("product_number").agg(
+    pm = products.filter(F.col("product_number").isNotNull()).groupBy("product_number").agg(
         F.count(F.lit(1)).alias("product_matches")
     )
-    cm = customers.df.filter(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
+    cm = customers.filter(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("customer_matches")
     )
-    pm = maybe_broadcast(pm, products.rows)
-    cm = maybe_broadcast(cm, customers.rows)
     j = pairs.join(pm, pairs["sls_prd_key"] == pm["product_number"], "left").join(
         cm, pairs["sls_cust_id"] == cm["customer_id"], "left"
     )
@@ -237,10 +232,7 @@ def unmapped_source_codes(bronze: dict[str, DataFrame]) -> DataFrame:
     """Raw codes the decoding rules send to 'n/a' or pass through unchanged.
     Counts are aggregated per raw value before decoding, so each rule runs once
     per distinct value."""
-    latest = keep_latest(
-        bronze["crm_cust_info"].filter(F.col("cst_id").isNotNull()),
-        key="cst_id", latest="cst_create_date", tie_break=CUSTOMER_TIE_BREAK,
-    )
+    latest = latest_customer_records(bronze["crm_cust_info"])
     rv = F.col("raw_value")
     parts = [
         _decoded_unmapped(latest, "crm_cust_info", "cst_material_status", C.code_map(rv, C.MARITAL_STATUS), False),

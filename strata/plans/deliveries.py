@@ -2,11 +2,7 @@
 which deliveries repeat an earlier one.
 
 A delivery repeats another when it loads the same bronze table and holds exactly
-the same data lines in the same order. Candidates are found by a fingerprint
-per delivery (data-line count plus two independent 64-bit order-sensitive hash
-sums over position and text), so no pairs of deliveries are ever formed; the
-candidate is then confirmed line by line with a join on (delivery, position),
-so a hash collision can never mark a wrong repeat.
+the same data lines in the same order.
 """
 
 from __future__ import annotations
@@ -14,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.functions.cleanse import yyyymmdd_to_date
+from strata.operators.materialize import materialize
 from strata.operators.sequence import kept_position
 from strata.sources import landing
 
@@ -36,51 +34,41 @@ def line_outcomes(lines: DataFrame) -> DataFrame:
     return out
 
 
-def _hash_sum(seed: str) -> F.Column:
-    return F.sum(F.xxhash64(F.lit(seed), F.col("position"), F.col("text")).cast("decimal(38,0)"))
-
-
 def repeats(lines: DataFrame) -> DataFrame:
-    """(delivery_id, repeat_of) for each delivery that repeats an earlier one."""
-    data = kept_position(landing.with_line_text(lines), "delivery_id", "line_number", "is_data")
-    data = data.filter("is_data").select("delivery_id", "position", "text")
-    deliveries = lines.select("delivery_id", "file_name", "delivered_at").distinct().withColumn(
-        "source_table", landing.source_table(F.col("file_name"))
-    )
-    prints = deliveries.join(
-        data.groupBy("delivery_id").agg(
-            F.count(F.lit(1)).alias("data_lines"), _hash_sum("a").alias("h1"), _hash_sum("b").alias("h2")
-        ),
-        "delivery_id",
-        "left",
-    ).select(
-        "delivery_id", "delivered_at", "source_table",
-        F.coalesce("data_lines", F.lit(0)).alias("data_lines"),
-        F.coalesce("h1", F.lit(0).cast("decimal(38,0)")).alias("h1"),
-        F.coalesce("h2", F.lit(0).cast("decimal(38,0)")).alias("h2"),
-    ).filter(F.col("source_table").isNotNull())
-    fingerprint = ["source_table", "data_lines", "h1", "h2"]
-    first = Window.partitionBy(*fingerprint).orderBy("delivered_at", "delivery_id")
-    candidates = (
-        prints.withColumn("__first_at", F.first("delivered_at").over(first))
-        .withColumn("__first_id", F.first("delivery_id").over(first))
-        .filter(F.col("__first_at") < F.col("delivered_at"))
-        .select("delivery_id", F.col("__first_id").alias("repeat_of"), "data_lines")
+    """(delivery_id, repeat_of) for each delivery that repeats an earlier one.
+
+    Deliveries to the same table whose line counts and sums of line hashes agree hold the
+    same lines, in some order, unless hashes collide. Only their lines are numbered and compared.
+    """
+    data = landing.with_line_text(lines)
+    text_hash = [F.xxhash64(F.lit(seed), "text").cast("decimal(38,0)") for seed in (1, 2)]
+    prints = data.groupBy("delivery_id", "delivered_at", landing.source_table(F.col("file_name")).alias("source_table")).agg(
+        F.count_if("is_data").alias("data_lines"),
+        *[F.sum(F.when(F.col("is_data"), h)).alias(f"sum{i}") for i, h in enumerate(text_hash)],
     )
-    mine = data.join(candidates, "delivery_id")
-    theirs = data.select(
-        F.col("delivery_id").alias("repeat_of"), "position", F.col("text").alias("__their_text")
+    alike = Window.partitionBy("source_table", "data_lines", "sum0", "sum1").orderBy("delivered_at", "delivery_id")
+    first = F.first(F.struct("delivered_at", "delivery_id")).over(alike)
+    # Written, as the lines are read again for the few deliveries found here.
+    candidates = materialize(
+        prints.filter("source_table IS NOT NULL")
+        .withColumn("first", first)
+        .filter("first.delivered_at < delivered_at")
+        .select("delivery_id", F.col("first.delivery_id").alias("repeat_of"), "data_lines")
     )
-    matched = (
-        mine.join(theirs, ["repeat_of", "position"], "left")
+    involved = candidates.select("delivery_id").union(candidates.select("repeat_of")).distinct()
+    numbered = kept_position(data.join(involved, "delivery_id", "left_semi"), "delivery_id", "line_number", "is_data")
+    numbered = numbered.filter("is_data").select("delivery_id", "position", "text")
+    originals = numbered.toDF("repeat_of", "position", "original")
+    equal = (
+        candidates.join(numbered, "delivery_id")
+        .join(originals, ["repeat_of", "position"])
+        .filter("text = original")
         .groupBy("delivery_id", "repeat_of", "data_lines")
-        .agg(F.count(F.when(F.col("text") == F.col("__their_text"), 1)).alias("__same"))
-        .filter(F.col("__same") == F.col("data_lines"))
-        .select("delivery_id", "repeat_of")
+        .agg(F.count(F.lit(1)).alias("equal"))
+        .filter("equal = data_lines")
     )
-    # Empty deliveries have no lines to join: equal fingerprints already prove them equal.
-    empty = candidates.filter(F.col("data_lines") == 0).select("delivery_id", "repeat_of")
-    return matched.unionByName(empty)
+    empty = candidates.filter("data_lines = 0")
+    return equal.select("delivery_id", "repeat_of").union(empty.select("delivery_id", "repeat_of"))
 
 
 def delivery_summary(lines: DataFrame) -> DataFrame:
@@ -117,3 +105,31 @@ def reject_reasons(lines: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rejected_lines"),
         F.countDistinct("delivery_id").alias("deliveries"),
     )
+
+
+def late_order_lines(lines: DataFrame) -> DataFrame:
+    """Per sales delivery, the lines that arrive after lines of newer orders were delivered.
+
+    ``max_days_late`` is by how many days at most a line's order date lies before the
+    latest one delivered earlier. Lines without a valid order date are never late.
+    """
+    sales = landing.parse_kind(lines, "crm_sales_details").filter("reason IS NULL")
+    dated = materialize(
+        sales.groupBy("delivery_id", "file_name", "delivered_at", yyyymmdd_to_date("sls_order_dt").alias("ordered"))
+        .agg(F.count(F.lit(1)).alias("lines"))
+    )
+    # One row for each delivered file, so that a single task can go through them in order.
+    earlier = Window.orderBy("delivered_at", "delivery_id").rowsBetween(Window.unboundedPreceding, -1)
+    newest = dated.groupBy("delivery_id", "delivered_at").agg(F.max("ordered").alias("newest"))
+    newest = newest.select("delivery_id", F.max("newest").over(earlier).alias("newest_before"))
+    late = F.col("ordered") < F.col("newest_before")
+    return dated.join(newest, "delivery_id").groupBy("delivery_id", "file_name", "delivered_at").agg(
+        F.sum("lines").alias("lines"),
+        F.coalesce(F.sum(F.when(late, F.col("lines"))), F.lit(0)).alias("late_lines"),
+        F.max(F.when(late, F.datediff("newest_before", "ordered"))).alias("max_days_late"),
+    )
+
+
+def file_counts(lines: DataFrame) -> DataFrame:
+    """Loaded and rejected lines of each delivered file."""
+    return delivery_summary(lines).select("delivery_id", "file_name", "source_table", "loaded_rows", "rejected_rows")

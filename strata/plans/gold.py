@@ -1,33 +1,24 @@
 """Silver -> gold star schema: customer dimension, product dimension, sales fact.
 
-Dimensions are materialised and numbered with dense surrogate keys computed in
-parallel (:func:`strata.operators.keys.dense_key`). The fact joins order lines to
-both dimensions; a dimension is broadcast only when its measured row count keeps
-it under the broadcast limit, otherwise the join is a sort-merge join in which
+Dimensions are numbered with dense surrogate keys computed in parallel
+(:func:`strata.operators.keys.dense_key`) and written once. The fact joins order
+lines to both; the planner picks the joins from the size of the written files, and
 adaptive execution splits skewed keys such as the big reseller account.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.cleanse import NA
-from strata.operators.joins import maybe_broadcast
 from strata.operators.keys import dense_key
 from strata.operators.materialize import materialize
 
 
-@dataclass
-class Dimension:
-    """A materialised dimension and its row count."""
-
-    df: DataFrame
-    rows: int
-
-
 def customers_unkeyed(cust: DataFrame, demo: DataFrame, loc: DataFrame) -> DataFrame:
     """CRM customers left-joined to ERP demographics and locations on the customer
     number; the ERP gender fills in where the CRM gender is 'n/a'."""
@@ -50,10 +41,10 @@ def customers_unkeyed(cust: DataFrame, demo: DataFrame, loc: DataFrame) -> DataF
     )
 
 
-def products_unkeyed(prd: DataFrame, cat: DataFrame, cat_rows: int | None = None) -> DataFrame:
+def products_unkeyed(prd: DataFrame, cat: DataFrame) -> DataFrame:
     """Current product versions (no end date) left-joined to their category."""
     p = prd.filter(F.col("prd_end_dt").isNull()).alias("p")
-    k = maybe_broadcast(cat, cat_rows).alias("k")
+    k = cat.alias("k")
     joined = p.join(k, F.col("p.cat_id") == F.col("k.id"), "left")
     return joined.select(
         F.col("p.prd_id").alias("product_id"),
@@ -69,39 +60,39 @@ def products_unkeyed(prd: DataFrame, cat: DataFrame, cat_rows: int | None = None
     )
 
 
-def dim_customers(cust: DataFrame, demo: DataFrame, loc: DataFrame) -> Dimension:
+def dim_customers(cust: DataFrame, demo: DataFrame, loc: DataFrame) -> DataFrame:
     """Customer dimension with customer_key 1..N in customer_id order."""
-    base = materialize(customers_unkeyed(cust, demo, loc))
-    keyed = materialize(dense_key(base, ["customer_id"], "customer_key"))
-    return Dimension(keyed, keyed.count())
+    return dense_key(customers_unkeyed(cust, demo, loc), ["customer_id"], "customer_key")
 
 
-def dim_products(prd: DataFrame, cat: DataFrame) -> Dimension:
+def dim_products(prd: DataFrame, cat: DataFrame) -> DataFrame:
     """Product dimension with product_key 1..N by start date, then product number."""
-    base = materialize(products_unkeyed(prd, cat))
-    keyed = materialize(dense_key(base, ["start_date", "product_number"], "product_key"))
-    return Dimension(keyed, keyed.count())
-
-
-def fact_sales(sales: DataFrame, products: Dimension, customers: Dimension) -> DataFrame:
-    """Order lines with the surrogate keys of their product and customer; unmatched
-    lines keep one row with a NULL key, repeated dimension rows multiply a line."""
-    s = sales.alias("s")
-    p = maybe_broadcast(products.df.select("product_key", "product_number"), products.rows).alias("p")
-    c = maybe_broadcast(customers.df.select("customer_key", "customer_id"), customers.rows).alias("c")
-    joined = s.join(p, F.col("s.sls_prd_key") == F.col("p.product_number"), "left").join(
-        c, F.col("s.sls_cust_id") == F.col("c.customer_id"), "left"
+    return dense_key(products_unkeyed(prd, cat), ["start_date", "product_number"], "product_key")
+
+
+def sales_with_dimensions(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+    """Order lines with all columns of their product and customer; unmatched lines
+    keep one row with NULLs, repeated dimension rows multiply a line."""
+    joined = sales.join(products, sales.sls_prd_key == products.product_number, "left").join(
+        customers, sales.sls_cust_id == customers.customer_id, "left"
     )
-    return joined.select(
-        F.col("s.sls_ord_num").alias("order_number"),
-        F.col("p.product_key"),
-        F.col("c.customer_key"),
-        F.col("s.sls_order_dt").alias("order_date"),
-        F.col("s.sls_ship_dt").alias("shipping_date"),
-        F.col("s.sls_due_dt").alias("due_date"),
-        F.col("s.sls_sales").alias("sales_amount"),
-        F.col("s.sls_quantity").alias("quantity"),
-        F.col("s.sls_price").alias("price"),
+    renamed = {
+        "sls_ord_num": "order_number",
+        "sls_order_dt": "order_date",
+        "sls_ship_dt": "shipping_date",
+        "sls_due_dt": "due_date",
+        "sls_sales": "sales_amount",
+        "sls_quantity": "quantity",
+        "sls_price": "price",
+    }
+    return joined.withColumnsRenamed(renamed)
+
+
+def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+    """Order lines with the surrogate keys of their product and customer."""
+    return sales_with_dimensions(sales, products, customers).select(
+        "order_number", "product_key", "customer_key", "order_date", "shipping_date", "due_date",
+        "sales_amount", "quantity", "price",
     )
 
 
@@ -109,20 +100,18 @@ def fact_sales(sales: DataFrame, products: Dimension, customers: Dimension) -> D
 class StarSchema:
     """The three gold relations of one run."""
 
-    dim_customers: Dimension
-    dim_products: Dimension
+    dim_customers: DataFrame
+    dim_products: DataFrame
     fact_sales: DataFrame
 
-    def relations(self) -> dict[str, DataFrame]:
-        return {
-            "dim_customers": self.dim_customers.df,
-            "dim_products": self.dim_products.df,
-            "fact_sales": self.fact_sales,
-        }
 
-
-def build_gold(silver: dict[str, DataFrame]) -> StarSchema:
-    """Both dimensions and the fact from one set of silver DataFrames."""
-    customers = dim_customers(silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"])
-    products = dim_products(silver["crm_prd_info"], silver["erp_px_cat_g1v2"])
+def build_gold(
+    silver: dict[str, DataFrame], save: Callable[[str, DataFrame], DataFrame] = lambda _, df: materialize(df)
+) -> StarSchema:
+    """Both dimensions and the fact from one set of silver DataFrames. ``save`` writes
+    a dimension, given with its name, and reads it back."""
+    customers = save(
+        "dim_customers", dim_customers(silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"])
+    )
+    products = save("dim_products", dim_products(silver["crm_prd_info"], silver["erp_px_cat_g1v2"]))
     return StarSchema(customers, products, fact_sales(silver["crm_sales_details"], products, customers))

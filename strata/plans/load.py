@@ -1,396 +1,369 @@
-"""Jobs that write warehouse tables: bronze reload, silver load, gold publish,
-partitioned fact, bronze history and the customer upsert.
-
-Tables live in three catalog namespaces (``bronze``, ``silver``, ``gold``) under
-one root folder. Bronze tables are external Parquet tables loaded by full
-overwrite, so a reload stopped midway and started again never doubles rows.
-
-Silver and gold publish atomically per layer from the reader's point of view:
-each layer has two storage slots. A load writes all of its tables into the
-slot not in use, and only when every table is written does it record the new
-slot in the layer's state and point the catalog views at it. Until then readers
-keep seeing the previous complete load; a stopped load is simply redone into
-the same unused slot, overwriting whatever partial output it left.
+"""Jobs that write warehouse tables.
+
+Each layer is a :class:`strata.plans.layers.Layer`: a job writes all its tables under
+a run of its own and then publishes them in one step. A job that stops or fails
+leaves what readers see as it was, and is simply started again.
 """
 
 from __future__ import annotations
 
 import logging
 import time
-import uuid
-from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from strata.plans.gold import Dimension, StarSchema, build_gold
-from strata.plans.silver import build_silver, crm_cust_info
-from strata.operators.history import keep_latest
-from strata.schemas import BRONZE, BRONZE_TABLES, LOAD_TS_COLUMN, SILVER_TABLES, ddl
+from pyspark.sql import types as T
+
+from strata.operators.keys import dense_key
+from strata.plans import quality
+from strata.plans.deliveries import file_counts
+from strata.plans.gold import StarSchema, build_gold
+from strata.plans.layers import Layer
+from strata.plans.silver import build_silver, cleansed_customers, latest_customer_records
+from strata.schemas import BRONZE, BRONZE_TABLES, GOLD, GOLD_TABLES, LOAD_TS_COLUMN, SILVER, SILVER_TABLES, VARCHAR_LIMIT, ddl, text_columns
 from strata.sources import landing
+from strata.sources.files import read_csv_files
 
-QUARANTINE = "load_rejects"
-SLOTS = ("a", "b")
-
-
-def default_root(spark: SparkSession) -> str:
-    """The catalog's warehouse folder, where Spark keeps managed tables."""
-    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-
-
-@dataclass
-class Warehouse:
-    """The three layers' tables under ``root``."""
-
-    spark: SparkSession
-    root: str
-
-    @classmethod
-    def at(cls, spark: SparkSession, root: str | None = None) -> "Warehouse":
-        return cls(spark, (root or default_root(spark)).rstrip("/"))
-
-    def path(self, *parts: str) -> str:
-        return "/".join([self.root, *parts])
-
-    def namespace(self, layer: str) -> None:
-        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {layer}")
-
-    # --- bronze -----------------------------------------------------------
-
-    def create_bronze(self) -> None:
-        """Create the six bronze tables and the quarantine table if absent."""
-        self.namespace("bronze")
-        for name in BRONZE_TABLES:
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS bronze.{name} ({ddl(BRONZE[name], varchar=False)}) "
-                f"USING parquet LOCATION '{self.path('bronze', name)}'"
-            )
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS bronze.{QUARANTINE} (line_id bigint, delivery_id bigint, "
-            "file_name string, line_number int, line string, reason string, source_table string) "
-            f"USING parquet LOCATION '{self.path('bronze', QUARANTINE)}'"
-        )
-
-    def overwrite(self, table: str, df: DataFrame) -> None:
-        """Replace a table's whole content, keeping its definition."""
-        cols = self.spark.table(table).columns
-        df.select(*cols).write.insertInto(table, overwrite=True)
-
-    def truncate_bronze(self) -> DataFrame:
-        """Empty the six bronze tables, keeping their definitions."""
-        self.create_bronze()
-        for name in BRONZE_TABLES:
-            self.overwrite(f"bronze.{name}", self.spark.createDataFrame([], BRONZE[name]))
-        return self.describe("bronze", BRONZE_TABLES)
-
-    def describe(self, layer: str, names: list[str]) -> DataFrame:
-        rows = []
-        for name in names:
-            t = self.spark.table(f"{layer}.{name}")
-            rows.append((f"{layer}.{name}", t.count(), len(t.columns)))
-        return self.spark.createDataFrame(rows, "table_name string, row_count bigint, column_count int")
-
-    def bronze(self) -> dict[str, DataFrame]:
-        return {name: self.spark.table(f"bronze.{name}") for name in BRONZE_TABLES}
-
-    def load_bronze_from_lines(self, lines: DataFrame) -> DataFrame:
-        """Full refresh of bronze from the landing log: each table is overwritten
-        with its ingest's rows, the quarantine with every rejected line."""
-        self.create_bronze()
-        rejects = [
-            landing.unknown_kind_lines(lines).withColumn("source_table", F.lit(None).cast("string"))
-        ]
-        parsed_kinds = []
-        for name in BRONZE_TABLES:
-            parsed = landing.parse_kind(lines, name).persist(StorageLevel.MEMORY_AND_DISK)
-            parsed_kinds.append(parsed)
-            self.overwrite(f"bronze.{name}", landing.loaded(parsed, name))
-            rejects.append(landing.rejected(parsed).withColumn("source_table", F.lit(name)))
-        all_rejects = rejects[0]
-        for r in rejects[1:]:
-            all_rejects = all_rejects.unionByName(r)
-        self.overwrite(f"bronze.{QUARANTINE}", all_rejects)
-        for p in parsed_kinds:
-            p.unpersist()
-        rejected = {
-            r["source_table"]: r["n"]
-            for r in self.spark.table(f"bronze.{QUARANTINE}").groupBy("source_table").agg(F.count(F.lit(1)).alias("n")).collect()
-        }
-        rows = [(f"bronze.{n}", self.spark.table(f"bronze.{n}").count(), rejected.get(n, 0)) for n in BRONZE_TABLES]
-        return self.spark.createDataFrame(rows, "table_name string, rows_loaded bigint, rows_rejected bigint")
-
-    def load_bronze_from_tables(self, tables: dict[str, DataFrame]) -> None:
-        """Overwrite the six bronze tables with already-typed raw extracts."""
-        self.create_bronze()
-        for name in BRONZE_TABLES:
-            self.overwrite(f"bronze.{name}", tables[name])
-
-    # --- slotted layers (silver, gold) ------------------------------------
-
-    def _state_path(self, layer: str) -> str:
-        return self.path(layer, "_state")
-
-    def active_slot(self, layer: str) -> str | None:
-        try:
-            rows = self.spark.read.parquet(self._state_path(layer)).collect()
-        except Exception:
-            return None
-        return rows[0]["slot"] if rows else None
-
-    def staging_slot(self, layer: str) -> str:
-        active = self.active_slot(layer)
-        return SLOTS[1] if active == SLOTS[0] else SLOTS[0]
-
-    def stage(self, layer: str, slot: str, name: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
-        w = df.write.mode("overwrite")
-        if partition_by:
-            w = w.partitionBy(*partition_by)
-        w.parquet(self.path(layer, slot, name))
-
-    def publish(self, layer: str, slot: str, names: list[str], load_ts: datetime | None) -> None:
-        """Record ``slot`` as the layer's current data, then point the views at it."""
-        state = self.spark.createDataFrame([(slot, load_ts)], "slot string, load_ts timestamp")
-        state.coalesce(1).write.mode("overwrite").parquet(self._state_path(layer))
-        self.sync_views(layer, names)
-
-    def sync_views(self, layer: str, names: list[str]) -> None:
-        """Point the layer's views at the slot recorded in its state."""
-        slot = self.active_slot(layer)
-        if slot is None:
-            return
-        self.namespace(layer)
-        for name in names:
-            self.spark.sql(
-                f"CREATE OR REPLACE VIEW {layer}.{name} AS "
-                f"SELECT * FROM parquet.`{self.path(layer, slot, name)}`"
-            )
-
-
-# --- silver load --------------------------------------------------------------
-
-SILVER_AUDIT_SCHEMA = "table_name string, rows_loaded bigint, seconds double, load_ts timestamp"
-
-
-class StopLoad(RuntimeError):
-    """Raised by a load's ``stop_after`` hook to simulate a stop mid-run."""
-
-
-def load_silver(
-    wh: Warehouse,
-    bronze: dict[str, DataFrame],
-    as_of=None,
-    stop_after: int | None = None,
-) -> DataFrame:
-    """Full-refresh silver load: stage all six cleansed tables with one
-    ``dwh_create_date``, then publish them together and append audit rows.
-
-    Any error is reported with the table it hit and re-raised; nothing is
-    published then. ``stop_after`` stops the run after that many staged tables.
-    """
-    spark = wh.spark
-    slot = wh.staging_slot("silver")
-    load_ts = datetime.now().replace(microsecond=0)
-    jobs = build_silver(bronze, as_of)
-    audit = []
-    for i, name in enumerate(SILVER_TABLES):
-        if stop_after is not None and i >= stop_after:
-            raise StopLoad(f"silver load stopped before silver.{name}")
-        t0 = time.perf_counter()
-        try:
-            wh.stage("silver", slot, name, jobs[name].withColumn(LOAD_TS_COLUMN, F.lit(load_ts).cast("timestamp")))
-            rows = spark.read.parquet(wh.path("silver", slot, name)).count()
-        except Exception as e:
-            raise RuntimeError(f"silver load failed on silver.{name}: {e}") from e
-        audit.append((f"silver.{name}", rows, round(time.perf_counter() - t0, 3), load_ts))
-    wh.publish("silver", slot, SILVER_TABLES, load_ts)
-    out = spark.createDataFrame(audit, SILVER_AUDIT_SCHEMA)
-    out.write.mode("append").parquet(wh.path("silver", "_load_audit"))
-    return out
-
-
-def load_silver_with_restart(wh: Warehouse, bronze: dict[str, DataFrame], stop_after: int) -> DataFrame:
-    """Run a silver load that stops after ``stop_after`` tables, then rerun it."""
-    try:
-        load_silver(wh, bronze, stop_after=stop_after)
-    except StopLoad:
-        pass
-    return load_silver(wh, bronze).select("table_name", "rows_loaded")
-
-
-def silver_tables(wh: Warehouse) -> dict[str, DataFrame]:
-    """The published silver tables, without the load timestamp."""
-    wh.sync_views("silver", SILVER_TABLES)
-    return {n: wh.spark.table(f"silver.{n}").drop(LOAD_TS_COLUMN) for n in SILVER_TABLES}
-
-
-# --- gold publish -------------------------------------------------------------
-
-GOLD_RELATIONS = ["dim_customers", "dim_products", "fact_sales"]
-
-
-def publish_gold(wh: Warehouse, silver: dict[str, DataFrame]) -> DataFrame:
-    """Stage both dimensions and the fact from one silver snapshot, then switch
-    the three gold views together. The fact is built from the staged
-    dimensions, so its keys always match the published dimension rows."""
-    gold = build_gold(silver)
-    slot = wh.staging_slot("gold")
-    wh.stage("gold", slot, "dim_customers", gold.dim_customers.df)
-    wh.stage("gold", slot, "dim_products", gold.dim_products.df)
-    wh.stage("gold", slot, "fact_sales", gold.fact_sales)
-    wh.publish("gold", slot, GOLD_RELATIONS, None)
-    rows = [(f"gold.{n}", wh.spark.table(f"gold.{n}").count()) for n in GOLD_RELATIONS]
-    return wh.spark.createDataFrame(rows, "relation_name string, row_count bigint")
-
-
-def gold_star(wh: Warehouse) -> StarSchema:
-    """The published gold relations as a star schema for reports."""
-    wh.sync_views("gold", GOLD_RELATIONS)
-    t = wh.spark.table
-    customers, products = t("gold.dim_customers"), t("gold.dim_products")
-    return StarSchema(Dimension(customers, customers.count()), Dimension(products, products.count()), t("gold.fact_sales"))
-
-
-def write_fact_by_year(wh: Warehouse, fact: DataFrame) -> DataFrame:
-    """Overwrite ``gold.fact_sales_by_year``, partitioned by order year (NULL
-    order dates form their own partition), and count rows per partition from
-    the written table."""
-    path = wh.path("gold", "fact_sales_by_year")
-    fact.withColumn("order_year", F.year("order_date")).write.mode("overwrite").partitionBy("order_year").parquet(path)
-    wh.namespace("gold")
-    wh.spark.sql(f"CREATE OR REPLACE VIEW gold.fact_sales_by_year AS SELECT * FROM parquet.`{path}`")
-    return (
-        wh.spark.table("gold.fact_sales_by_year")
-        .groupBy(F.col("order_year").cast("int").alias("order_year"))
-        .agg(F.count(F.lit(1)).alias("row_count"))
+log = logging.getLogger(__name__)
+
+REJECTS = "load_rejects"
+LINEAGE = T.StructType().add("delivery_id", T.LongType()).add("line_number", T.IntegerType())
+
+
+def _schema(base: T.StructType, more: str) -> T.StructType:
+    return T.StructType([*base.fields, *T.StructType.fromDDL(more).fields])
+
+
+def bronze_layer(spark: SparkSession) -> Layer:
+    """The six raw tables, and the landed lines that none of them could load. Where a row
+    came from a landed line, hidden columns say from which."""
+    tables = {name: T.StructType([*schema.fields, *LINEAGE.fields]) for name, schema in BRONZE.items()}
+    tables[REJECTS] = T.StructType.fromDDL(
+        "line_id bigint, delivery_id bigint, file_name string, line_number int, line string, reason string"
     )
+    return Layer(spark, "bronze", tables, hidden={name: LINEAGE.names for name in BRONZE}).create()
+
+
+def silver_layer(spark: SparkSession) -> Layer:
+    """The six cleansed tables, the raw customer records that they stand for, and the loads' row counts."""
+    tables = {name: _schema(schema, f"{LOAD_TS_COLUMN} timestamp") for name, schema in SILVER.items()}
+    tables["customer_records"] = BRONZE["crm_cust_info"]
+    tables["load_audit"] = T.StructType.fromDDL("table_name string, rows_loaded bigint, seconds double, load_ts timestamp")
+    return Layer(spark, "silver", tables).create()
+
+
+def gold_layer(spark: SparkSession) -> Layer:
+    """The star schema, the fact by order year, and the customer keys that never change."""
+    tables = {**GOLD, "fact_sales_by_year": _schema(GOLD["fact_sales"], "order_year int")}
+    tables["customer_keys"] = T.StructType.fromDDL("customer_id bigint, customer_key bigint, first_delivery_id bigint")
+    return Layer(spark, "gold", tables, partitions={"fact_sales_by_year": "order_year"}).create()
+
+
+def _counts(rows: list[tuple], spark: SparkSession, schema: str) -> DataFrame:
+    return spark.createDataFrame(rows, schema)
+
+
+# --- bronze -------------------------------------------------------------------
+
+def _with_lineage(rows: DataFrame) -> DataFrame:
+    """Rows that come from no landed line get NULLs for it."""
+    return rows.withColumns({f.name: F.lit(None).cast(f.dataType) for f in LINEAGE if f.name not in rows.columns})
+
 
+def load_bronze_from_lines(spark: SparkSession, lines: DataFrame) -> DataFrame:
+    """Full refresh of bronze from the landing log, with row counts per table. Each
+    kind of file is parsed for its table and once more for the rejected lines, so that
+    nothing of the size of the log has to be held."""
+    layer = bronze_layer(spark)
+    run = layer.new_run()
+    loaded = {name: layer.write(run, name, landing.ingest(lines, name)).count() for name in BRONZE_TABLES}
+    rejects = layer.write(run, REJECTS, landing.ingest_rejects(lines))
+    rejected = dict(rejects.groupBy(landing.source_table(F.col("file_name"))).count().collect())
+    layer.publish(run, replaced=[*BRONZE_TABLES, REJECTS])
+    rows = [(f"bronze.{name}", loaded[name], rejected.get(name, 0)) for name in BRONZE_TABLES]
+    return _counts(rows, spark, "table_name string, rows_loaded bigint, rows_rejected bigint")
 
-# --- bronze history -----------------------------------------------------------
 
-HISTORY_COLUMNS = ["load_id", "loaded_at"]
+def load_csv_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Full refresh of bronze from the CSV files in ``folder``, with row counts per file."""
+    lines = read_csv_files(spark, folder)
+    load_bronze_from_lines(spark, lines)
+    return file_counts(lines)
 
 
-def archive_bronze(wh: Warehouse, bronze: dict[str, DataFrame], load_id: str | None = None) -> DataFrame:
-    """Append every bronze table to its history table, stamped with one load id
-    and time, partitioned by load id so a load can be read or dropped alone.
-    Re-archiving the same load id replaces that load only (dynamic partition
-    overwrite), so a retried archive never doubles rows."""
-    loaded_at = datetime.now().replace(microsecond=0)
-    load_id = load_id or loaded_at.strftime("%Y%m%d%H%M%S")
-    out = []
+def load_bronze_from_tables(spark: SparkSession, tables: dict[str, DataFrame]) -> None:
+    """Replace the six bronze tables by raw extracts that have their types already."""
+    layer = bronze_layer(spark)
+    run = layer.new_run()
     for name in BRONZE_TABLES:
-        path = wh.path("bronze_history", name)
-        stamped = bronze[name].select(
-            F.lit(load_id).alias("load_id"), F.lit(loaded_at).cast("timestamp").alias("loaded_at"), *bronze[name].columns
-        )
-        (
-            stamped.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("load_id")
-            .parquet(path)
-        )
-        hist = wh.spark.read.parquet(path)
-        out.append(
-            hist.groupBy("load_id").agg(F.count(F.lit(1)).alias("row_count"), F.max("loaded_at").alias("loaded_at"))
-            .select(F.lit(f"bronze_history.{name}").alias("table_name"), "load_id", "loaded_at", "row_count")
-        )
-    result = out[0]
-    for o in out[1:]:
-        result = result.unionByName(o)
-    return result
+        layer.write(run, name, _with_lineage(tables[name]))
+    layer.publish(run, replaced=BRONZE_TABLES)
+
+
+def truncate_bronze(spark: SparkSession) -> DataFrame:
+    """Empty the six bronze tables, keeping their definitions."""
+    load_bronze_from_tables(spark, {name: spark.createDataFrame([], BRONZE[name]) for name in BRONZE_TABLES})
+    tables = [spark.table(f"bronze.{name}") for name in BRONZE_TABLES]
+    rows = [(f"bronze.{name}", t.count(), len(t.columns)) for name, t in zip(BRONZE_TABLES, tables)]
+    return _counts(rows, spark, "table_name string, row_count bigint, column_count int")
+
+
+def _not_in(rows: DataFrame, known: DataFrame) -> DataFrame:
+    return rows.join(known.select(*LINEAGE.names), LINEAGE.names, "left_anti")
+
+
+def append_landed_lines(spark: SparkSession, lines: DataFrame, table: str) -> None:
+    """Add the landed lines of one kind of file to their bronze table, and those that
+    don't load to the rejects. Lines that are there already are not added again."""
+    layer = bronze_layer(spark)
+    run = layer.new_run()
+    parsed = landing.parse_kind(lines, table)
+    layer.write(run, table, _not_in(landing.loaded(parsed, table), layer.stored(table)))
+    layer.write(run, REJECTS, _not_in(landing.rejected(parsed), layer.stored(REJECTS)))
+    layer.publish(run, extended=[table, REJECTS])
+
+
+def append_rejects(spark: SparkSession, lines: DataFrame) -> None:
+    """Add all landed lines that don't load to the rejects, each once."""
+    layer = bronze_layer(spark)
+    run = layer.new_run()
+    layer.write(run, REJECTS, _not_in(landing.ingest_rejects(lines), layer.stored(REJECTS)))
+    layer.publish(run, extended=[REJECTS])
+
+
+def archive_bronze(spark: SparkSession, bronze: dict[str, DataFrame]) -> DataFrame:
+    """Add every bronze table to its history, stamped with the load's id and time, and
+    count what was added. A load can be read alone by its id."""
+    stamp = "load_id string, loaded_at timestamp"
+    layer = Layer(spark, "bronze_history", {name: _schema(BRONZE[name], stamp) for name in BRONZE_TABLES}).create()
+    run, now = layer.new_run(), datetime.now()
+    stamps = {"load_id": F.lit(run), "loaded_at": F.lit(now)}
+    rows = [
+        (f"bronze_history.{name}", run, now, layer.write(run, name, bronze[name].withColumns(stamps)).count())
+        for name in BRONZE_TABLES
+    ]
+    layer.publish(run, extended=BRONZE_TABLES)
+    return _counts(rows, spark, "table_name string, load_id string, loaded_at timestamp, row_count bigint")
+
+
+# --- silver -------------------------------------------------------------------
+
+def write_silver(
+    layer: Layer, run: str, bronze: dict[str, DataFrame], names: list[str], load_ts: datetime, as_of=None
+) -> list[tuple]:
+    """Write cleansed tables without publishing them; name, rows, seconds and ``load_ts`` of each."""
+    jobs, audit = build_silver(bronze, as_of), []
+    for name in names:
+        start = time.perf_counter()
+        try:
+            rows = jobs[name]
+            if name == "crm_cust_info":
+                records = latest_customer_records(bronze[name])
+                rows = cleansed_customers(layer.write(run, "customer_records", records))
+            written = layer.write(run, name, rows.withColumn(LOAD_TS_COLUMN, F.lit(load_ts))).count()
+        except Exception as error:
+            raise RuntimeError(f"silver load failed on silver.{name}: {error}") from error
+        audit.append((f"silver.{name}", written, round(time.perf_counter() - start, 3), load_ts))
+    return audit
+
 
+def load_silver(spark: SparkSession, bronze: dict[str, DataFrame], as_of=None) -> DataFrame:
+    """Replace all six silver tables, with one load time in each row, and say how many
+    rows each has. An error names the table it hit; nothing is published then."""
+    layer = silver_layer(spark)
+    run = layer.new_run()
+    audit = write_silver(layer, run, bronze, SILVER_TABLES, datetime.now().replace(microsecond=0), as_of)
+    counts = layer.write(run, "load_audit", spark.createDataFrame(audit, layer.tables["load_audit"]))
+    layer.publish(run, replaced=[*SILVER_TABLES, "customer_records"], extended=["load_audit"])
+    return counts
 
-# --- customer upsert ----------------------------------------------------------
 
-_CUST_TIE_BREAK = ["cst_key", "cst_firstname", "cst_lastname", "cst_material_status", "cst_gndr"]
+def resume_silver_load(spark: SparkSession, bronze: dict[str, DataFrame], written: int) -> DataFrame:
+    """A load that stops after it wrote ``written`` tables, and its restart: the counts of the latter."""
+    layer = silver_layer(spark)
+    write_silver(layer, layer.new_run(), bronze, SILVER_TABLES[:written], datetime.now())
+    return load_silver(spark, bronze).select("table_name", "rows_loaded")
 
 
-def latest_customer_records(rows: DataFrame) -> DataFrame:
-    """The latest raw record per non-NULL customer id, by the silver rules."""
-    return keep_latest(rows.filter(F.col("cst_id").isNotNull()), "cst_id", "cst_create_date", _CUST_TIE_BREAK)
+def silver_tables(spark: SparkSession) -> dict[str, DataFrame]:
+    """The silver tables as published now, without the load time."""
+    layer = silver_layer(spark)
+    return {name: layer.stored(name).drop(LOAD_TS_COLUMN) for name in SILVER_TABLES}
 
 
 def merge_customers(current: DataFrame, delivered: DataFrame) -> DataFrame:
-    """Upsert delivered raw customer records into the latest-record state.
+    """The latest record per customer of both.
 
-    Only ids present in the delivery are recomputed; all other state rows pass
-    through unchanged. The latest-record rule is a total order, so merging in
-    any order or any number of times gives the state of one pass over the
-    union, and merging a delivery twice changes nothing.
+    Only customers in the delivery are compared; all other records pass. The rule is a
+    total order, so merging in any order or any number of times gives the same as one
+    pass over all records.
     """
-    cols = [f.name for f in BRONZE["crm_cust_info"].fields]
-    delivered = delivered.select(*cols).filter(F.col("cst_id").isNotNull())
+    columns = BRONZE["crm_cust_info"].names
+    delivered = delivered.select(*columns).filter("cst_id IS NOT NULL")
     touched = delivered.select("cst_id").distinct()
-    untouched = current.join(touched, "cst_id", "left_anti").select(*cols)
-    changed = latest_customer_records(current.join(touched, "cst_id", "left_semi").select(*cols).unionByName(delivered))
-    return untouched.unionByName(changed)
+    untouched = current.join(touched, "cst_id", "left_anti").select(*columns)
+    compared = current.join(touched, "cst_id", "left_semi").select(*columns).unionByName(delivered)
+    return untouched.unionByName(latest_customer_records(compared))
 
 
-def upsert_customers(wh: Warehouse, current: DataFrame, delivered: DataFrame) -> DataFrame:
-    """Merge ``delivered`` into the latest-record state ``current``, publish the
-    new state (two slots, as for silver) and return the cleansed customers."""
-    merged = merge_customers(current, delivered)
-    slot = wh.staging_slot("customer_state")
-    path = wh.path("customer_state", slot, "state")
-    merged.write.mode("overwrite").parquet(path)
-    wh.publish("customer_state", slot, [], None)
-    return crm_cust_info(wh.spark.read.parquet(path))
+def _publish_customers(layer: Layer, run: str, records: DataFrame) -> DataFrame:
+    """Replace ``silver.crm_cust_info`` by what ``records`` give, and return its rows."""
+    kept = layer.write(run, "customer_records", records)
+    cleansed = cleansed_customers(kept).withColumn(LOAD_TS_COLUMN, F.lit(datetime.now().replace(microsecond=0)))
+    rows = layer.write(run, "crm_cust_info", cleansed)
+    layer.publish(run, replaced=["customer_records", "crm_cust_info"])
+    return rows.drop(LOAD_TS_COLUMN)
 
 
-# --- quality summary ----------------------------------------------------------
+def upsert_customers(spark: SparkSession, delivered: DataFrame) -> DataFrame:
+    """Merge raw customer records into ``silver.crm_cust_info``, and return its rows."""
+    layer = silver_layer(spark)
+    return _publish_customers(layer, layer.new_run(), merge_customers(layer.stored("customer_records"), delivered))
 
-log = logging.getLogger(__name__)
+
+def replace_customers(spark: SparkSession, bronze_customers: DataFrame) -> DataFrame:
+    """Start ``silver.crm_cust_info`` anew from raw records, as a first load, and return its rows."""
+    layer = silver_layer(spark)
+    return _publish_customers(layer, layer.new_run(), latest_customer_records(bronze_customers))
+
+
+# --- gold ---------------------------------------------------------------------
+
+def publish_gold(spark: SparkSession, silver: dict[str, DataFrame]) -> DataFrame:
+    """Replace the three gold relations together, from one state of silver, and count
+    their rows. The fact is built from the written dimensions, so its keys match them."""
+    layer = gold_layer(spark)
+    run = layer.new_run()
+    star = build_gold(silver, save=lambda name, rows: layer.write(run, name, rows))
+    fact = layer.write(run, "fact_sales", star.fact_sales)
+    layer.publish(run, replaced=GOLD_TABLES)
+    rows = [(f"gold.{n}", t.count()) for n, t in zip(GOLD_TABLES, (star.dim_customers, star.dim_products, fact))]
+    return _counts(rows, spark, "relation_name string, row_count bigint")
+
+
+def published_star(spark: SparkSession) -> StarSchema:
+    """The gold relations as published now."""
+    layer = gold_layer(spark)
+    return StarSchema(*[layer.stored(name) for name in GOLD_TABLES])
+
+
+def write_fact_by_year(spark: SparkSession, fact: DataFrame) -> DataFrame:
+    """Replace ``gold.fact_sales_by_year``, partitioned by order year so that reports
+    read only the years they need, and count the rows of each year."""
+    layer = gold_layer(spark)
+    run = layer.new_run()
+    written = layer.write(run, "fact_sales_by_year", fact.withColumn("order_year", F.year("order_date")))
+    layer.publish(run, replaced=["fact_sales_by_year"])
+    return written.groupBy("order_year").agg(F.count(F.lit(1)).alias("row_count"))
 
 
+def add_customer_keys(spark: SparkSession, records: DataFrame, first_load: bool = False) -> DataFrame:
+    """Give customers that have none yet a surrogate key in ``gold.customer_keys``, and return the table.
+
+    ``records`` has ``cst_id``, and ``delivered_at`` and ``delivery_id`` of the load that
+    holds it (NULL: before all others). New keys follow the greatest one so far, in the
+    order of the loads and within a load of the ids. So loads can come one by one or
+    together. ``first_load`` starts with an empty table.
+    """
+    layer = gold_layer(spark)
+    known = spark.createDataFrame([], layer.tables["customer_keys"]) if first_load else layer.stored("customer_keys")
+    load = F.struct(F.col("delivered_at").alias("at"), F.col("delivery_id").alias("id"))
+    first = records.filter("cst_id IS NOT NULL").groupBy("cst_id").agg(F.min(load).alias("load"))
+    new = first.join(known, first.cst_id == known.customer_id, "left_anti").select(
+        F.col("load.at").isNotNull().alias("later"), "load.at", F.col("load.id").alias("first_delivery_id"),
+        F.col("cst_id").alias("customer_id"),
+    )
+    greatest = known.agg(F.coalesce(F.max("customer_key"), F.lit(0))).first()[0]
+    keyed = dense_key(new, ["later", "at", "first_delivery_id", "customer_id"], "place")
+    keyed = keyed.select("customer_id", (F.col("place") + greatest).alias("customer_key"), "first_delivery_id")
+    run = layer.new_run()
+    layer.write(run, "customer_keys", keyed)
+    if first_load:
+        layer.publish(run, replaced=["customer_keys"])
+    else:
+        layer.publish(run, extended=["customer_keys"])
+    return layer.stored("customer_keys")
+
+
+# --- enforced limits ------------------------------------------------------------
+
+def load_enforced(spark: SparkSession, bronze: dict[str, DataFrame]) -> DataFrame:
+    """Load bronze and silver into tables that declare the limit on text, and count rows.
+
+    Spark refuses to write longer text into these tables. Raw rows that have any are
+    written whole to ``enforced_bronze.refused_<table>``; silver is built from the others.
+    Each table is replaced.
+    """
+    counts = []
+
+    def replace(layer: str, name: str, rows: DataFrame, columns: str) -> DataFrame:
+        folder = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/enforced_{layer}/{name}"
+        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS enforced_{layer}")
+        spark.sql(f"CREATE TABLE IF NOT EXISTS enforced_{layer}.{name} ({columns}) USING parquet LOCATION '{folder}'")
+        rows.write.insertInto(f"enforced_{layer}.{name}", overwrite=True)
+        return spark.table(f"enforced_{layer}.{name}")
+
+    accepted = {}
+    for name in BRONZE_TABLES:
+        lengths = [F.coalesce(F.char_length(c), F.lit(0)) for c in text_columns(BRONZE[name])]
+        fits = F.greatest(*lengths, F.lit(0)) <= VARCHAR_LIMIT
+        rows = bronze[name].select(*BRONZE[name].names)
+        accepted[name] = replace("bronze", name, rows.filter(fits), ddl(BRONZE[name]))
+        refused = replace("bronze", f"refused_{name}", rows.filter(~fits), ddl(BRONZE[name], varchar=False))
+        counts.append(("bronze", name, accepted[name].count(), refused.count()))
+    now = F.lit(datetime.now().replace(microsecond=0))
+    for name, rows in build_silver(accepted).items():
+        columns = f"{ddl(SILVER[name])}, {LOAD_TS_COLUMN} timestamp"
+        loaded = replace("silver", name, rows.withColumn(LOAD_TS_COLUMN, now), columns)
+        counts.append(("silver", name, loaded.count(), 0))
+    return _counts(counts, spark, "layer string, table_name string, rows_loaded bigint, rows_refused bigint")
+
+
+# --- quality ------------------------------------------------------------------
+
 class QualityCheckFailed(RuntimeError):
-    """Raised by a strict quality run when any expectation check found rows."""
+    """Raised by a strict quality run when a check found rows."""
 
     def __init__(self, failed: list[str]):
         super().__init__(f"quality checks failed: {', '.join(failed)}")
         self.failed = failed
 
 
-def record_quality(wh: Warehouse, summary: DataFrame, strict: bool = False) -> DataFrame:
-    """Append one run of the quality summary to ``quality.summary`` (stamped with a
-    run id and time), then signal failed checks: a warning in the log, and
-    :class:`QualityCheckFailed` when ``strict``. Returns this run's rows."""
-    checked_at = datetime.now().replace(microsecond=0)
-    run_id = checked_at.strftime("%Y%m%d%H%M%S") + "-" + uuid.uuid4().hex[:8]
-    path = wh.path("quality", "summary")
-    (
-        summary.select("check_id", "bad_rows", "passed", F.lit(checked_at).cast("timestamp").alias("checked_at"))
-        .withColumn("run_id", F.lit(run_id))
-        .write.mode("append").partitionBy("run_id").parquet(path)
-    )
-    wh.namespace("quality")
-    wh.spark.sql(f"CREATE OR REPLACE VIEW quality.summary AS SELECT * FROM parquet.`{path}`")
-    this_run = wh.spark.read.parquet(path).filter(F.col("run_id") == run_id).select("check_id", "bad_rows", "passed")
-    failed = sorted(r["check_id"] for r in this_run.filter(~F.col("passed")).select("check_id").collect())
+def record_quality(spark: SparkSession, summary: DataFrame, strict: bool = False) -> DataFrame:
+    """Add one run of the quality summary to ``quality.summary`` and return it. Failed
+    checks give a warning in the log, and :class:`QualityCheckFailed` when ``strict``."""
+    columns = "check_id string, bad_rows bigint, passed boolean, checked_at timestamp, run_id string"
+    layer = Layer(spark, "quality", {"summary": T.StructType.fromDDL(columns)}).create()
+    run = layer.new_run()
+    stamps = {"checked_at": F.lit(datetime.now().replace(microsecond=0)), "run_id": F.lit(run)}
+    written = layer.write(run, "summary", summary.withColumns(stamps)).drop(*stamps)
+    layer.publish(run, extended=["summary"])
+    failed = sorted(r.check_id for r in written.filter("NOT passed").collect())
     if failed:
         log.warning("quality checks failed: %s", ", ".join(failed))
         if strict:
             raise QualityCheckFailed(failed)
-    return this_run
+    return written
 
 
 # --- end to end ---------------------------------------------------------------
 
-def refresh(wh: Warehouse, lines: DataFrame) -> DataFrame:
-    """Bronze reload from the landing log, silver load, gold publish and the
-    quality suite, in that order. A failing step raises and stops the run, so
-    later layers keep their earlier published state; failed quality checks are
-    only recorded (``quality/summary``)."""
-    from strata.plans import quality
-
-    bronze_counts = wh.load_bronze_from_lines(lines)
-    silver_counts = load_silver(wh, wh.bronze())
-    silver = silver_tables(wh)
-    gold_counts = publish_gold(wh, silver)
-    record_quality(wh, quality.summary(wh.bronze(), silver, gold_star(wh)))
-    return (
-        bronze_counts.select(F.lit("bronze").alias("layer"), "table_name", F.col("rows_loaded").alias("row_count"))
-        .unionByName(silver_counts.select(F.lit("silver").alias("layer"), "table_name", F.col("rows_loaded").alias("row_count")))
-        .unionByName(gold_counts.select(F.lit("gold").alias("layer"), F.col("relation_name").alias("table_name"), "row_count"))
-    )
+def refresh(spark: SparkSession, lines: DataFrame) -> DataFrame:
+    """Bronze from the landing log, silver, gold and the quality suite, in that order,
+    with row counts. A failing step stops the run, so later layers keep what they had;
+    failed quality checks are only recorded."""
+    bronze_counts = load_bronze_from_lines(spark, lines)
+    layer = bronze_layer(spark)
+    bronze = {name: layer.stored(name).drop(*LINEAGE.names) for name in BRONZE_TABLES}
+    silver_counts = load_silver(spark, bronze)
+    silver = silver_tables(spark)
+    gold_counts = publish_gold(spark, silver)
+    record_quality(spark, quality.summary(bronze, silver, published_star(spark)))
+    counts = [
+        ("bronze", bronze_counts, "table_name", "rows_loaded"),
+        ("silver", silver_counts, "table_name", "rows_loaded"),
+        ("gold", gold_counts, "relation_name", "row_count"),
+    ]
+    rows = [(name, r[table], r[n]) for name, df, table, n in counts for r in df.collect()]
+    return _counts(rows, spark, "layer string, table_name string, row_count bigint")

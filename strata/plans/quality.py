@@ -7,7 +7,6 @@ every check that states an expectation and reports one row per check.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -50,8 +49,12 @@ def prd_nm_untrimmed(prd: DataFrame) -> DataFrame:
     return Q.violations(prd, untrimmed("prd_nm")).select("prd_nm")
 
 
+def no_cost(cost: Column) -> Column:
+    return cost.isNull() | (cost < 0)
+
+
 def prd_cost_null_or_negative(prd: DataFrame) -> DataFrame:
-    return Q.violations(prd, F.col("prd_cost").isNull() | (F.col("prd_cost") < 0)).select("prd_cost")
+    return Q.violations(prd, no_cost(F.col("prd_cost"))).select("prd_cost")
 
 
 def prd_line_domain(prd: DataFrame) -> DataFrame:
@@ -82,9 +85,14 @@ def bronze_due_date_invalid(bronze_sales: DataFrame) -> DataFrame:
     return Q.violations(bronze_sales, invalid_due_date(d)).select(F.nullif(d, F.lit(0)).alias("sls_due_dt"))
 
 
+def order_too_late() -> Column:
+    """An order date after the shipping or the due date."""
+    ordered = F.col("sls_order_dt")
+    return (ordered > F.col("sls_ship_dt")) | (ordered > F.col("sls_due_dt"))
+
+
 def sales_order_after_ship_or_due(sales: DataFrame) -> DataFrame:
-    o = F.col("sls_order_dt")
-    return Q.violations(sales, (o > F.col("sls_ship_dt")) | (o > F.col("sls_due_dt")))
+    return Q.violations(sales, order_too_late())
 
 
 def measure_inconsistent(sales: Column, qty: Column, price: Column) -> Column:
@@ -105,11 +113,13 @@ def sales_measure_inconsistent(sales: DataFrame) -> DataFrame:
 
 # --- ERP ----------------------------------------------------------------------
 
+def outside_lifetime(born: Column, as_of: Column | str | None) -> Column:
+    return (born < F.lit(OLDEST_BIRTHDATE).cast("date")) | (born > as_of_date(as_of))
+
+
 def birthdate_out_of_range(demo: DataFrame, as_of: Column | str | None = None) -> DataFrame:
     """Distinct birth dates before 1924-01-01 or after the check date."""
-    b = F.col("bdate")
-    pred = (b < F.lit(OLDEST_BIRTHDATE).cast("date")) | (b > as_of_date(as_of))
-    return Q.violations(demo, pred).select("bdate").distinct()
+    return Q.violations(demo, outside_lifetime(F.col("bdate"), as_of)).select("bdate").distinct()
 
 
 def erp_gender_domain(demo: DataFrame) -> DataFrame:
@@ -151,41 +161,18 @@ def product_number_dup(dim_products: DataFrame) -> DataFrame:
 
 def fact_orphans(gold: StarSchema) -> DataFrame:
     """Fact rows whose customer or product key finds no dimension row."""
-    c, p = gold.dim_customers, gold.dim_products
     return Q.orphans(
         gold.fact_sales,
-        [("customer_key", c.df, "customer_key", c.rows), ("product_key", p.df, "product_key", p.rows)],
+        [("customer_key", gold.dim_customers, "customer_key"), ("product_key", gold.dim_products, "product_key")],
     )
 
 
 # --- suite --------------------------------------------------------------------
 
-def expectation_checks(
-    bronze: dict[str, DataFrame],
-    silver: dict[str, DataFrame],
-    gold: StarSchema,
-    as_of: Column | str | None = None,
-) -> dict[str, Callable[[], DataFrame]]:
-    """The sixteen checks that expect no rows, by name, in suite order."""
-    s, g = silver, gold
-    return {
-        "dq_cust_id_null_or_dup": lambda: cust_id_null_or_dup(s["crm_cust_info"]),
-        "dq_cust_key_untrimmed": lambda: cust_key_untrimmed(s["crm_cust_info"]),
-        "dq_prd_id_null_or_dup": lambda: prd_id_null_or_dup(s["crm_prd_info"]),
-        "dq_prd_nm_untrimmed": lambda: prd_nm_untrimmed(s["crm_prd_info"]),
-        "dq_prd_cost_null_or_negative": lambda: prd_cost_null_or_negative(s["crm_prd_info"]),
-        "dq_prd_end_before_start": lambda: prd_end_before_start(s["crm_prd_info"]),
-        "dq_bronze_due_date_invalid": lambda: bronze_due_date_invalid(bronze["crm_sales_details"]),
-        "dq_sales_order_after_ship_or_due": lambda: sales_order_after_ship_or_due(s["crm_sales_details"]),
-        "dq_sales_measure_inconsistent": lambda: sales_measure_inconsistent(s["crm_sales_details"]),
-        "dq_birthdate_out_of_range": lambda: birthdate_out_of_range(s["erp_cust_az12"], as_of),
-        "dq_px_cat_untrimmed": lambda: px_cat_untrimmed(s["erp_px_cat_g1v2"]),
-        "dq_customer_key_dup": lambda: customer_key_dup(g.dim_customers.df),
-        "dq_product_key_dup": lambda: product_key_dup(g.dim_products.df),
-        "dq_fact_orphans": lambda: fact_orphans(g),
-        "dq_customer_id_dup": lambda: customer_id_dup(g.dim_customers.df),
-        "dq_product_number_dup": lambda: product_number_dup(g.dim_products.df),
-    }
+def _row_counts(df: DataFrame, checks: dict[str, Column]) -> DataFrame:
+    """check_id and bad_rows of several checks on the rows of one table, from one scan."""
+    counted = df.agg(*[bad.cast("bigint").alias(name) for name, bad in checks.items()])
+    return counted.unpivot([], list(checks), "check_id", "bad_rows")
 
 
 def summary(
@@ -194,22 +181,51 @@ def summary(
     gold: StarSchema,
     as_of: Column | str | None = None,
 ) -> DataFrame:
-    """One row per expectation check: check_id, bad_rows, passed.
-
-    The counts are global aggregates unioned into one small DataFrame; the
-    ordering of the distinct-triple check is dropped since only its size matters.
-    """
-    parts = []
-    for check_id, check in expectation_checks(bronze, silver, gold, as_of).items():
-        rows = check()
-        if check_id == "dq_sales_measure_inconsistent":
-            s = silver["crm_sales_details"]
-            rows = Q.violations(
-                s, measure_inconsistent(F.col("sls_sales"), F.col("sls_quantity"), F.col("sls_price"))
-            ).select("sls_sales", "sls_quantity", "sls_price").distinct()
-        parts.append(rows.agg(F.count(F.lit(1)).alias("bad_rows")).select(F.lit(check_id).alias("check_id"), "bad_rows"))
-    out = reduce(DataFrame.unionAll, parts)
-    return out.select("check_id", F.col("bad_rows").cast("bigint"), (F.col("bad_rows") == 0).alias("passed"))
+    """One row per check that expects no rows: check_id, bad_rows, passed."""
+    customers, products, sales = silver["crm_cust_info"], silver["crm_prd_info"], silver["crm_sales_details"]
+    s, q, p = F.col("sls_sales"), F.col("sls_quantity"), F.col("sls_price")
+    born = F.col("bdate")
+    parts = [
+        _row_counts(customers, {"dq_cust_key_untrimmed": F.count_if(untrimmed("cst_key"))}),
+        _row_counts(
+            products,
+            {
+                "dq_prd_nm_untrimmed": F.count_if(untrimmed("prd_nm")),
+                "dq_prd_cost_null_or_negative": F.count_if(no_cost(F.col("prd_cost"))),
+                "dq_prd_end_before_start": F.count_if(F.col("prd_end_dt") < F.col("prd_start_dt")),
+            },
+        ),
+        _row_counts(
+            bronze["crm_sales_details"],
+            {"dq_bronze_due_date_invalid": F.count_if(invalid_due_date(F.col("sls_due_dt")))},
+        ),
+        _row_counts(
+            sales,
+            {
+                "dq_sales_order_after_ship_or_due": F.count_if(order_too_late()),
+                "dq_sales_measure_inconsistent": F.count_distinct(F.when(measure_inconsistent(s, q, p), F.struct(s, q, p))),
+            },
+        ),
+        _row_counts(
+            silver["erp_cust_az12"],
+            {"dq_birthdate_out_of_range": F.count_distinct(F.when(outside_lifetime(born, as_of), born))},
+        ),
+        _row_counts(
+            silver["erp_px_cat_g1v2"],
+            {"dq_px_cat_untrimmed": F.count_if(Q.any_untrimmed(["cat", "subcat", "maintenance"]))},
+        ),
+    ]
+    groups = {
+        "dq_cust_id_null_or_dup": cust_id_null_or_dup(customers),
+        "dq_prd_id_null_or_dup": prd_id_null_or_dup(products),
+        "dq_customer_key_dup": customer_key_dup(gold.dim_customers),
+        "dq_product_key_dup": product_key_dup(gold.dim_products),
+        "dq_customer_id_dup": customer_id_dup(gold.dim_customers),
+        "dq_product_number_dup": product_number_dup(gold.dim_products),
+        "dq_fact_orphans": fact_orphans(gold),
+    }
+    parts += [rows.agg(F.lit(name).alias("check_id"), F.count(F.lit(1)).alias("bad_rows")) for name, rows in groups.items()]
+    return reduce(DataFrame.unionAll, parts).select("check_id", "bad_rows", (F.col("bad_rows") == 0).alias("passed"))
 
 
 def negative_controls(bronze: dict[str, DataFrame]) -> DataFrame:
@@ -218,7 +234,7 @@ def negative_controls(bronze: dict[str, DataFrame]) -> DataFrame:
     parts = [
         ("cust_id_null_or_dup", Q.null_or_duplicate(cust, "cst_id")),
         ("cust_firstname_untrimmed", Q.violations(cust, untrimmed("cst_firstname"))),
-        ("prd_cost_null_or_negative", Q.violations(prd, F.col("prd_cost").isNull() | (F.col("prd_cost") < 0))),
+        ("prd_cost_null_or_negative", Q.violations(prd, no_cost(F.col("prd_cost")))),
     ]
     out = reduce(
         DataFrame.unionAll,

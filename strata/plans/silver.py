@@ -8,23 +8,27 @@ customer id, and products, which windows by product key.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions import cleanse as C
 from strata.operators.history import keep_latest, version_end_date
 
 
-def crm_cust_info(bronze: DataFrame) -> DataFrame:
-    """Drop NULL ids, keep the latest record per customer (NULL creation date wins,
-    then smallest key, names, codes), trim names, decode marital status and gender."""
-    latest = keep_latest(
-        bronze.filter(F.col("cst_id").isNotNull()),
-        key="cst_id",
-        latest="cst_create_date",
-        tie_break=["cst_key", "cst_firstname", "cst_lastname", "cst_material_status", "cst_gndr"],
+#: Of records created on the same day, the one with the least of these values counts.
+CUSTOMER_TIE_BREAK = ["cst_key", "cst_firstname", "cst_lastname", "cst_material_status", "cst_gndr"]
+
+
+def latest_customer_records(bronze: DataFrame) -> DataFrame:
+    """The latest raw record per customer id (NULL creation date wins); NULL ids go."""
+    return keep_latest(
+        bronze.filter(F.col("cst_id").isNotNull()), "cst_id", "cst_create_date", CUSTOMER_TIE_BREAK
     )
-    return latest.select(
+
+
+def cleansed_customers(records: DataFrame) -> DataFrame:
+    """Raw customer records with trimmed names and decoded marital status and gender."""
+    return records.select(
         "cst_id",
         "cst_key",
         C.strip_spaces("cst_firstname").alias("cst_firstname"),
@@ -35,6 +39,32 @@ def crm_cust_info(bronze: DataFrame) -> DataFrame:
     )
 
 
+def crm_cust_info(bronze: DataFrame) -> DataFrame:
+    """The latest record per customer, cleansed."""
+    return cleansed_customers(latest_customer_records(bronze))
+
+
+def customer_versions(bronze: DataFrame) -> DataFrame:
+    """Every distinct state of a customer's record with the dates between which it held.
+
+    Of records created on the same day (or without a date, which come last) the one that
+    the latest-record rule prefers counts. Records that follow each other with equal
+    number, names and codes form one version.
+    """
+    state = ["customer_number", "first_name", "last_name", "marital_status", "gender"]
+    on_day = Window.partitionBy("cst_id", "cst_create_date").orderBy(*[F.asc_nulls_last(c) for c in CUSTOMER_TIE_BREAK])
+    daily = bronze.filter("cst_id IS NOT NULL").withColumn("rank", F.row_number().over(on_day)).filter("rank = 1")
+    records = cleansed_customers(daily).toDF("customer_id", *state, "valid_from")
+    history = Window.partitionBy("customer_id").orderBy(F.asc_nulls_last("valid_from"))
+    now, before = F.struct(*state), F.lag(F.struct(*state)).over(history)
+    changed = records.withColumn("changed", before.isNull() | (before != now)).filter("changed")
+    following = F.lead(F.struct("valid_from")).over(history)
+    return changed.select(
+        "customer_id", F.row_number().over(history).alias("version"), *state, "valid_from",
+        F.date_sub(following.valid_from, 1).alias("valid_to"), following.isNull().alias("is_current"),
+    )
+
+
 def crm_prd_info(bronze: DataFrame) -> DataFrame:
     """Split the composite key into category id and product number, default the cost
     to 0, decode the product line, and end each version the day before the next

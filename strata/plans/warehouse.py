@@ -1,9 +1,8 @@
 """One run of the warehouse over a folder of raw tables: bronze as read, silver
 as cleansed, gold as modelled, all from the same snapshot of the inputs.
 
-Silver DataFrames are lazy; each gold dimension is materialised once per run,
-when first used (its keys need counts and a sample), and the fact is a lazy
-join on them.
+Silver DataFrames are lazy; each gold dimension is written once per run, when
+first used, and the fact is a lazy join on them.
 """
 
 from __future__ import annotations
@@ -12,7 +11,8 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from strata.plans.gold import Dimension, StarSchema, dim_customers, dim_products, fact_sales
+from strata.operators.materialize import materialize
+from strata.plans.gold import StarSchema, dim_customers, dim_products, fact_sales, sales_with_dimensions
 from strata.plans.silver import build_silver
 from strata.sources.tables import read_all_bronze
 
@@ -34,17 +34,21 @@ class WarehouseRun:
         return build_silver(self.bronze, self.as_of)
 
     @cached_property
-    def dim_customers(self) -> Dimension:
+    def dim_customers(self) -> DataFrame:
         s = self.silver
-        return dim_customers(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"])
+        return materialize(dim_customers(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"]))
 
     @cached_property
-    def dim_products(self) -> Dimension:
-        return dim_products(self.silver["crm_prd_info"], self.silver["erp_px_cat_g1v2"])
+    def dim_products(self) -> DataFrame:
+        return materialize(dim_products(self.silver["crm_prd_info"], self.silver["erp_px_cat_g1v2"]))
+
+    @cached_property
+    def sales(self) -> DataFrame:
+        """The sales fact with all columns of both dimensions, for reports."""
+        return sales_with_dimensions(self.silver["crm_sales_details"], self.dim_products, self.dim_customers)
 
     @cached_property
     def gold(self) -> StarSchema:
-        """The star schema; each dimension is built (and materialised) only when
-        first needed, so a query on one dimension never builds the other."""
+        """The star schema; a query on one dimension never builds the other."""
         products, customers = self.dim_products, self.dim_customers
         return StarSchema(customers, products, fact_sales(self.silver["crm_sales_details"], products, customers))

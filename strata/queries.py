@@ -7,14 +7,16 @@ in :mod:`strata.plans` and :mod:`strata.operators`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
 
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from strata.plans import audits, deliveries, load, quality, reports
+from strata.operators.materialize import checkpoint_dir
+from strata.plans import audits, deliveries, load, quality, reports, silver
 from strata.plans.warehouse import WarehouseRun
 from strata.sources import landing
 from strata.sources.tables import read_all_bronze, read_bronze, read_extract_lines
+from strata.streaming import sales
 
 
 def _run(spark: SparkSession, folder: str) -> WarehouseRun:
@@ -23,32 +25,41 @@ def _run(spark: SparkSession, folder: str) -> WarehouseRun:
 
 # --- landing -> bronze ------------------------------------------------------
 
+def _ingest(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """Add the landed lines of one kind of file to bronze, and return them as loaded."""
+    lines = read_extract_lines(spark, folder)
+    load.append_landed_lines(spark, lines, table)
+    return landing.ingest(lines, table)
+
+
 def ingest_crm_sales_details(spark: SparkSession, folder: str) -> DataFrame:
-    return landing.ingest(read_extract_lines(spark, folder), "crm_sales_details")
+    return _ingest(spark, folder, "crm_sales_details")
 
 
 def ingest_crm_cust_info(spark: SparkSession, folder: str) -> DataFrame:
-    return landing.ingest(read_extract_lines(spark, folder), "crm_cust_info")
+    return _ingest(spark, folder, "crm_cust_info")
 
 
 def ingest_crm_prd_info(spark: SparkSession, folder: str) -> DataFrame:
-    return landing.ingest(read_extract_lines(spark, folder), "crm_prd_info")
+    return _ingest(spark, folder, "crm_prd_info")
 
 
 def ingest_erp_cust_az12(spark: SparkSession, folder: str) -> DataFrame:
-    return landing.ingest(read_extract_lines(spark, folder), "erp_cust_az12")
+    return _ingest(spark, folder, "erp_cust_az12")
 
 
 def ingest_erp_loc_a101(spark: SparkSession, folder: str) -> DataFrame:
-    return landing.ingest(read_extract_lines(spark, folder), "erp_loc_a101")
+    return _ingest(spark, folder, "erp_loc_a101")
 
 
 def ingest_erp_px_cat_g1v2(spark: SparkSession, folder: str) -> DataFrame:
-    return landing.ingest(read_extract_lines(spark, folder), "erp_px_cat_g1v2")
+    return _ingest(spark, folder, "erp_px_cat_g1v2")
 
 
 def ingest_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    return landing.ingest_rejects(read_extract_lines(spark, folder))
+    lines = read_extract_lines(spark, folder)
+    load.append_rejects(spark, lines)
+    return landing.ingest_rejects(lines)
 
 
 def ingest_delivery_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,8 +70,51 @@ def ingest_reject_reasons(spark: SparkSession, folder: str) -> DataFrame:
     return deliveries.reject_reasons(read_extract_lines(spark, folder))
 
 
+def late_order_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return deliveries.late_order_lines(read_extract_lines(spark, folder))
+
+
+# --- landing -> silver as a stream ----------------------------------------------
+
+def _stream_folder(spark: SparkSession) -> str:
+    """Where one run of a stream keeps its outputs and its progress."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/streams/{uuid.uuid4().hex}"
+
+
+def _landed(folder: str) -> str:
+    """The landing log for a stream. A pattern finds one file as well as a folder of files."""
+    return f"{folder}/extract_lines*.parquet"
+
+
+def _stream_sales(spark: SparkSession, folder: str) -> str:
+    run = _stream_folder(spark)
+    sales.start_sales_stream(
+        spark, _landed(folder), f"{run}/silver", f"{run}/quarantine", f"{run}/progress", available_now=True
+    ).awaitTermination()
+    return run
+
+
+def ingest_sales_stream(spark: SparkSession, folder: str) -> DataFrame:
+    return sales.read_silver_sales(spark, f"{_stream_sales(spark, folder)}/silver")
+
+
+def stream_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    return sales.read_quarantine(spark, f"{_stream_sales(spark, folder)}/quarantine")
+
+
+def stream_sales_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    run = _stream_folder(spark)
+    write = sales.totals_writer(f"{run}/lines", f"{run}/totals")
+    sales.start_stream(spark, _landed(folder), write, f"{run}/progress", available_now=True).awaitTermination()
+    return sales.read_totals(spark, f"{run}/totals")
+
+
 # --- silver -------------------------------------------------------------------
 
+def customer_history(spark: SparkSession, folder: str) -> DataFrame:
+    return silver.customer_versions(read_bronze(spark, folder, "crm_cust_info"))
+
+
 def silver_crm_cust_info(spark: SparkSession, folder: str) -> DataFrame:
     return _run(spark, folder).silver["crm_cust_info"]
 
@@ -88,11 +142,11 @@ def silver_erp_px_cat_g1v2(spark: SparkSession, folder: str) -> DataFrame:
 # --- gold ---------------------------------------------------------------------
 
 def gold_dim_customers(spark: SparkSession, folder: str) -> DataFrame:
-    return _run(spark, folder).dim_customers.df
+    return _run(spark, folder).dim_customers
 
 
 def gold_dim_products(spark: SparkSession, folder: str) -> DataFrame:
-    return _run(spark, folder).dim_products.df
+    return _run(spark, folder).dim_products
 
 
 def gold_fact_sales(spark: SparkSession, folder: str) -> DataFrame:
@@ -167,19 +221,19 @@ def dq_maintenance_domain(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dq_customer_key_dup(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.customer_key_dup(_run(spark, folder).dim_customers.df)
+    return quality.customer_key_dup(_run(spark, folder).dim_customers)
 
 
 def dq_product_key_dup(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.product_key_dup(_run(spark, folder).dim_products.df)
+    return quality.product_key_dup(_run(spark, folder).dim_products)
 
 
 def dq_customer_id_dup(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.customer_id_dup(_run(spark, folder).dim_customers.df)
+    return quality.customer_id_dup(_run(spark, folder).dim_customers)
 
 
 def dq_product_number_dup(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.product_number_dup(_run(spark, folder).dim_products.df)
+    return quality.product_number_dup(_run(spark, folder).dim_products)
 
 
 def dq_fact_orphans(spark: SparkSession, folder: str) -> DataFrame:
@@ -188,7 +242,7 @@ def dq_fact_orphans(spark: SparkSession, folder: str) -> DataFrame:
 
 def dq_summary(spark: SparkSession, folder: str) -> DataFrame:
     run = _run(spark, folder)
-    return load.record_quality(load.Warehouse.at(spark), quality.summary(run.bronze, run.silver, run.gold, run.as_of))
+    return load.record_quality(spark, quality.summary(run.bronze, run.silver, run.gold, run.as_of))
 
 
 def dq_negative_controls(spark: SparkSession, folder: str) -> DataFrame:
@@ -198,15 +252,16 @@ def dq_negative_controls(spark: SparkSession, folder: str) -> DataFrame:
 # --- reports ------------------------------------------------------------------
 
 def sales_by_category_month(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.sales_by_category_month(_run(spark, folder).gold)
+    return reports.sales_by_category_month(_run(spark, folder).sales)
 
 
 def customer_sales_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.customer_sales_summary(_run(spark, folder).gold)
+    return reports.customer_sales_summary(_run(spark, folder).sales)
 
 
 def top_products_by_sales(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.top_products_by_sales(_run(spark, folder).gold)
+    run = _run(spark, folder)
+    return reports.top_products_by_sales(run.sales, run.dim_products)
 
 
 def order_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -214,7 +269,7 @@ def order_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sales_by_country_year(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.sales_by_country_year(_run(spark, folder).gold)
+    return reports.sales_by_country_year(_run(spark, folder).sales)
 
 
 def sales_margin_by_category_month(spark: SparkSession, folder: str) -> DataFrame:
@@ -226,6 +281,27 @@ def distinct_customers_by_month_approx(spark: SparkSession, folder: str) -> Data
     return reports.distinct_customers_by_month_approx(_run(spark, folder).silver["crm_sales_details"])
 
 
+def customer_age_band_sales(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.customer_age_band_sales(_run(spark, folder).sales)
+
+
+def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.customer_cohort_retention(_run(spark, folder).silver["crm_sales_details"])
+
+
+def product_price_history(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.product_price_history(read_bronze(spark, folder, "crm_sales_details"))
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.products_bought_together(_run(spark, folder).silver["crm_sales_details"])
+
+
+def sales_reconciliation_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    run = _run(spark, folder)
+    return reports.sales_reconciliation_by_month(run.bronze["crm_sales_details"], run.gold.fact_sales)
+
+
 # --- audits -------------------------------------------------------------------
 
 def sales_repair_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -292,43 +368,54 @@ def varchar_length_violations(spark: SparkSession, folder: str) -> DataFrame:
 # small report of what they wrote.
 
 def bronze_load_all(spark: SparkSession, folder: str) -> DataFrame:
-    return load.Warehouse.at(spark).load_bronze_from_lines(read_extract_lines(spark, folder))
+    return load.load_bronze_from_lines(spark, read_extract_lines(spark, folder))
 
 
 def bronze_truncate(spark: SparkSession, folder: str) -> DataFrame:
-    wh = load.Warehouse.at(spark)
-    wh.load_bronze_from_tables(read_all_bronze(spark, folder))
-    return wh.truncate_bronze()
+    load.load_bronze_from_tables(spark, read_all_bronze(spark, folder))
+    return load.truncate_bronze(spark)
 
 
 def bronze_history_archive(spark: SparkSession, folder: str) -> DataFrame:
-    return load.archive_bronze(load.Warehouse.at(spark), read_all_bronze(spark, folder))
+    return load.archive_bronze(spark, read_all_bronze(spark, folder))
 
 
 def silver_load(spark: SparkSession, folder: str) -> DataFrame:
-    return load.load_silver(load.Warehouse.at(spark), read_all_bronze(spark, folder))
+    return load.load_silver(spark, read_all_bronze(spark, folder))
 
 
 def silver_load_restart(spark: SparkSession, folder: str) -> DataFrame:
-    return load.load_silver_with_restart(load.Warehouse.at(spark), read_all_bronze(spark, folder), stop_after=3)
+    return load.resume_silver_load(spark, read_all_bronze(spark, folder), written=3)
 
 
 def gold_publish(spark: SparkSession, folder: str) -> DataFrame:
-    wh = load.Warehouse.at(spark)
-    load.load_silver(wh, read_all_bronze(spark, folder))
-    return load.publish_gold(wh, load.silver_tables(wh))
+    load.load_silver(spark, read_all_bronze(spark, folder))
+    return load.publish_gold(spark, load.silver_tables(spark))
 
 
 def gold_fact_sales_partitioned_write(spark: SparkSession, folder: str) -> DataFrame:
-    return load.write_fact_by_year(load.Warehouse.at(spark), _run(spark, folder).gold.fact_sales)
+    return load.write_fact_by_year(spark, _run(spark, folder).gold.fact_sales)
 
 
 def customer_upsert_merge(spark: SparkSession, folder: str) -> DataFrame:
-    wh = load.Warehouse.at(spark)
-    current = load.latest_customer_records(read_bronze(spark, folder, "crm_cust_info"))
-    delivered = landing.ingest(read_extract_lines(spark, folder), "crm_cust_info").drop(*landing.LINEAGE)
-    return load.upsert_customers(wh, current, delivered)
+    load.replace_customers(spark, read_bronze(spark, folder, "crm_cust_info"))
+    return load.upsert_customers(spark, landing.ingest(read_extract_lines(spark, folder), "crm_cust_info"))
+
+
+def customer_keys_persistent(spark: SparkSession, folder: str) -> DataFrame:
+    """The first load of customers, then the deliveries."""
+    first = read_bronze(spark, folder, "crm_cust_info").selectExpr(
+        "cst_id", "CAST(NULL AS timestamp_ntz) AS delivered_at", "CAST(NULL AS bigint) AS delivery_id"
+    )
+    load.add_customer_keys(spark, first, first_load=True)
+    lines = read_extract_lines(spark, folder)
+    arrivals = lines.select("delivery_id", "delivered_at").distinct()
+    return load.add_customer_keys(spark, landing.ingest(lines, "crm_cust_info").join(arrivals, "delivery_id"))
+
+
+def warehouse_enforced_load(spark: SparkSession, folder: str) -> DataFrame:
+    return load.load_enforced(spark, read_all_bronze(spark, folder))
 
 
 def warehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    return load.refresh(load.Warehouse.at(spark), read_extract_lines(spark, folder))
+    return load.refresh(spark, read_extract_lines(spark, folder))

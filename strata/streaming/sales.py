@@ -8,18 +8,17 @@ silver load does, and appends:
 
 * loaded lines to the silver sales folder, keyed by ``delivery_id`` and
   ``line_number``;
-* rejected lines to the quarantine folder, with the reason.
+* rejected lines to the quarantine folder, with the reason;
+* monthly totals of the lines not delivered before to the totals folder.
 
-Exactly once: both outputs are written per micro-batch into a ``batch_id``
+Exactly once: all outputs are written per micro-batch into a ``batch_id``
 partition with dynamic partition overwrite. Structured Streaming logs a batch's
 input offsets before running it and replays the same input after a failure,
 so a replayed batch overwrites its own partition with the same rows instead of
-appending them twice; a batch that never committed is simply redone. Progress
-lives in the checkpoint folder, so a restarted query continues after the last
-committed batch.
+appending them twice. Progress lives in the checkpoint folder, so a restarted
+query continues after the last committed batch.
 
-The work is stateless (parsing and cleansing are row-local), so there is no
-watermark and no state store: a late or out-of-order delivery is processed
+There is no watermark: a late or out-of-order delivery is processed
 whenever it lands, like any other, and a redelivered file is processed again as
 its own delivery. The result depends neither on how arrivals are grouped into
 batches nor on stops and restarts.
@@ -27,12 +26,15 @@ batches nor on stops and restarts.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from strata.plans.silver import crm_sales_details
+from strata.schemas import BRONZE, ddl
 from strata.sources import landing
 
 LANDING_SCHEMA = (
@@ -45,9 +47,10 @@ SILVER_SCHEMA = (
     "batch_id bigint"
 )
 QUARANTINE_SCHEMA = (
-    "line_id bigint, delivery_id bigint, file_name string, line_number int, line string, reason string, "
-    "batch_id bigint"
+    "line_id bigint, delivery_id bigint, file_name string, delivered_at timestamp_ntz, line_number int, "
+    "line string, reason string, batch_id bigint"
 )
+TOTALS_SCHEMA = "order_month date, lines bigint, quantity bigint, sales_amount bigint, batch_id bigint"
 TABLE = "crm_sales_details"
 BATCH_COLUMN = "batch_id"
 
@@ -57,7 +60,8 @@ def cleanse_landed_sales(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     quarantined lines from a batch of the landing log."""
     parsed = landing.parse_kind(lines, TABLE)
     silver = crm_sales_details(landing.loaded(parsed, TABLE), keep=tuple(landing.LINEAGE))
-    return silver, landing.rejected(parsed)
+    rejects = parsed.filter("reason IS NOT NULL")
+    return silver, rejects.select("line_id", "delivery_id", "file_name", "delivered_at", "line_number", "line", "reason")
 
 
 def _write_partition(df: DataFrame, path: str, batch_id: int) -> None:
@@ -71,46 +75,70 @@ def _write_partition(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 def batch_writer(silver_path: str, quarantine_path: str):
-    """The ``foreachBatch`` function: parse once, write both outputs idempotently."""
+    """The ``foreachBatch`` function that writes loaded and rejected lines."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        sales = batch.filter(F.col("file_name").startswith(landing.PREFIX_OF[TABLE]))
-        sales = sales.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            silver, rejects = cleanse_landed_sales(sales)
-            _write_partition(silver, silver_path, batch_id)
-            _write_partition(rejects, quarantine_path, batch_id)
-        finally:
-            sales.unpersist()
+        silver, rejects = cleanse_landed_sales(batch)
+        _write_partition(silver, silver_path, batch_id)
+        _write_partition(rejects, quarantine_path, batch_id)
 
     return write
 
 
-def start_sales_stream(
+def totals_writer(lines_path: str, totals_path: str):
+    """The ``foreachBatch`` function that keeps monthly totals, counting equal lines once.
+
+    ``lines_path`` holds every distinct line so far in its raw form; a batch adds those
+    that no earlier batch had, and their totals.
+    """
+    raw = BRONZE[TABLE]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        lines = landing.loaded(landing.parse_kind(batch, TABLE), TABLE).select(*raw.names).distinct()
+        if batch_id:
+            schema = f"{ddl(raw, varchar=False)}, {BATCH_COLUMN} bigint"
+            known = spark.read.schema(schema).parquet(lines_path).filter(F.col(BATCH_COLUMN) < batch_id)
+            same = reduce(Column.__and__, [lines[c].eqNullSafe(known[c]) for c in raw.names])
+            lines = lines.join(known, same, "left_anti")
+        _write_partition(lines, lines_path, batch_id)
+        added = spark.read.schema(raw).parquet(f"{lines_path}/{BATCH_COLUMN}={batch_id}")
+        totals = crm_sales_details(added).groupBy(F.trunc("sls_order_dt", "month").alias("order_month")).agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.sum(F.col("sls_quantity").cast("bigint")).alias("quantity"),
+            F.sum(F.col("sls_sales").cast("bigint")).alias("sales_amount"),
+        )
+        _write_partition(totals, totals_path, batch_id)
+
+    return write
+
+
+def start_stream(
     spark: SparkSession,
     landing_path: str,
-    silver_path: str,
-    quarantine_path: str,
+    write: Callable[[DataFrame, int], None],
     checkpoint_path: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = False,
     processing_time: str = "1 minute",
 ) -> StreamingQuery:
-    """Start the ingestion query. ``available_now`` processes what has landed and
-    stops (a scheduled run); otherwise it runs every ``processing_time``."""
+    """Start a query that gives the landed lines to ``write``. ``available_now`` processes
+    what has landed and stops (a scheduled run); otherwise it runs every ``processing_time``."""
     reader = spark.readStream.schema(LANDING_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    writer = (
-        reader.parquet(landing_path)
-        .writeStream.foreachBatch(batch_writer(silver_path, quarantine_path))
-        .option("checkpointLocation", checkpoint_path)
-        .queryName("sales_ingest")
-    )
+    writer = reader.parquet(landing_path).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
     return writer.start()
 
 
+def start_sales_stream(
+    spark: SparkSession, landing_path: str, silver_path: str, quarantine_path: str, checkpoint_path: str, **options
+) -> StreamingQuery:
+    """Start the ingestion of sales lines; for ``options`` see :func:`start_stream`."""
+    return start_stream(spark, landing_path, batch_writer(silver_path, quarantine_path), checkpoint_path, **options)
+
+
 def read_silver_sales(spark: SparkSession, silver_path: str) -> DataFrame:
     """The streamed silver order lines, without the batch column."""
     return spark.read.schema(SILVER_SCHEMA).parquet(silver_path).drop(BATCH_COLUMN)
@@ -119,3 +147,9 @@ def read_silver_sales(spark: SparkSession, silver_path: str) -> DataFrame:
 def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
     """The quarantined sales lines, without the batch column."""
     return spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine_path).drop(BATCH_COLUMN)
+
+
+def read_totals(spark: SparkSession, totals_path: str) -> DataFrame:
+    """Monthly totals over all batches."""
+    totals = spark.read.schema(TOTALS_SCHEMA).parquet(totals_path)
+    return totals.groupBy("order_month").agg(*[F.sum(c).alias(c) for c in ("lines", "quantity", "sales_amount")])

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
 
 from strata.plans import load
-from strata.schemas import LOAD_TS_COLUMN, SILVER_TABLES
+from strata.plans.layers import Layer
+from strata.plans.silver import latest_customer_records
+from strata.schemas import BRONZE_TABLES, GOLD_TABLES, LOAD_TS_COLUMN, SILVER_TABLES
 from strata.sources.tables import read_all_bronze, read_bronze, read_extract_lines
 from strata.streaming.sales import (
     batch_writer,
@@ -51,102 +55,156 @@ def test_stream_restart_and_replay_give_each_line_once(spark, scratch, small_dir
     assert rows(read_quarantine(spark, replay_quarantine)) == rows(expected_rejects)
 
 
-def _silver_content(wh):
-    return {n: rows(t) for n, t in load.silver_tables(wh).items()}
+def _silver_content(spark):
+    return {n: rows(t) for n, t in load.silver_tables(spark).items()}
 
 
-def test_silver_restart_equals_one_uninterrupted_load(spark, scratch, small_dir):
+def _runs(spark, layer, tables):
+    return {tuple(r["runs"]) for r in spark.table(f"{layer}.current_runs").filter(F.col("table_name").isin(tables)).collect()}
+
+
+def test_silver_restart_equals_one_uninterrupted_load(spark, small_dir):
     bronze = read_all_bronze(spark, small_dir)
-    once = load.Warehouse.at(spark, fresh(scratch, "wh"))
-    load.load_silver(once, bronze, as_of="2024-01-01")
-    expected = _silver_content(once)
+    load.load_silver(spark, bronze)
+    expected = _silver_content(spark)
+    load.load_silver(spark, {n: t.limit(0) for n, t in bronze.items()})
+    emptied = _silver_content(spark)
+    assert not any(emptied.values())
 
-    restarted = load.Warehouse.at(spark, fresh(scratch, "wh"))
-    with pytest.raises(load.StopLoad):
-        load.load_silver(restarted, bronze, as_of="2024-01-01", stop_after=3)
-    assert restarted.active_slot("silver") is None
-    load.load_silver(restarted, bronze, as_of="2024-01-01")
-    assert _silver_content(restarted) == expected
+    layer = load.silver_layer(spark)
+    load.write_silver(layer, layer.new_run(), bronze, SILVER_TABLES[:3], dt.datetime(2025, 1, 1))
+    assert _silver_content(spark) == emptied  # written, not published
+    load.load_silver(spark, bronze)
+    assert _silver_content(spark) == expected
 
 
-def test_failed_load_keeps_previous_silver(spark, scratch, small_dir):
+def test_failed_load_keeps_previous_silver(spark, small_dir, monkeypatch):
     bronze = read_all_bronze(spark, small_dir)
-    wh = load.Warehouse.at(spark, fresh(scratch, "wh"))
-    audit = load.load_silver(wh, bronze)
-    before = _silver_content(wh)
+    audit = load.load_silver(spark, bronze)
+    before = _silver_content(spark)
     assert {r["table_name"] for r in audit.collect()} == {f"silver.{n}" for n in SILVER_TABLES}
     assert spark.table("silver.crm_cust_info").select(LOAD_TS_COLUMN).distinct().count() == 1
 
     broken = dict(bronze)
-    broken["crm_sales_details"] = bronze["crm_sales_details"].withColumn("sls_order_dt", F.lit("x").cast("int") + F.raise_error("stop"))
-    with pytest.raises(RuntimeError):
-        load.load_silver(wh, broken)
-    assert _silver_content(wh) == before
+    broken["crm_sales_details"] = bronze["crm_sales_details"].withColumn("sls_order_dt", F.raise_error("stop").cast("int"))
+    with pytest.raises(RuntimeError, match="silver.crm_sales_details"):
+        load.load_silver(spark, broken)
+    assert _silver_content(spark) == before
+
+    def stop(*args, **options):
+        raise OSError("stopped while publishing")
 
+    monkeypatch.setattr(Layer, "publish", stop)
+    with pytest.raises(OSError):
+        load.load_silver(spark, {n: t.limit(0) for n, t in bronze.items()})
+    assert _silver_content(spark) == before
 
-def test_bronze_truncate_keeps_definitions(spark, scratch, small_dir):
-    wh = load.Warehouse.at(spark, fresh(scratch, "wh"))
-    wh.load_bronze_from_tables(read_all_bronze(spark, small_dir))
+
+def test_loads_at_the_same_time_both_finish(spark, small_dir):
+    bronze = read_all_bronze(spark, small_dir)
+    load.load_silver(spark, bronze)
+    expected = _silver_content(spark)
+    with ThreadPoolExecutor(2) as pool:
+        done = [pool.submit(load.load_silver, spark, bronze) for _ in range(2)]
+        assert [d.result().count() for d in done] == [6, 6]
+    assert _silver_content(spark) == expected
+    assert len(_runs(spark, "silver", SILVER_TABLES)) == 1
+
+
+def test_gold_relations_come_from_one_run(spark, small_dir):
+    load.load_silver(spark, read_all_bronze(spark, small_dir))
+    silver = load.silver_tables(spark)
+    counts = {r["relation_name"]: r["row_count"] for r in load.publish_gold(spark, silver).collect()}
+    assert counts == {f"gold.{n}": spark.table(f"gold.{n}").count() for n in GOLD_TABLES}
+    before = _runs(spark, "gold", GOLD_TABLES)
+    assert len(before) == 1
+
+    broken = silver | {"crm_sales_details": silver["crm_sales_details"].withColumn("sls_ord_num", F.raise_error("stop").cast("string"))}
+    with pytest.raises(Exception, match="stop"):
+        load.publish_gold(spark, broken)
+    assert _runs(spark, "gold", GOLD_TABLES) == before
+
+
+def test_bronze_truncate_keeps_definitions(spark, small_dir):
+    load.load_bronze_from_tables(spark, read_all_bronze(spark, small_dir))
     assert spark.table("bronze.crm_sales_details").count() > 0
-    report = {r["table_name"]: (r["row_count"], r["column_count"]) for r in wh.truncate_bronze().collect()}
+    report = {r["table_name"]: (r["row_count"], r["column_count"]) for r in load.truncate_bronze(spark).collect()}
     assert report["bronze.crm_sales_details"] == (0, 9)
     assert all(n == 0 for n, _ in report.values())
 
 
-def test_bronze_reload_is_a_full_refresh(spark, scratch, small_dir):
-    wh = load.Warehouse.at(spark, fresh(scratch, "wh"))
+def test_landed_lines_are_added_once(spark, small_dir):
     lines = read_extract_lines(spark, small_dir)
-    first = rows(wh.load_bronze_from_lines(lines))
-    second = rows(wh.load_bronze_from_lines(lines))
-    assert first == second
+    load.load_bronze_from_lines(spark, lines.limit(0))
+    for _ in range(2):
+        for name in BRONZE_TABLES:
+            load.append_landed_lines(spark, lines, name)
+        load.append_rejects(spark, lines)
+    added = {n: rows(spark.table(f"bronze.{n}")) for n in [*BRONZE_TABLES, load.REJECTS]}
+    load.load_bronze_from_lines(spark, lines)
+    assert {n: rows(spark.table(f"bronze.{n}")) for n in added} == added
+    assert all(added.values())
 
 
 def test_customer_merge_is_idempotent_and_order_free(spark, small_dir):
     raw = read_bronze(spark, small_dir, "crm_cust_info")
     a, b = raw.randomSplit([0.5, 0.5], seed=11)
-    one_pass = load.latest_customer_records(raw)
-    ab = load.merge_customers(load.latest_customer_records(a), b)
-    ba = load.merge_customers(load.latest_customer_records(b), a)
+    one_pass = latest_customer_records(raw)
+    ab = load.merge_customers(latest_customer_records(a), b)
+    ba = load.merge_customers(latest_customer_records(b), a)
     assert rows(ab) == rows(one_pass) == rows(ba)
     assert rows(load.merge_customers(ab, b)) == rows(one_pass)
 
 
-def test_quality_summary_is_recorded_and_failures_signalled(spark, scratch):
-    wh = load.Warehouse.at(spark, fresh(scratch, "wh"))
+def test_customer_merges_build_on_what_is_stored(spark, small_dir):
+    raw = read_bronze(spark, small_dir, "crm_cust_info")
+    a, b = raw.randomSplit([0.5, 0.5], seed=12)
+    expected = rows(load.replace_customers(spark, raw))
+    load.replace_customers(spark, a)
+    assert rows(load.upsert_customers(spark, b)) == expected
+    assert rows(spark.table("silver.crm_cust_info").drop(LOAD_TS_COLUMN)) == expected
+
+
+def test_customer_keys_never_change(spark):
+    columns = "cst_id bigint, delivered_at timestamp_ntz, delivery_id bigint"
+    day = [dt.datetime(2025, 1, d) for d in (1, 2)]
+    first, second = [(30, day[0], 1), (20, day[0], 1), (None, day[0], 1)], [(10, day[1], 2), (20, day[1], 2), (40, day[1], 2)]
+    expected = [(10, 3, 2), (20, 1, 1), (30, 2, 1), (40, 4, 2)]
+    load.add_customer_keys(spark, spark.createDataFrame(first, columns), first_load=True)
+    for _ in range(2):
+        assert rows(load.add_customer_keys(spark, spark.createDataFrame(second, columns))) == expected
+    together = load.add_customer_keys(spark, spark.createDataFrame(first + second, columns), first_load=True)
+    assert rows(together) == expected
+
+
+def test_quality_summary_is_recorded_and_failures_signalled(spark):
     summary = spark.createDataFrame([("a", 0, True), ("b", 3, False)], "check_id string, bad_rows bigint, passed boolean")
-    assert rows(load.record_quality(wh, summary)) == [("a", 0, True), ("b", 3, False)]
+    assert rows(load.record_quality(spark, summary)) == [("a", 0, True), ("b", 3, False)]
     with pytest.raises(load.QualityCheckFailed) as failed:
-        load.record_quality(wh, summary, strict=True)
+        load.record_quality(spark, summary, strict=True)
     assert failed.value.failed == ["b"]
     assert spark.table("quality.summary").select("run_id").distinct().count() == 2
 
 
-def test_partitioned_fact_reads_back_exactly(spark, scratch, small_dir):
+def test_partitioned_fact_reads_back_exactly(spark, small_dir):
     from strata.plans.warehouse import WarehouseRun
 
-    wh = load.Warehouse.at(spark, fresh(scratch, "wh"))
     fact = WarehouseRun.from_folder(spark, small_dir).gold.fact_sales
-    counts = {r["order_year"]: r["row_count"] for r in load.write_fact_by_year(wh, fact).collect()}
-    back = spark.table("gold.fact_sales_by_year")
-    assert rows(back.drop("order_year").select(*fact.columns)) == rows(fact)
+    counts = {r["order_year"]: r["row_count"] for r in load.write_fact_by_year(spark, fact).collect()}
     expected = {}
     for r in fact.collect():
         y = r["order_date"].year if r["order_date"] else None
         expected[y] = expected.get(y, 0) + 1
     assert counts == expected
-    # a second write replaces the first instead of adding to it
-    load.write_fact_by_year(wh, fact)
-    assert spark.table("gold.fact_sales_by_year").count() == fact.count()
+    load.write_fact_by_year(spark, fact)  # replaces the first, adds nothing to it
+    back = spark.table("gold.fact_sales_by_year")
+    assert rows(back.drop("order_year").select(*fact.columns)) == rows(fact)
 
 
-def test_bronze_archive_keeps_each_load_once(spark, scratch, small_dir):
-    wh = load.Warehouse.at(spark, fresh(scratch, "wh"))
+def test_archives_in_the_same_second_both_survive(spark, small_dir):
     bronze = read_all_bronze(spark, small_dir)
-    load.archive_bronze(wh, bronze, load_id="load-1")
-    load.archive_bronze(wh, bronze, load_id="load-1")
-    report = load.archive_bronze(wh, bronze, load_id="load-2")
-    got = {(r["table_name"], r["load_id"]): r["row_count"] for r in report.collect()}
-    for name, df in bronze.items():
-        n = df.count()
-        assert got[(f"bronze_history.{name}", "load-1")] == n
-        assert got[(f"bronze_history.{name}", "load-2")] == n
+    reports = [load.archive_bronze(spark, bronze).collect() for _ in range(2)]
+    assert reports[0][0]["load_id"] != reports[1][0]["load_id"]
+    for name, table in bronze.items():
+        kept = dict(spark.table(f"bronze_history.{name}").groupBy("load_id").count().collect())
+        assert kept == {report[0]["load_id"]: table.count() for report in reports}

@@ -33,11 +33,14 @@ def test_dense_key_equals_global_window(spark):
         rows.append((a, b, rnd.randint(0, 50)))
     rows += rows[:40]  # fully equal rows
     df = spark.createDataFrame(rows, "a date, b string, c int")
-    for buckets in (1, 3, 16):
-        keyed = dense_key(df, ["a", "b"], "k", buckets=buckets)
-        assert rows_of(keyed) == rows_of(global_window_key(df, ["a", "b"], "k"))
-    keys = sorted(r[0] for r in dense_key(df, ["a", "b"], "k", buckets=8).select("k").collect())
-    assert keys == list(range(1, len(rows) + 1))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for partitions in ("1", "3", "300"):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            keyed = dense_key(df, ["a", "b"], "k")
+            assert rows_of(keyed) == rows_of(global_window_key(df, ["a", "b"], "k"))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
 def test_dense_key_on_empty_input(spark):
