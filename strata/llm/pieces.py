@@ -13,8 +13,22 @@ from pyspark.sql import functions as F
 from strata.llm.batches import mix64, slices
 
 SPACE = "▁"
-#: Distinct words whose lattices a task keeps; bounds its memory.
-KEPT_WORDS = 250_000
+#: Characters whose lattice is held at once, if there are cuts; bounds a task's memory.
+HELD = 500_000
+MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+#: Bits of the tables that tell most runs of characters from pieces before their search.
+SEEN_BITS = 18
+
+
+def extended(key: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """The keys of runs of characters with one more character each."""
+    return (key + codes + np.uint64(1)) * MULTIPLIER
+
+
+def marked(keys: np.ndarray) -> np.ndarray:
+    seen = np.zeros(1 << SEEN_BITS, bool)
+    seen[keys >> np.uint64(64 - SEEN_BITS)] = True
+    return seen
 
 
 class Vocabulary:
@@ -30,7 +44,7 @@ class Vocabulary:
         processor = SentencePieceProcessor(model_proto=model)
         count = processor.get_piece_size()
         self.bytes_of: list[bytes] = [b""] * count
-        self.byte_piece = [0] * 256
+        self.byte_piece = np.zeros(256, np.int32)
         self.pieces: dict[str, tuple[int, float]] = {}
         for i in range(count):
             piece = processor.id_to_piece(i)
@@ -38,96 +52,137 @@ class Vocabulary:
                 value = int(piece[3:5], 16)
                 self.bytes_of[i], self.byte_piece[value] = bytes([value]), i
             elif not (processor.is_control(i) or processor.is_unknown(i) or processor.is_unused(i)):
-                # Spaces only lead a piece here, so that words can be handled one by one.
+                # Spaces only lead a piece here, so that each begins a new part of the lattice.
                 if SPACE not in piece[1:]:
                     self.pieces[piece.replace(SPACE, " ")] = i, (1 - processor.get_score(i)) ** -sharpness
                 self.bytes_of[i] = piece.replace(SPACE, " ").encode()
-        self.longest = max(map(len, self.pieces))
-
-
-class Lattices:
-    """Forward-filtered lattices of words, as flat tables from which many words are sampled at once.
-
-    A node is a place in a word. Its edges are the pieces that can end there, each with the
-    running sum of its probability given all ways to reach the node.
+        #: A character without a piece of its own counts as this one, until it is spelled in bytes.
+        self.spelled = count
+        self.log_weight = np.full(count + 1, np.log(1e-9))
+        for i, weight in self.pieces.values():
+            self.log_weight[i] = np.log(weight)
+        #: For each length the pieces' sorted keys, their ids and characters, and a table of the keys' first bits.
+        self.lengths = []
+        for length in range(1, max(map(len, self.pieces)) + 1):
+            known = [(p, i) for p, (i, _) in self.pieces.items() if len(p) == length]
+            chars = np.array([[ord(c) for c in p] for p, _ in known], np.uint32).reshape(-1, length)
+            keys = np.zeros(len(known), np.uint64)
+            for place in range(length):
+                keys = extended(keys, chars[:, place])
+            order = np.argsort(keys)
+            self.lengths.append((keys[order], np.array([i for _, i in known], np.int32)[order], chars[order].T.copy(), marked(keys)))
+        pairs = np.array([[ord(a), ord(b)] for a, b in {pair for p in self.pieces for pair in zip(p, p[1:])}], np.uint32)
+        self.pairs = marked(extended(extended(np.zeros(len(pairs), np.uint64), pairs[:, 0]), pairs[:, 1]))
+
+    def cuts(self, codes: np.ndarray) -> np.ndarray:
+        """Where parts of a text begin: between characters that are neighbours in no piece, every segmentation is cut."""
+        keys = extended(extended(np.zeros(max(len(codes) - 1, 0), np.uint64), codes[:-1]), codes[1:])
+        return np.concatenate([[0], np.flatnonzero(~self.pairs[keys >> np.uint64(64 - SEEN_BITS)]) + 1])
+
+    def matches(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Last character, length and id of each piece that occurs. The keys find pieces, their characters decide."""
+        key, alone, found = np.zeros(len(codes), np.uint64), np.ones(len(codes), bool), []
+        for length, (keys, ids, chars, seen) in enumerate(self.lengths, 1):
+            if length > len(codes):
+                break
+            key = extended(key[: len(codes) - length + 1], codes[length - 1 :])
+            start = np.flatnonzero(seen[key >> np.uint64(64 - SEEN_BITS)])
+            at = np.searchsorted(keys, key[start])
+            at[at == len(keys)] = 0
+            same = keys[at] == key[start]
+            start, at = start[same], at[same]
+            same = np.ones(len(start), bool)
+            for place in range(length):
+                same &= codes[start + place] == chars[place][at]
+            if not same.all():
+                start, at = start[same], at[same]
+            if length == 1:
+                alone[start] = False
+            found.append((start + length - 1, np.full(len(start), length), ids[at]))
+        alone = np.flatnonzero(alone)
+        found.append((alone, np.ones(len(alone), np.int64), np.full(len(alone), self.spelled, np.int32)))
+        return tuple(map(np.concatenate, zip(*found)))
+
+
+def sample_pieces(vocabulary: Vocabulary, codes: np.ndarray, starts: np.ndarray, draws: np.ndarray) -> np.ndarray:
+    """For each character the piece that ends there in the sampled segmentation, or -1.
+
+    ``starts`` are the places of ``Vocabulary.cuts``, between which the lattices are
+    independent; ``draws`` has a random number from 0 to 1 for each character.
     """
-
-    def __init__(self, vocabulary: Vocabulary):
-        self.vocabulary = vocabulary
-        self.clear()
-
-    def clear(self) -> None:
-        self.last_node: dict[str, int] = {}
-        self.nodes = 0
-        self.sums: list[float] = []
-        self.piece: list[int] = []
-        self.back: list[int] = []
-        self.table = None
-
-    def add(self, word: str) -> None:
-        """Forward filtering: the weight of each place is that of all segmentations up to it."""
-        pieces, longest, byte_piece = self.vocabulary.pieces, self.vocabulary.longest, self.vocabulary.byte_piece
-        reach, node = [1.0], [-1]
-        for end in range(1, len(word) + 1):
-            ways = []
-            total = 0.0
-            for start in range(max(0, end - longest), end):
-                known = pieces.get(word[start:end])
-                if known:
-                    total += reach[start] * known[1]
-                    ways.append((total, known[0], node[start]))
-            if word[end - 1] not in pieces:  # no piece of its own: one piece for each byte
-                encoded = word[end - 1].encode("utf-8", "surrogatepass")
-                back = node[end - 1]
-                for value in encoded[:-1]:
-                    self._node([(1.0, byte_piece[value], back)], 1.0)
-                    back = self.nodes - 1
-                total += reach[end - 1] * 1e-9
-                ways.append((total, byte_piece[encoded[-1]], back))
-            self._node(ways, total)
-            node.append(self.nodes - 1)
-            reach.append(total)
-            if total < 1e-200:  # only ratios count: lift the part that is still in use
-                for i in range(max(0, end - longest), end + 1):
-                    reach[i] *= 1e200
-        self.last_node[word] = self.nodes - 1
-        self.table = None
-
-    def _node(self, ways: list[tuple[float, int, int]], total: float) -> None:
-        for running, piece, back in ways:
-            self.sums.append(self.nodes + running / total)
-            self.piece.append(piece)
-            self.back.append(back)
-        self.sums[-1] = self.nodes + 1.0
-        self.nodes += 1
-
-    def sample(self, words: list[str], keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Backward sampling: the pieces of all words, and how many each word has.
-
-        ``keys`` are random 64-bit numbers, one for each word, which alone decide on its pieces.
-        """
-        if len(self.last_node) > KEPT_WORDS:
-            self.clear()
-        for word in set(words).difference(self.last_node):
-            self.add(word)
-        if self.table is None:
-            self.table = np.array(self.sums), np.array(self.piece, np.int32), np.array(self.back, np.int64)
-        sums, piece, back = self.table
-        node = np.fromiter(map(self.last_node.__getitem__, words), np.int64, len(words))
-        active = np.flatnonzero(node >= 0)
-        node = node[active]
-        steps, counts = [], np.zeros(len(words), np.int64)
-        while len(active):
-            draw = (mix64(keys[active] + np.uint64(len(steps) + 1)) >> np.uint64(35)) * 2.0**-29
-            edge = np.minimum(np.searchsorted(sums, node + draw, "right"), len(sums) - 1)
-            counts[active] += 1
-            steps.append((active, piece[edge]))
-            node = back[edge]
-            active, node = active[node >= 0], node[node >= 0]
-        ends, result = np.cumsum(counts), np.zeros(int(counts.sum()), np.int32)
-        for i, (word, ids) in enumerate(steps):
-            result[ends[word] - 1 - i] = ids
-        return result, counts
+    sizes = np.diff(np.append(starts, len(codes)))
+    place = np.arange(len(codes)) - np.repeat(starts, sizes)
+    # Nodes are characters, dealt by their place in their part: all parts are filtered side by side.
+    order = np.argsort(place, kind="stable")
+    rank = np.empty_like(order)
+    rank[order] = np.arange(len(codes))
+    last, length, piece = vocabulary.matches(codes)
+    by_node = np.argsort(rank[last], kind="stable")
+    last, length, piece = last[by_node], length[by_node], piece[by_node]
+    ways = np.bincount(rank[last], minlength=len(codes))
+    first = np.concatenate([[0], np.cumsum(ways)])
+    back = np.where(length > place[last], len(codes), last - length)  # the last entry of reach is the start
+
+    # Forward filtering: reach is the log weight of all segmentations up to a character.
+    reach, share = np.zeros(len(codes) + 1), np.empty(len(piece))
+    weight = vocabulary.log_weight[piece]
+    nodes = np.concatenate([[0], np.cumsum(np.bincount(place))])
+    for a, b in zip(nodes[:-1].tolist(), nodes[1:].tolist()):
+        own = slice(first[a], first[b])
+        total = reach[back[own]] + weight[own]
+        begins = first[a:b] - first[a]
+        top = np.maximum.reduceat(total, begins)
+        total = np.exp(total - np.repeat(top, ways[a:b]))
+        sums = np.add.reduceat(total, begins)
+        share[own] = total / np.repeat(sums, ways[a:b])
+        reach[order[a:b]] = top + np.log(sums)
+    share[first[1:] - 1] = 2  # the last way takes what is left
+
+    # Backward sampling: from the end of each part, a way is drawn by its share in its node's weight.
+    chosen = np.full(len(codes), -1, np.int32)
+    node = starts + sizes - 1
+    while len(node):
+        edge, draw = first[rank[node]], draws[node]
+        over = np.flatnonzero(draw >= share[edge])
+        while len(over):
+            draw[over] -= share[edge[over]]
+            edge[over] += 1
+            over = over[draw[over] >= share[edge[over]]]
+        chosen[node] = piece[edge]
+        node = back[edge]
+        node = node[node < len(codes)]
+    return chosen
+
+
+def encode_texts(vocabulary: Vocabulary, texts: list[str], rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The piece ids of all texts, and where each text's end. ``rows`` has a random 64-bit number for each text."""
+    spaced = [" " + t if t else "" for t in texts]
+    lengths = np.fromiter(map(len, spaced), np.int64, len(spaced))
+    codes = np.frombuffer("".join(spaced).encode("utf-32-le", "surrogatepass"), np.uint32)
+    if not len(codes):
+        return np.zeros(0, np.int32), np.zeros(len(texts), np.int64)
+    text_starts = np.cumsum(lengths) - lengths
+    starts = vocabulary.cuts(codes)
+    blocks = np.flatnonzero(np.diff(starts // HELD, prepend=-1))
+    ids, sizes = [], np.zeros(len(codes) + 1, np.int64)
+    for a, b in zip(blocks, np.append(blocks[1:], len(starts))):
+        start, end = starts[a], starts[b] if b < len(starts) else len(codes)
+        places = np.arange(start, end)
+        text = np.searchsorted(text_starts + lengths, places, "right")
+        keys = mix64(mix64(rows[text]) + (places - text_starts[text]).astype(np.uint64) * MULTIPLIER)
+        own = codes[start:end]
+        chosen = sample_pieces(vocabulary, own, starts[a:b] - start, (keys >> np.uint64(11)) * 2.0**-53)
+        ends = np.flatnonzero(chosen >= 0)
+        pieces, bytes_each = chosen[ends], np.ones(len(ends), np.int64)
+        spelled = pieces == vocabulary.spelled
+        signs = own[ends[spelled]]
+        bytes_each[spelled] += (signs > 0x7F).astype(np.int64) + (signs > 0x7FF) + (signs > 0xFFFF)
+        values = np.frombuffer(signs.tobytes().decode("utf-32-le", "surrogatepass").encode("utf-8", "surrogatepass"), np.uint8)
+        written = np.repeat(pieces, bytes_each)
+        written[np.repeat(spelled, bytes_each)] = vocabulary.byte_piece[values]
+        ids.append(written)
+        sizes[start + ends + 1] = bytes_each
+    return np.concatenate(ids), np.cumsum(sizes)[text_starts + lengths]
 
 
 def _model(model_file: str) -> bytes:
@@ -157,17 +212,11 @@ def encode_pieces(
     model = _model(model_file)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lattices = Lattices(Vocabulary(model, sharpness))
+        vocabulary = Vocabulary(model, sharpness)
         for part in slices(batches, "text"):
-            split = [t.split(" ") if t else [] for t in part.column("text").to_pylist()]
-            sizes = np.array([len(s) for s in split], np.int64)
-            starts = np.cumsum(sizes) - sizes
             row = part.column("row").to_numpy().view(np.uint64)
-            place = np.arange(int(sizes.sum()), dtype=np.uint64) - np.repeat(starts, sizes).astype(np.uint64)
-            keys = mix64(np.repeat(mix64(row), sizes) + place * np.uint64(0x9E3779B97F4A7C15))
-            ids, counts = lattices.sample([" " + w for s in split for w in s], keys)
-            until = np.concatenate([[0], np.cumsum(counts)])
-            offsets = np.append(until[starts], len(ids)).astype(np.int32)
+            ids, ends = encode_texts(vocabulary, [t or "" for t in part.column("text").to_pylist()], row)
+            offsets = np.concatenate([[0], ends]).astype(np.int32)
             missing = part.column("text").is_null()
             listed = pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids), mask=missing)
             yield pa.record_batch([part.column("id"), listed], ["id", "pieces"])

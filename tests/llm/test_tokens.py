@@ -64,9 +64,8 @@ def test_segmentations_are_drawn_by_their_weights():
 
     expected = ways(" then")
     total = sum(expected.values())
-    ids, counts = pieces.Lattices(vocabulary).sample([" then"] * 40_000, pieces.mix64(np.arange(40_000, dtype=np.uint64)))
-    ends = np.cumsum(counts)
-    drawn = Counter(tuple(ids[e - n : e].tolist()) for e, n in zip(ends, counts))
+    ids, ends = pieces.encode_texts(vocabulary, ["then"] * 40_000, np.arange(40_000, dtype=np.uint64))
+    drawn = Counter(tuple(part.tolist()) for part in np.split(ids, ends[:-1]))
     assert set(drawn) <= set(expected)
     distance = sum(n / 40_000 * log(n / 40_000 / (expected[w] / total)) for w, n in drawn.items())
     assert distance < 0.002
