@@ -14,7 +14,7 @@ from strata.llm.batches import mix64, slices
 
 SPACE = "▁"
 #: Characters whose lattice is held at once, if there are cuts; bounds a task's memory.
-HELD = 500_000
+HELD = 100_000
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 #: Bits of the tables that tell most runs of characters from pieces before their search.
 SEEN_BITS = 18
@@ -79,9 +79,9 @@ class Vocabulary:
         keys = extended(extended(np.zeros(max(len(codes) - 1, 0), np.uint64), codes[:-1]), codes[1:])
         return np.concatenate([[0], np.flatnonzero(~self.pairs[keys >> np.uint64(64 - SEEN_BITS)]) + 1])
 
-    def matches(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Last character, length and id of each piece that occurs. The keys find pieces, their characters decide."""
-        key, alone, found = np.zeros(len(codes), np.uint64), np.ones(len(codes), bool), []
+    def matches(self, codes: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each length, last character and id of the pieces that occur. The keys find pieces, their characters decide."""
+        key, found = np.zeros(len(codes), np.uint64), []
         for length, (keys, ids, chars, seen) in enumerate(self.lengths, 1):
             if length > len(codes):
                 break
@@ -96,12 +96,10 @@ class Vocabulary:
                 same &= codes[start + place] == chars[place][at]
             if not same.all():
                 start, at = start[same], at[same]
-            if length == 1:
-                alone[start] = False
-            found.append((start + length - 1, np.full(len(start), length), ids[at]))
-        alone = np.flatnonzero(alone)
-        found.append((alone, np.ones(len(alone), np.int64), np.full(len(alone), self.spelled, np.int32)))
-        return tuple(map(np.concatenate, zip(*found)))
+            found.append((start + length - 1, ids[at]))
+        single = np.full(len(codes), self.spelled, np.int32)
+        single[found[0][0]] = found[0][1]
+        return [(np.arange(len(codes)), single), *found[1:]]
 
 
 def sample_pieces(vocabulary: Vocabulary, codes: np.ndarray, starts: np.ndarray, draws: np.ndarray) -> np.ndarray:
@@ -113,15 +111,21 @@ def sample_pieces(vocabulary: Vocabulary, codes: np.ndarray, starts: np.ndarray,
     sizes = np.diff(np.append(starts, len(codes)))
     place = np.arange(len(codes)) - np.repeat(starts, sizes)
     # Nodes are characters, dealt by their place in their part: all parts are filtered side by side.
-    order = np.argsort(place, kind="stable")
+    order = np.argsort(place.astype(np.min_scalar_type(place.max())), kind="stable")
     rank = np.empty_like(order)
     rank[order] = np.arange(len(codes))
-    last, length, piece = vocabulary.matches(codes)
-    by_node = np.argsort(rank[last], kind="stable")
-    last, length, piece = last[by_node], length[by_node], piece[by_node]
-    ways = np.bincount(rank[last], minlength=len(codes))
+    matches = vocabulary.matches(codes)
+    ways = np.zeros(len(codes), np.int64)
+    for last, _ in matches:
+        ways[rank[last]] += 1
     first = np.concatenate([[0], np.cumsum(ways)])
-    back = np.where(length > place[last], len(codes), last - length)  # the last entry of reach is the start
+    free, piece, back = first[:-1].copy(), np.empty(first[-1], np.int32), np.empty(first[-1], np.int64)
+    for length, (last, ids) in enumerate(matches, 1):
+        node = rank[last]
+        way = free[node]
+        free[node] = way + 1
+        piece[way] = ids
+        back[way] = np.where(length > place[last], len(codes), last - length)  # the last entry of reach is the start
 
     # Forward filtering: reach is the log weight of all segmentations up to a character.
     reach, share = np.zeros(len(codes) + 1), np.empty(len(piece))
