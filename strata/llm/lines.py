@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +20,8 @@ SHINGLE = 12
 BANDS, ROWS = 8, 3
 #: Lines of a band value that one task compares with as many others.
 BLOCK = 2_000
+#: Lines of a comparison from which on an index of their shingles picks whom to compare.
+INDEXED = 50
 #: Bits of the filter that picks the lines whose text is needed; bounds what is broadcast (8 MB).
 FILTER_BITS = 26
 
@@ -117,6 +119,21 @@ def shingles(text: str) -> set[str]:
     return {text[i : i + SHINGLE] for i in range(len(text) - SHINGLE + 1)}
 
 
+def overlapping(sets: list[set[str]], similarity: float) -> Callable[[int], list[int]]:
+    """A function that gives the sets with a Jaccard similarity of at least ``similarity`` to the i-th, by an inverted index."""
+    numbers: dict[str, int] = {}
+    own = [np.array([numbers.setdefault(s, len(numbers)) for s in one], np.int64) for one in sets]
+    sizes = np.array(list(map(len, own)))
+    flat = np.concatenate(own)
+    holders = np.split(np.repeat(np.arange(len(sets)), sizes)[np.argsort(flat, kind="stable")], np.cumsum(np.bincount(flat))[:-1])
+
+    def near(i: int) -> list[int]:
+        both = np.bincount(np.concatenate([holders[s] for s in own[i].tolist()]), minlength=len(sets))
+        return np.flatnonzero(both >= similarity * (sizes[i] + sizes - both)).tolist()
+
+    return near
+
+
 def similar_in_group(left: list[set[str]], right: list[set[str]] | None, similarity: float) -> list[tuple[int, int]]:
     """Links that connect what pairs of at least ``similarity`` connect: within ``left``, or between the lists.
 
@@ -124,13 +141,14 @@ def similar_in_group(left: list[set[str]], right: list[set[str]] | None, similar
     alike are compared once rather than all with each other.
     """
     sets = left + (right or [])
+    near = overlapping(sets, similarity) if len(sets) > INDEXED else None
     waiting, found = set(range(len(sets))), []
     while waiting:
         reached = [waiting.pop()]
         while reached and waiting:
             i = reached.pop()
             one, hits = sets[i], []
-            for j in waiting:
+            for j in waiting.intersection(near(i)) if near else waiting:
                 if right is not None and (i < len(left)) == (j < len(left)):
                     continue
                 other = sets[j]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 
 from strata.llm import lines
@@ -45,3 +47,23 @@ def test_odd_rows(documents):
     result = lines.dedup_lines(documents).collect()
     assert len(result) == documents.count()
     assert lines.dedup_lines(documents.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("cut", [None, 60])
+def test_an_index_of_shingles_changes_no_link(monkeypatch, cut):
+    draw = random.Random(5)
+    base = prose(7, 30)
+    texts = [base[draw.randint(0, 25) : len(base) - draw.randint(0, 25)] for _ in range(100)] + [prose(i, 12) for i in range(50)]
+    sets = [lines.shingles(t) for t in texts]
+
+    def parts() -> set[frozenset[int]]:
+        part = {i: {i} for i in range(len(sets))}
+        for i, j in lines.similar_in_group(sets[:cut], None if cut is None else sets[cut:], 0.8):
+            both = part[i] | part[j]
+            part.update(dict.fromkeys(both, both))
+        return set(map(frozenset, part.values()))
+
+    indexed = parts()
+    monkeypatch.setattr(lines, "INDEXED", len(sets))
+    assert indexed == parts()
+    assert 1 < len(indexed) < len(sets)
