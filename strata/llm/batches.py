@@ -8,8 +8,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Text bytes handled at once, which bounds a task's memory however long the texts are.
-SLICE_BYTES = 2_000_000
+#: Text bytes handled at once: bounds a task's memory and keeps its arrays in the processor's cache.
+SLICE_BYTES = 200_000
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
