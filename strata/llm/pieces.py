@@ -61,16 +61,25 @@ class Vocabulary:
         self.log_weight = np.full(count + 1, np.log(1e-9))
         for i, weight in self.pieces.values():
             self.log_weight[i] = np.log(weight)
-        #: For each length the pieces' sorted keys, their ids and characters, and a table of the keys' first bits.
+        #: The piece of each single character.
+        self.single = np.full(0x110000, self.spelled, np.int32)
+        for piece, (i, _) in self.pieces.items():
+            if len(piece) == 1:
+                self.single[ord(piece)] = i
+        #: For each length from 2 on the pieces' sorted keys, their ids and characters.
         self.lengths = []
-        for length in range(1, max(map(len, self.pieces)) + 1):
+        longest = max(map(len, self.pieces))
+        #: For each length, by a key's first bits: whether pieces have it (1), and whether longer pieces begin with it (2).
+        self.seen = np.zeros((longest, 1 << SEEN_BITS), np.uint8)
+        for length in range(2, longest + 1):
             known = [(p, i) for p, (i, _) in self.pieces.items() if len(p) == length]
             chars = np.array([[ord(c) for c in p] for p, _ in known], np.uint32).reshape(-1, length)
             keys = np.zeros(len(known), np.uint64)
             for place in range(length):
                 keys = extended(keys, chars[:, place])
+                self.seen[place, keys >> np.uint64(64 - SEEN_BITS)] |= 1 if place == length - 1 else 2
             order = np.argsort(keys)
-            self.lengths.append((keys[order], np.array([i for _, i in known], np.int32)[order], chars[order].T.copy(), marked(keys)))
+            self.lengths.append((keys[order], np.array([i for _, i in known], np.int32)[order], chars[order].T.copy()))
         pairs = np.array([[ord(a), ord(b)] for a, b in {pair for p in self.pieces for pair in zip(p, p[1:])}], np.uint32)
         self.pairs = marked(extended(extended(np.zeros(len(pairs), np.uint64), pairs[:, 0]), pairs[:, 1]))
 
@@ -81,15 +90,20 @@ class Vocabulary:
 
     def matches(self, codes: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
         """For each length, last character and id of the pieces that occur. The keys find pieces, their characters decide."""
-        key, found = np.zeros(len(codes), np.uint64), []
-        for length, (keys, ids, chars, seen) in enumerate(self.lengths, 1):
-            if length > len(codes):
-                break
-            key = extended(key[: len(codes) - length + 1], codes[length - 1 :])
-            start = np.flatnonzero(seen[key >> np.uint64(64 - SEEN_BITS)])
-            at = np.searchsorted(keys, key[start])
+        begun, key = np.arange(len(codes)), extended(np.zeros(len(codes), np.uint64), codes)
+        seen = self.seen[0][key >> np.uint64(64 - SEEN_BITS)]
+        found = [(begun, self.single[codes])]
+        for length, (keys, ids, chars) in enumerate(self.lengths, 2):
+            # Only runs with which longer pieces begin go on.
+            more = np.flatnonzero((seen & 2).astype(bool) & (begun <= len(codes) - length))
+            begun = begun[more]
+            key = extended(key[more], codes[begun + (length - 1)])
+            seen = self.seen[length - 1][key >> np.uint64(64 - SEEN_BITS)]
+            whole = np.flatnonzero(seen & 1)
+            start, wanted = begun[whole], key[whole]
+            at = np.searchsorted(keys, wanted)
             at[at == len(keys)] = 0
-            same = keys[at] == key[start]
+            same = keys[at] == wanted
             start, at = start[same], at[same]
             same = np.ones(len(start), bool)
             for place in range(length):
@@ -97,9 +111,7 @@ class Vocabulary:
             if not same.all():
                 start, at = start[same], at[same]
             found.append((start + length - 1, ids[at]))
-        single = np.full(len(codes), self.spelled, np.int32)
-        single[found[0][0]] = found[0][1]
-        return [(np.arange(len(codes)), single), *found[1:]]
+        return found
 
 
 def sample_pieces(vocabulary: Vocabulary, codes: np.ndarray, starts: np.ndarray, draws: np.ndarray) -> np.ndarray:
