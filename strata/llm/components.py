@@ -15,7 +15,8 @@ def _hang_under_least(links: DataFrame, every: bool) -> DataFrame:
     """
     if every:
         around = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = around.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
+        # Written, so that the join below has no side that is already dealt by node.
+        least = materialize(around.groupBy("a").agg(F.least("a", F.min("b")).alias("least")))
         return around.filter("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
     least = links.groupBy("a").agg(F.min("b").alias("least"))
     moved = links.join(least, "a").filter("b > least").select(F.col("b").alias("a"), F.col("least").alias("b"))
@@ -28,7 +29,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``links`` has two bigint columns. Rounds of a distributed union-find shorten the
     paths to each component's least node; they number about the logarithm of the
     longest path. Each round is two joins on a node with one row for each node on one
-    side, so that adaptive execution can split a node with very many links. Repeated
+    side, so that it is broadcast if small, and else adaptive execution can split a node
+    with very many links. Repeated
     links, links of a node to itself and links with a null end are harmless; no links
     give no rows.
     """

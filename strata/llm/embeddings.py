@@ -155,20 +155,23 @@ def embedding_groups(embeddings: DataFrame, min_cosine: float = 0.98, cells: int
     vectors = materialize(
         rows.dropna(subset=["key"])
         .groupBy("key")
-        .agg(F.first("space").alias("space"), F.first("embedding").alias("embedding"), F.count("*").alias("copies"))
+        .agg(
+            F.first("space").alias("space"), F.first("embedding").alias("embedding"),
+            F.count("*").alias("copies"), F.min("vec_id").alias("vec_id"),
+        )
     )
-    found = materialize(cosine_links(vectors, min_cosine, cells))
+    found = materialize(cosine_links(vectors.drop("vec_id"), min_cosine, cells))
     groups = connected_components(found.select("key", "root"))
     links = found.groupBy("key").agg(F.sum("links").alias("links"))
-    nodes = (
-        vectors.select("key", F.col("copies").alias("weight"))
+    nodes = materialize(
+        vectors.select("key", "vec_id", F.col("copies").alias("weight"))
         .join(links, "key", "left")
         .join(groups.withColumnRenamed("id", "key"), "key", "left")
-        .select("key", (F.coalesce("links", F.lit(0)) + F.col("weight") - 1).alias("n_links"), F.coalesce("component", "key").alias("root"))
+        .select("key", "vec_id", (F.coalesce("links", F.lit(0)) + F.col("weight") - 1).alias("n_links"), F.coalesce("component", "key").alias("root"))
     )
-    joined = ids.join(nodes, "key", "left")
-    least = joined.filter("root IS NOT NULL").groupBy("root").agg(F.min("vec_id").alias("least"))
-    return joined.join(least, "root", "left").select(
+    # Written, so that a group that holds much of all vectors can be split in the join.
+    least = materialize(nodes.groupBy("root").agg(F.min("vec_id").alias("least")))
+    return ids.join(nodes.join(least, "root").select("key", "n_links", "least"), "key", "left").select(
         "vec_id",
         F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_links"),
         F.coalesce("least", "vec_id").alias("component_id"),

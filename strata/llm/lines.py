@@ -234,9 +234,11 @@ def dedup_lines(
     # Only lines that repeat or resemble others can go.
     repeated = lines.groupBy("hash").agg(F.count("*").alias("n")).join(components, "hash", "left")
     repeated = repeated.filter("n > 1 OR component IS NOT NULL").select("hash", F.coalesce("component", "hash").alias("component"))
+    # Tables with one row for each key are written before they are joined, so that a very common line can be split.
+    repeated = materialize(repeated)
     places = lines.select("row", "line", "hash").join(repeated, "hash").join(ids.distinct(), "row")
     places = materialize(places.select("row", "line", "component", F.struct("id", "row", "line").alias("place")))
-    first = places.groupBy("component").agg(F.min("place").alias("first"))
+    first = materialize(places.groupBy("component").agg(F.min("place").alias("first")))
     gone = (
         places.join(first, "component")
         .filter("place != first")

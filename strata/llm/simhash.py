@@ -111,10 +111,13 @@ def simhash_groups(
     signed = materialize(fingerprints(documents, id_column, text_column, words))
     least = signed.groupBy("fingerprint").agg(F.min("id").alias("least"))
     groups = connected_components(fingerprint_links(least.select("fingerprint"), max_bits))
-    roots = least.join(groups, least.fingerprint == groups.id, "left").select(
-        "fingerprint", "least", F.coalesce("component", "fingerprint").alias("root")
+    roots = materialize(
+        least.join(groups, least.fingerprint == groups.id, "left").select(
+            "fingerprint", "least", F.coalesce("component", "fingerprint").alias("root")
+        )
     )
-    named = roots.join(roots.groupBy("root").agg(F.min("least").alias("component")), "root")
+    # Written, so that a very large group can be split in the join.
+    named = roots.join(materialize(roots.groupBy("root").agg(F.min("least").alias("component"))), "root")
     return signed.join(named.select("fingerprint", "component"), "fingerprint").select("id", "fingerprint", "component")
 
 
