@@ -39,7 +39,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = materialize(links.dropna().select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).filter("a > b"))
     seen = None
     while True:
-        links = materialize(_hang_under_least(_hang_under_least(links, True), False).distinct())
+        # Where all are linked with all, most links become equal in the first half of a round.
+        links = materialize(_hang_under_least(links, True).distinct())
+        links = materialize(_hang_under_least(links, False).distinct())
         state = links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
         if state == seen:
             return links.select(F.col("a").alias("id"), F.col("b").alias("component")).union(
