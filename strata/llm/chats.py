@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 START, END = "<|im_start|>", "<|im_end|>\n"
 #: The first sign of a control string of this or another common template, and what follows it.
@@ -27,49 +28,64 @@ def token_estimate(text: Column) -> Column:
 def format_chats(conversations: DataFrame, budget: int = 1024, history: int = 256) -> DataFrame:
     """``conv_id``, ``window``, ``text``, ``repeated`` and ``loss`` of each window of each chat.
 
-    Turns go to windows whole and in order. Prefix sums of their tokens choose where a window
-    ends: with the system turn and the repeated turns it keeps to ``budget``, unless a single
-    turn exceeds that. Each window but the first repeats the system turn, if the chat begins
-    with one, and the last turns before it that have ``history`` tokens together at most.
+    Turns go to windows whole and in order. Prefix sums of their tokens choose the window: with
+    the system turn and the repeated turns it keeps to ``budget``, unless a single turn exceeds
+    that. Each window but the first repeats the system turn, if the chat begins with one, and
+    the last turns before it that have ``history`` tokens together at most.
     ``repeated`` is the number of turns repeated. ``loss`` has the spans (``start``, ``end`` in
     characters of ``text``) to learn: the assistant's texts, where they aren't repeated.
 
     Null texts and roles count as empty, turns with a null number come first, and turns of
     equal number are ordered by role and text. Chats with a null id form one.
     """
-    turn = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-    chats = conversations.groupBy("conv_id").agg(F.array_sort(F.collect_list(turn)).alias("turns"))
-    system = F.expr("IF(turns[0].role = 'system', 1, 0)")
-    chats = chats.select(
-        "conv_id", "turns", system.alias("system"), F.transform("turns", lambda t: token_estimate(t.text)).alias("tokens")
+    turns = conversations.select(
+        "conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text")
+    ).withColumn("tokens", token_estimate(F.col("text")).cast("bigint"))
+    ordered = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
+    sums = turns.withColumns(
+        {
+            "until": F.sum("tokens").over(ordered.rowsBetween(Window.unboundedPreceding, 0)) - F.col("tokens"),
+            "kept": F.first(F.expr("IF(role = 'system', tokens, 0L)")).over(ordered.rowsBetween(Window.unboundedPreceding, 0)),
+        }
     )
-    chats = chats.withColumn("kept", F.expr("IF(system = 1, tokens[0], 0)"))
-    # until[i]: tokens before turn i
-    chats = chats.withColumn(
-        "until", F.expr("aggregate(tokens, array(0), (sums, n) -> array_append(sums, element_at(sums, -1) + n))")
+    # The sums are cut into cells of 7/8 of a window's room. A turn belongs to the cell in which
+    # it begins; the last one of a cell gets a window of its own if the room doesn't hold it.
+    opening = budget - budget // 8
+    placed = (
+        sums.withColumn("room", F.expr(f"IF(until < {opening}, {budget}, {budget} - {history} - kept)"))
+        .withColumn("step", F.expr("greatest(room - room DIV 8, 1)"))
+        .withColumn("cell", F.expr(f"IF(until < {opening}, 0, 1 + (until - {opening}) DIV step)"))
+        .withColumn("begin", F.expr(f"IF(cell = 0, 0, {opening} + (cell - 1) * step)"))
+        .withColumn("place", F.expr("2 * cell + IF(until - begin + tokens > room, 1, 0)"))
     )
-    starts = F.expr(
-        f"""aggregate(sequence(0, size(turns) - 1), array(0), (starts, i) ->
-            IF(i > system AND until[i + 1] - until[element_at(starts, -1)] >
-               IF(size(starts) = 1, {budget}, {budget} - {history} - kept), array_append(starts, i), starts))"""
+    along = Window.partitionBy("conv_id").orderBy("until")
+    placed = placed.withColumn("opens", F.coalesce(F.col("place") != F.lag("place").over(along), F.lit(True)))
+    placed = placed.withColumn("window", F.sum(F.col("opens").cast("int")).over(along).cast("int") - 1)
+    # A turn is repeated in the windows that open within the next ``history`` tokens.
+    later = F.collect_list(F.when(F.col("opens"), F.col("window"))).over(along.rangeBetween(1, history))
+    is_system = (F.col("until") == 0) & (F.col("role") == "system")
+    placed = placed.withColumn("later", F.when(is_system, F.array().cast("array<int>")).otherwise(later))
+    part = F.struct(
+        "until",
+        F.concat(F.lit(START), escape(F.col("role")), F.lit("\n")).alias("head"),
+        escape(F.col("text")).alias("text"),
+        (F.col("role") == "assistant").alias("learn"),
+        is_system.alias("system"),
     )
-    windows = chats.withColumn("starts", starts).select("*", F.posexplode("starts").alias("window", "first"))
-    windows = windows.withColumn("past", F.expr("coalesce(get(starts, window + 1), size(turns))"))
-    back = f"size(filter(sequence(0, first), j -> j < first AND j >= system AND until[first] - until[j] <= {history}))"
-    windows = windows.withColumn("back", F.expr(f"IF(window = 0, 0, {back})"))
-    chosen = F.expr(
-        "concat(IF(window = 0, slice(turns, 1, 0), slice(turns, 1, system)), slice(turns, first - back + 1, past - first + back))"
+    copies = placed.select("conv_id", "window", "later", part.alias("part")).select(
+        "conv_id", "part", F.posexplode(F.concat(F.array("window"), "later")).alias("copy", "window")
     )
-    windows = windows.select("conv_id", "window", F.expr("IF(window = 0, 0, system + back)").alias("repeated"), chosen.alias("turns"))
-    parts = F.transform(
-        "turns",
-        lambda t, i: F.struct(
-            F.concat(F.lit(START), escape(t.role), F.lit("\n")).alias("head"),
-            escape(t.text).alias("text"),
-            ((t.role == "assistant") & (i >= F.col("repeated"))).alias("learn"),
-        ),
+    own = F.struct("part.until", "part.head", "part.text", (F.col("part.learn") & (F.col("copy") == 0)).alias("learn"), "part.system")
+    windows = copies.groupBy("conv_id", "window").agg(
+        F.array_sort(F.collect_list(own)).alias("parts"), F.count_if(F.col("copy") > 0).cast("int").alias("back")
+    )
+    lead = F.first(F.expr("filter(slice(parts, 1, 1), p -> p.system)")).over(Window.partitionBy("conv_id").orderBy("window"))
+    windows = windows.withColumn("lead", lead).select(
+        "conv_id",
+        "window",
+        F.expr("back + IF(window = 0, 0, size(lead))").alias("repeated"),
+        F.expr("IF(window = 0, parts, concat(lead, parts))").alias("parts"),
     )
-    windows = windows.select("conv_id", "window", "repeated", parts.alias("parts"))
     loss = F.expr(
         f"""aggregate(parts, named_struct('at', 0, 'spans', CAST(array() AS array<struct<start:int,end:int>>)), (done, p) ->
             named_struct('at', done.at + length(p.head) + length(p.text) + {len(END)}, 'spans', IF(p.learn, array_append(done.spans,
