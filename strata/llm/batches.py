@@ -24,25 +24,6 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, size: int = SLICE_BYT
             yield batch.slice(start, end - start)
 
 
-def groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
-    """Tables of consecutive rows with equal ``key``, for rows sorted by it within their partition."""
-    held: list[pa.RecordBatch] = []
-    last = None
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        keys = batch.column(key).to_numpy(zero_copy_only=False)
-        cuts = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist(), batch.num_rows]
-        for start, end in zip(cuts, cuts[1:]):
-            if held and keys[start] != last:
-                yield pa.Table.from_batches(held)
-                held = []
-            held.append(batch.slice(start, end - start))
-            last = keys[start]
-    if held:
-        yield pa.Table.from_batches(held)
-
-
 def code_points(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """The code points of all texts, each followed by a line feed, and where each text starts."""
     starts = np.cumsum([0, *(len(t) + 1 for t in texts)], dtype=np.int64)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import chain, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from strata.llm.batches import code_points, groups, mix64, slices, windows_hash
+from strata.llm.batches import code_points, mix64, slices, windows_hash
 from strata.llm.components import connected_components
 from strata.operators.materialize import materialize
 
@@ -191,10 +193,11 @@ def line_links(documents: DataFrame, lines: DataFrame, similarity: float) -> Dat
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         a: list[int] = []
         b: list[int] = []
-        for table in groups(batches, "task"):
-            keys, first = table.column("hash").to_pylist(), table.column("first").to_pylist()
-            sets = [shingles(t) for t in table.column("text").to_pylist()]
-            same = table.column("same")[0].as_py()
+        columns = ("task", "hash", "text", "first", "same")
+        rows = chain.from_iterable(zip(*(batch.column(c).to_pylist() for c in columns)) for batch in batches)
+        for _, members in groupby(rows, itemgetter(0)):
+            _, keys, own, first, (same, *_) = zip(*members)
+            sets = [shingles(t) for t in own]
             order = range(len(keys)) if same else sorted(range(len(keys)), key=lambda i: not first[i])
             cut = len(keys) if same else sum(first)
             ordered = [sets[i] for i in order]
