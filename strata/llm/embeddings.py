@@ -105,7 +105,8 @@ def cosine_links(vectors: DataFrame, min_cosine: float, cells: int) -> DataFrame
         F.ceil(F.count_if(F.col("home")) / BLOCK).alias("homes"), F.ceil(F.count_if(~F.col("home")) / BLOCK).alias("guests")
     )
     # Blocks 0 to homes - 1 hold the rows at home; each is compared with itself and all later blocks.
-    dealt = placed.join(sizes, ["space", "cell"]).withColumn(
+    # Guests of a cell without such rows have nothing to be compared with there.
+    dealt = placed.join(sizes.filter("homes > 0"), ["space", "cell"]).withColumn(
         "block", F.expr("IF(home, pmod(hash(key), homes), homes + pmod(hash(key), greatest(guests, 1)))")
     )
     paired = dealt.withColumn(

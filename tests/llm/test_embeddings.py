@@ -43,6 +43,9 @@ def test_same_as_all_pairs(spark, monkeypatch, block):
     rows += [(300 + i, rows[7][1], 1) for i in range(30)] + [(400, [2 * x for x in rows[7][1]], 1)]
     rows += [(500, None, 1), (501, [0.0] * 8, 1), (502, [None] + [1.0] * 7, 1), (503, [float("nan")] * 8, 1)]
     rows += [(504, rows[0][1], None), (505, [], 1), (506, [1.0, 2.0], 1), (507, [1.0, 2.0], 1), (508, [float("inf")] * 8, 1)]
+    # rare labels: some cells are visited, but home to none of their vectors
+    rare = draw.normal(size=(40, 32))
+    rows += [(600 + i, (rare[i % 40] + draw.normal(size=32) * 0.05).tolist(), 10 + i % 40) for i in range(100)]
     table = spark.createDataFrame(rows, "vec_id bigint, embedding array<float>, label int")
     stored = [tuple(r) for r in table.collect()]
     found = [tuple(r) for r in embeddings.embedding_groups(table).collect()]
