@@ -16,10 +16,11 @@ from strata.llm.batches import code_points, mix64, slices, windows_hash
 from strata.llm.components import connected_components
 from strata.operators.materialize import materialize
 
-#: Characters in a shingle: about two words, so that unrelated lines of one language share few.
-SHINGLE = 12
-#: Bands of a signature and hashes in a band: a pair of similarity 0.8 meets with probability 0.996.
-BANDS, ROWS = 8, 3
+#: Characters in a shingle: about a word, so that a changed word costs an ordinary line few of them.
+SHINGLE = 5
+#: Bands of a signature and hashes in a band: a pair of similarity 0.8 meets with probability 0.996,
+#: one of 0.2, as unrelated lines of one language have it, with 0.004.
+BANDS, ROWS = 14, 5
 #: Lines of a band value that one task compares with as many others.
 BLOCK = 2_000
 #: Lines of a comparison from which on an index of their shingles picks whom to compare.
@@ -218,7 +219,7 @@ def dedup_lines(
 ) -> DataFrame:
     """The documents with each line kept once among all lines like it, and ``removed_lines``, their number.
 
-    Lines are alike if the Jaccard similarity of their sets of 12-character shingles is at
+    Lines are alike if the Jaccard similarity of their sets of 5-character shingles is at
     least ``similarity``, or if they are equal; what such pairs connect is one component.
     Of each component the line of the lowest id stays (ties: by a hash of the row, then the
     line's number). All other columns stay as they are, also ones named like those used here.

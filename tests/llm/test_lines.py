@@ -43,6 +43,15 @@ def test_same_as_all_pairs(spark, monkeypatch, block):
     assert found == slow_dedup(rows)
 
 
+def test_lines_that_differ_in_a_short_word_are_alike(spark):
+    # made-up lines of ordinary length
+    line = "The ferry to the northern islands leaves the old harbour at seven and returns before the night."
+    other = "A ferry crew from the northern towns met at the old harbour and talked about the weather."
+    rows = [(1, line), (2, line.replace("seven", "nine")), (3, line.replace("old", "new")), (4, other)]
+    found = lines.dedup_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {r.doc_id: r.text for r in found} == {1: line, 2: "", 3: "", 4: other}
+
+
 def test_odd_rows(documents):
     result = lines.dedup_lines(documents).collect()
     assert len(result) == documents.count()
