@@ -77,3 +77,13 @@ def test_good_documents_are_told_from_junk(spark, documents):
     assert quality.select_good(documents, labels.limit(0)).count() == documents.count()
     assert quality.select_good(documents.limit(0), labels).count() == 0
     assert quality.select_good(documents, labels).columns == documents.columns
+
+
+def test_one_toxic_word_is_enough(spark):
+    # made-up documents; "qualdrek" stands for an insult
+    rows = [(i, prose(i, 200) + (" qualdrek " if i % 8 == 0 else " ") + prose(5000 + i, 200), int(i % 8 == 0)) for i in range(1600)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    labels = table.filter("doc_id % 3 > 0").selectExpr("doc_id", "1 AS quality", "toxic")
+    kept = [r.toxic for r in quality.select_good(table, labels).filter("doc_id % 3 = 0").collect()]
+    toxic, clean = (sum(i % 3 == 0 and (i % 8 == 0) == t for i in range(1600)) for t in (True, False))
+    assert sum(kept) <= toxic * 0.05 and len(kept) - sum(kept) >= clean * 0.98
