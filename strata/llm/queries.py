@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import embeddings, leaks, licenses, lines, personal, pieces, quality, simhash, tokens
+from strata.llm import collocations, embeddings, leaks, licenses, lines, personal, pieces, quality, search, simhash, tokens
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -57,3 +57,14 @@ def quality_sample(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each vector's links and group of near duplicates."""
     return embeddings.embedding_groups(_table(spark, folder, "embeddings"))
+
+
+def vector_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 best other vectors for every 20th one."""
+    found = search.top_k(_table(spark, folder, "embeddings"), "id % 20 = 0")
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words occur together most surely."""
+    return collocations.collocations(_table(spark, folder, "documents"))
