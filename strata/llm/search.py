@@ -158,10 +158,12 @@ def top_k(
             )
         return pa.table({name: pa.array([], pa.int64()) for name in result})
 
-    found = dealt.select("row", "id", "terms", "width", "threshold", "shard", "block").groupBy("width", "shard", "block")
+    # The tasks are few rows but much work, so their number must not follow from their size.
+    tasks = 2 * (counts.agg(F.sum(F.col("shards") * F.col("blocks"))).first()[0] or 1)
+    dealt = dealt.select("row", "id", "terms", "width", "threshold", "shard", "block").repartition(tasks, "width", "shard", "block")
     merged = Window.partitionBy("query").orderBy(F.desc("score"), F.asc_nulls_last("id"))
     return (
-        found.applyInArrow(answer, "query bigint, query_id bigint, id bigint, score bigint")
+        dealt.groupBy("width", "shard", "block").applyInArrow(answer, "query bigint, query_id bigint, id bigint, score bigint")
         .withColumn("rank", F.row_number().over(merged))
         .filter(F.col("rank") <= k)
         .select("query_id", "rank", "id", "score")
