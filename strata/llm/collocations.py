@@ -19,7 +19,7 @@ from strata.operators.materialize import materialize
 #: Words in a phrase, at most: the depth at which suffixes are cut.
 DEPTH = 3
 #: Text bytes handled at once, and word runs counted before a task hands them on.
-SLICE, HELD = 4_000_000, 4_000_000
+SLICE, HELD = 2_000_000, 4_000_000
 #: Distinct suffixes in a subtree group: bounds the memory of the task that builds it.
 BUDGET = 1_000_000
 #: Bits of the filter of frequent word runs; bounds what is broadcast (16 MB).
@@ -41,13 +41,14 @@ class Words:
         edges = np.flatnonzero(np.diff(kind == 0, prepend=False))
         self.starts, self.ends = edges[::2], edges[1::2]
         self.text = np.searchsorted(text_starts, self.starts, "right") - 1
-        piece = np.cumsum(kind == 2)[self.starts]
+        piece = np.cumsum(kind == 2, dtype=np.int32)[self.starts]
         # A word's hash is a polynomial of its letters: a difference of running sums, shifted to the start.
         base = np.uint64(0x9E3779B97F4A7C15)
-        powers = np.cumprod(np.full(len(codes), base))
-        sums = np.concatenate([[np.uint64(0)], np.cumsum(self.codes * powers)])
-        back = np.cumprod(np.full(len(codes), np.uint64(pow(int(base), -1, 2**64))))
-        word = mix64((sums[self.ends] - sums[self.starts]) * back[self.starts])
+        sums = self.codes * np.cumprod(np.full(len(codes), base))
+        np.cumsum(sums, out=sums)
+        word = sums[self.ends - 1] - np.where(self.starts > 0, sums[self.starts - 1], np.uint64(0))
+        del sums
+        word = mix64(word * np.cumprod(np.full(len(codes), np.uint64(pow(int(base), -1, 2**64))))[self.starts])
         seeds = part.column("seed").to_numpy().view(np.uint64)
         #: ``runs[d - 1]``: the hash of the ``d`` words from here on, within ``reach[d - 1]``, whether the piece has so many.
         self.runs, self.reach = [mix64(word ^ seeds[self.text])], [np.ones(len(word), bool)]
