@@ -20,10 +20,10 @@ from strata.operators.materialize import materialize
 DEPTH = 3
 #: Text bytes handled at once, and word runs counted before a task hands them on.
 SLICE, HELD = 2_000_000, 4_000_000
-#: Distinct suffixes in a subtree group: bounds the memory of the task that builds it.
+#: Suffixes in a subtree group: bounds the memory of the task that builds it.
 BUDGET = 1_000_000
-#: Bits of the filter of frequent word runs; bounds what is broadcast (16 MB).
-FILTER_BITS = 27
+#: Bits of the filters of frequent word runs and of those that exceed the budget; bounds what is broadcast (17 MB).
+FILTER_BITS, LARGE_BITS = 27, 23
 #: 1 for a space or tab, 2 for a sign that ends a piece.
 KIND = np.zeros(65, np.uint8)
 KIND[[ord(c) for c in " \t"]] = 1
@@ -60,8 +60,8 @@ class Words:
             self.reach.append(same)
 
 
-def frequent_runs(texts: DataFrame, least: int) -> np.ndarray:
-    """A filter of the runs of fewer than ``DEPTH`` words that occur ``least`` times or more."""
+def run_counts(texts: DataFrame, least: int) -> DataFrame:
+    """``run`` (hash) and ``n`` of the runs of fewer than ``DEPTH`` words that occur ``least`` times or more."""
 
     def counted(held: list[np.ndarray]) -> pa.RecordBatch:
         runs, n = np.unique(np.concatenate(held), return_counts=True)
@@ -79,79 +79,83 @@ def frequent_runs(texts: DataFrame, least: int) -> np.ndarray:
             yield counted(held)
 
     runs = texts.select("text", "seed").mapInArrow(count, "run bigint, n bigint").groupBy("run").agg(F.sum("n").alias("n"))
-    return hash_filter(runs.filter(F.col("n") >= least).select("run"), FILTER_BITS)
+    return runs.filter(F.col("n") >= least)
 
 
 def suffixes(texts: DataFrame, least: int) -> DataFrame:
-    """``lang``, ``suffix`` and ``n``: each word with up to ``DEPTH`` - 1 that follow it in its piece.
+    """``lang``, ``suffix``, ``n``, ``group`` and ``cut``: each word with up to ``DEPTH`` - 1 that follow it in its piece.
 
     A suffix ends before it holds a run that is too rare for any phrase, so it may be empty;
-    each word occurrence has one suffix.
+    each word occurrence has one suffix. Short ones are filled up with spaces.
+
+    Suffixes are grouped by the prefix of their first ``cut`` words: one, or more where the
+    shorter prefix occurs more than ``BUDGET`` times, so that no group has many more.
     """
-    frequent = texts.sparkSession.sparkContext.broadcast(frequent_runs(texts, least))
+    runs = materialize(run_counts(texts, least))
+    groups = 1 + 2 * (runs.agg(F.sum("n")).first()[0] or 0) // BUDGET
+    tables = texts.sparkSession.sparkContext.broadcast(
+        (hash_filter(runs.select("run"), FILTER_BITS), hash_filter(runs.filter(F.col("n") > BUDGET).select("run"), LARGE_BITS))
+    )
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequent, large = tables.value
         for part in slices(batches, "text", SLICE):
             words = Words(part)
-            depth, alive = np.zeros(len(words.starts), np.int64), True
+            depth, alive = np.zeros(len(words.starts), np.int32), True
             for run, reach in zip(words.runs[:-1], words.reach):
-                known = reach & passes(frequent.value, run)
+                known = reach & passes(frequent, run)
                 alive = alive & known
                 depth += alive
             depth += alive & np.append(known[1:], False) & words.reach[-1]
             keys = np.stack([mix64(part.column("seed").to_numpy().view(np.uint64))[words.text], *words.runs])
             _, first, n = np.unique(keys[depth, np.arange(len(depth))], return_index=True, return_counts=True)
+            depth, keys = depth[first], keys[:, first]
+            prefix = np.ones(len(first), np.int32)
+            for length in range(1, DEPTH):
+                prefix += (prefix == length) & passes(large, keys[length])
+            group = keys[np.minimum(prefix, depth), np.arange(len(first))] % np.uint64(groups)
             text = words.codes.tobytes().decode("utf-32-le", "surrogatepass")
-            ends = words.ends[np.maximum(first + depth[first] - 1, 0)]
-            ends = np.where(depth[first] > 0, ends, words.starts[first])
-            found = [SPACES.sub(" ", text[a:b]) for a, b in zip(words.starts[first].tolist(), ends.tolist())]
+            starts = words.starts[first]
+            ends = np.where(depth > 0, words.ends[first + np.maximum(depth, 1) - 1], starts)
+            filled = [" " * (DEPTH - max(d, 1)) for d in range(DEPTH + 1)]
+            found = [SPACES.sub(" ", text[a:b]) + filled[d] for a, b, d in zip(starts.tolist(), ends.tolist(), depth.tolist())]
             langs = part.column("lang").take(pa.array(words.text[first]))
-            yield pa.record_batch([langs, pa.array(found, pa.string()), pa.array(n)], ["lang", "suffix", "n"])
+            columns = [langs, pa.array(found, pa.string()), pa.array(n), pa.array(group.astype(np.int64)), pa.array(prefix)]
+            yield pa.record_batch(columns, ["lang", "suffix", "n", "group", "cut"])
 
-    found = texts.select("lang", "text", "seed").mapInArrow(cut, "lang string, suffix string, n bigint")
-    return found.groupBy("lang", "suffix").agg(F.sum("n").alias("n"))
+    return texts.select("lang", "text", "seed").mapInArrow(cut, "lang string, suffix string, n bigint, group bigint, cut int")
 
 
 def phrase_counts(leaves: DataFrame, least: int) -> DataFrame:
     """``lang``, ``phrase``, ``size`` and ``n`` of each run of words in the suffixes that occurs ``least`` times or more.
 
-    Suffixes are grouped by their first word; where one has more than ``BUDGET`` suffixes,
-    by more words. Each group's subtree is built on its own, and the number of times that a
-    run of words occurs is the total of the leaves below its node.
+    The subtree of each group is built on its own, and the number of times that a run of words
+    occurs is the total of the leaves below its node. The root, an empty phrase, has all words.
     """
-    names = [f"w{i}" for i in range(1, DEPTH + 1)]
-    tree = leaves.filter("suffix != ''").withColumn("words", F.split("suffix", " "))
-    tree = materialize(tree.select("lang", "n", "words", F.slice("words", 1, 1).alias("prefix")))
-    groups = 1 + 2 * tree.count() // BUDGET
-    for length in range(2, DEPTH + 1):
-        large = tree.groupBy("lang", "prefix").agg(F.count("*").alias("leaves")).filter(F.col("leaves") > BUDGET)
-        longer = F.when(F.col("leaves").isNull(), F.col("prefix")).otherwise(F.slice("words", 1, length))
-        tree = tree.join(large, ["lang", "prefix"], "left").select("lang", "n", "words", longer.alias("prefix"))
 
     def build(group: pa.Table) -> pa.Table:
-        levels = [group.column(c).combine_chunks() for c in ("lang", *names)]
-        codes = np.stack([level.dictionary_encode().indices.fill_null(-1).to_numpy() for level in levels])
-        order = np.lexsort(codes[::-1])
-        codes, n, whole_from = codes[:, order], group.column("n").to_numpy()[order], group.column("whole_from").to_numpy()[order]
-        begins = np.diff(codes[0], prepend=-1) != 0
-        nodes = []
-        for depth in range(1, DEPTH + 1):
-            begins |= np.diff(codes[depth], prepend=-2) != 0
+        words = pc.split_pattern(group.column("suffix").combine_chunks(), " ").flatten().dictionary_encode()
+        langs = group.column("lang").combine_chunks()
+        levels = np.vstack([langs.dictionary_encode().indices.to_numpy(), words.indices.to_numpy().reshape(-1, DEPTH).T])
+        order = np.lexsort(levels[::-1])
+        levels, n, cut = levels[:, order], group.column("n").to_numpy()[order], group.column("cut").to_numpy()[order]
+        missing = pc.index(words.dictionary, "").as_py()
+        begins, nodes = np.arange(len(order)) == 0, []
+        for depth in range(DEPTH + 1):
+            begins |= np.diff(levels[depth], prepend=-1) != 0
             starts = np.flatnonzero(begins)
             totals = np.add.reduceat(n, starts)
-            # A node above a split prefix has leaves in other groups too.
-            shown = (codes[depth][starts] >= 0) & ((totals >= least) | (depth < whole_from[starts]))
-            at = pa.array(order[starts[shown]])
-            phrase = pc.binary_join_element_wise(*(level.take(at) for level in levels[1 : depth + 1]), " ")
-            nodes.append(pa.table({"lang": levels[0].take(at), "phrase": phrase, "size": np.full(len(at), depth, np.int32), "n": totals[shown]}))
+            # A node above the prefix of its group has leaves in other groups too.
+            shown = ((totals >= least) | (depth < cut[starts])) & ((levels[depth][starts] != missing) | (depth == 0))
+            at = starts[shown]
+            spelled = [words.dictionary.take(pa.array(level[at])) for level in levels[1 : depth + 1]]
+            phrase = pc.binary_join_element_wise(*spelled, " ") if depth else pa.array([""] * len(at), pa.string())
+            sizes = np.full(len(at), depth, np.int32)
+            nodes.append(pa.table({"lang": langs.take(pa.array(order[at])), "phrase": phrase, "size": sizes, "n": totals[shown]}))
         return pa.concat_tables(nodes)
 
-    grouped = tree.select(
-        "lang", "n", *(F.get("words", F.lit(i)).alias(c) for i, c in enumerate(names)), F.size("prefix").alias("whole_from"),
-        F.pmod(F.xxhash64("lang", "prefix"), F.lit(groups)).alias("group"),
-    )
-    nodes = grouped.groupBy("group").applyInArrow(build, "lang string, phrase string, size int, n bigint")
-    return nodes.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
+    nodes = leaves.groupBy("group").applyInArrow(build, "lang string, phrase string, size int, n bigint")
+    return nodes.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n")).filter((F.col("n") >= least) | (F.col("size") == 0))
 
 
 def collocations(
@@ -172,8 +176,7 @@ def collocations(
     """
     lang = F.coalesce(F.col(lang_column).cast("string"), F.lit("und"))
     texts = documents.select(lang.alias("lang"), F.coalesce(F.col(text_column), F.lit("")).alias("text"), F.xxhash64(lang).alias("seed"))
-    leaves = materialize(suffixes(texts, least))
-    counts = materialize(phrase_counts(leaves, least))
+    counts = materialize(phrase_counts(suffixes(texts, least), least))
     phrases = counts.filter("size > 1").select("lang", "phrase", F.col("n").alias("a"), F.split("phrase", " ").alias("words"))
     cuts = phrases.withColumn("k", F.explode(F.expr("sequence(1, size(words) - 1)"))).selectExpr(
         "lang", "phrase", "a", "k", "array_join(slice(words, 1, k), ' ') AS left", "array_join(slice(words, k + 1, size(words)), ' ') AS right"
@@ -193,7 +196,6 @@ def collocations(
     kept = scored.join(inner, ["lang", "phrase"], "left").filter("longer IS NULL OR 2 * longer < a")
     order = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
     ranked = kept.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= top)
-    sizes = leaves.groupBy("lang").agg(F.sum("n").alias("n"))
-    return ranked.join(sizes, "lang").select(
+    return ranked.join(counts.filter("size = 0").select("lang", "n"), "lang").select(
         "lang", F.col("rank").cast("bigint").alias("rank"), "phrase", "a", "cut.l", "cut.r", "n", "cut.score"
     )
