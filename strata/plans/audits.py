@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.functions import cleanse as C
+from strata.operators.matching import one_edit_apart
 from strata.plans.silver import latest_customer_records
 from strata.schemas import VARCHAR_LIMIT, text_columns
 
@@ -93,6 +94,23 @@ def erp_customers_unmatched(cust: DataFrame, demo: DataFrame, loc: DataFrame) ->
     return reduce(DataFrame.unionAll, parts)
 
 
+def erp_customer_suggestions(cust: DataFrame, demo: DataFrame, loc: DataFrame) -> DataFrame:
+    """For ERP ids without a CRM customer, the customers without an ERP row whose number is one edit away.
+
+    ``candidates`` is the number of customers suggested for the id. Spaces and case count as characters.
+    """
+    numbers = cust.select("cst_key").dropna().distinct()
+    parts = []
+    for source, df in (("erp_cust_az12", demo), ("erp_loc_a101", loc)):
+        ids = df.select("cid").dropna().distinct()
+        without_customer = ids.join(numbers, ids["cid"] == numbers["cst_key"], "left_anti")
+        without_row = numbers.join(ids, ids["cid"] == numbers["cst_key"], "left_anti")
+        pairs = one_edit_apart(without_customer, without_row)
+        parts.append(pairs.select(F.lit(source).alias("source"), "cid", "cst_key"))
+    suggested = reduce(DataFrame.unionAll, parts)
+    return suggested.withColumn("candidates", F.count(F.lit(1)).over(Window.partitionBy("source", "cid")))
+
+
 def customer_gender_conflicts(cust: DataFrame, demo: DataFrame) -> DataFrame:
     """Customers whose known CRM and ERP genders disagree."""
     d = demo.select(F.col("cid"), F.col("gen").alias("erp_gender")).filter(

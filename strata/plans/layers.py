@@ -88,7 +88,11 @@ class Layer:
             self.spark.sql(f"ALTER TABLE {self.name}.{table}_runs RECOVER PARTITIONS")
         else:
             self.spark.sql(f"ALTER TABLE {self.name}.{table}_runs ADD IF NOT EXISTS PARTITION (run = '{run}')")
-        return self.spark.read.schema(schema).parquet(path)
+        return self.written(run, table)
+
+    def written(self, run: str, table: str) -> DataFrame:
+        """The run's part of ``table``, published or not."""
+        return self.spark.read.schema(self.tables[table]).parquet(f"{self.folder}/{table}_runs/run={run}")
 
     def publish(self, run: str, replaced: Iterable[str] = (), extended: Iterable[str] = ()) -> None:
         """Make the run's rows visible: all there is in ``replaced`` tables, more rows in ``extended`` ones."""

@@ -11,7 +11,7 @@ import logging
 import time
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -150,9 +150,14 @@ def archive_bronze(spark: SparkSession, bronze: dict[str, DataFrame]) -> DataFra
 # --- silver -------------------------------------------------------------------
 
 def write_silver(
-    layer: Layer, run: str, bronze: dict[str, DataFrame], names: list[str], load_ts: datetime, as_of=None
+    layer: Layer, run: str, bronze: dict[str, DataFrame], names: list[str], load_ts: datetime, as_of=None,
+    watched: dict[str, Observation] | None = None, measures: dict[str, dict[str, Column]] | None = None,
 ) -> list[tuple]:
-    """Write cleansed tables without publishing them; name, rows, seconds and ``load_ts`` of each."""
+    """Write cleansed tables without publishing them; name, rows, seconds and ``load_ts`` of each.
+
+    ``measures`` has named aggregates for tables. Like the row counts they are taken while the rows
+    are written, and ``watched`` receives them.
+    """
     jobs, audit = build_silver(bronze, as_of), []
     for name in names:
         start = time.perf_counter()
@@ -161,7 +166,13 @@ def write_silver(
             if name == "crm_cust_info":
                 records = latest_customer_records(bronze[name])
                 rows = cleansed_customers(layer.write(run, "customer_records", records))
-            written = layer.write(run, name, rows.withColumn(LOAD_TS_COLUMN, F.lit(load_ts))).count()
+            seen = Observation(f"{name}-{run}")
+            taken = [c.alias(n) for n, c in (measures or {}).get(name, {}).items()]
+            rows = rows.withColumn(LOAD_TS_COLUMN, F.lit(load_ts)).observe(seen, F.count(F.lit(1)).alias("rows"), *taken)
+            layer.write(run, name, rows)
+            written = seen.get["rows"]
+            if watched is not None:
+                watched[name] = seen
         except Exception as error:
             raise RuntimeError(f"silver load failed on silver.{name}: {error}") from error
         audit.append((f"silver.{name}", written, round(time.perf_counter() - start, 3), load_ts))

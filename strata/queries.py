@@ -12,9 +12,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.operators.materialize import checkpoint_dir
-from strata.plans import audits, deliveries, load, quality, reports, silver
+from strata.plans import audits, deliveries, gate, load, quality, reports, silver
 from strata.plans.warehouse import WarehouseRun
-from strata.sources import landing
+from strata.sources import landing, multiline
 from strata.sources.tables import read_all_bronze, read_bronze, read_extract_lines
 from strata.streaming import sales
 
@@ -66,6 +66,10 @@ def ingest_delivery_summary(spark: SparkSession, folder: str) -> DataFrame:
     return deliveries.delivery_summary(read_extract_lines(spark, folder))
 
 
+def ingest_multiline_records(spark: SparkSession, folder: str) -> DataFrame:
+    return multiline.csv_records(read_extract_lines(spark, folder))
+
+
 def ingest_reject_reasons(spark: SparkSession, folder: str) -> DataFrame:
     return deliveries.reject_reasons(read_extract_lines(spark, folder))
 
@@ -331,6 +335,11 @@ def erp_customers_unmatched(spark: SparkSession, folder: str) -> DataFrame:
     return audits.erp_customers_unmatched(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"])
 
 
+def erp_customer_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    s = _run(spark, folder).silver
+    return audits.erp_customer_suggestions(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"])
+
+
 def customer_gender_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     s = _run(spark, folder).silver
     return audits.customer_gender_conflicts(s["crm_cust_info"], s["erp_cust_az12"])
@@ -384,6 +393,10 @@ def silver_load(spark: SparkSession, folder: str) -> DataFrame:
     return load.load_silver(spark, read_all_bronze(spark, folder))
 
 
+def silver_load_gated(spark: SparkSession, folder: str) -> DataFrame:
+    return gate.load_silver_if_sound(spark, read_all_bronze(spark, folder))
+
+
 def silver_load_restart(spark: SparkSession, folder: str) -> DataFrame:
     return load.resume_silver_load(spark, read_all_bronze(spark, folder), written=3)
 
