@@ -7,16 +7,16 @@ in :mod:`strata.plans` and :mod:`strata.operators`.
 
 from __future__ import annotations
 
-import uuid
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from strata.operators.materialize import checkpoint_dir
 from strata.plans import audits, deliveries, gate, load, quality, reports, silver
 from strata.plans.warehouse import WarehouseRun
 from strata.sources import landing, multiline
 from strata.sources.tables import read_all_bronze, read_bronze, read_extract_lines
-from strata.streaming import sales
+from strata.streaming import customers, sales
 
 
 def _run(spark: SparkSession, folder: str) -> WarehouseRun:
@@ -80,22 +80,27 @@ def late_order_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- landing -> silver as a stream ----------------------------------------------
 
-def _stream_folder(spark: SparkSession) -> str:
-    """Where one run of a stream keeps its outputs and its progress."""
-    return f"{checkpoint_dir(spark).rstrip('/')}/streams/{uuid.uuid4().hex}"
-
-
 def _landed(folder: str) -> str:
     """The landing log for a stream. A pattern finds one file as well as a folder of files."""
     return f"{folder}/extract_lines*.parquet"
 
 
+def _stream_home(spark: SparkSession, name: str, folder: str) -> str:
+    """Where a stream keeps its tables and its progress, so that its next run continues.
+
+    Each landing log has a place of its own; one that was written anew starts anew.
+    """
+    landed = spark.read.parquet(_landed(folder)).select(F.col("_metadata.file_modification_time").alias("at"))
+    log = hashlib.sha256(f"{folder} {landed.agg(F.min('at')).first()[0]}".encode()).hexdigest()[:16]
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/streams/{name}/{log}"
+
+
 def _stream_sales(spark: SparkSession, folder: str) -> str:
-    run = _stream_folder(spark)
+    home = _stream_home(spark, "sales", folder)
     sales.start_sales_stream(
-        spark, _landed(folder), f"{run}/silver", f"{run}/quarantine", f"{run}/progress", available_now=True
+        spark, _landed(folder), f"{home}/silver", f"{home}/quarantine", f"{home}/progress", available_now=True
     ).awaitTermination()
-    return run
+    return home
 
 
 def ingest_sales_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,10 +112,25 @@ def stream_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_sales_by_month(spark: SparkSession, folder: str) -> DataFrame:
-    run = _stream_folder(spark)
-    write = sales.totals_writer(f"{run}/lines", f"{run}/totals")
-    sales.start_stream(spark, _landed(folder), write, f"{run}/progress", available_now=True).awaitTermination()
-    return sales.read_totals(spark, f"{run}/totals")
+    home = _stream_home(spark, "sales_by_month", folder)
+    write = sales.totals_writer(f"{home}/lines", f"{home}/totals")
+    sales.start_stream(spark, _landed(folder), write, f"{home}/progress", available_now=True).awaitTermination()
+    return sales.read_totals(spark, f"{home}/totals")
+
+
+def stream_customers_latest(spark: SparkSession, folder: str) -> DataFrame:
+    home = _stream_home(spark, "customers", folder)
+    customers.start_latest_customers(
+        spark, _landed(folder), f"{home}/customers", f"{home}/progress", available_now=True
+    ).awaitTermination()
+    return customers.read_latest_customers(spark, f"{home}/customers")
+
+
+def stream_sales_with_customers(spark: SparkSession, folder: str) -> DataFrame:
+    home = _stream_home(spark, "matched_sales", folder)
+    tables = f"{home}/lines", f"{home}/customers"
+    customers.start_matched_sales(spark, _landed(folder), *tables, f"{home}/progress", available_now=True).awaitTermination()
+    return customers.read_matched_sales(spark, *tables)
 
 
 # --- silver -------------------------------------------------------------------

@@ -64,7 +64,8 @@ def cleanse_landed_sales(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return silver, rejects.select("line_id", "delivery_id", "file_name", "delivered_at", "line_number", "line", "reason")
 
 
-def _write_partition(df: DataFrame, path: str, batch_id: int) -> None:
+def write_partition(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write a micro-batch's rows, replacing what an interrupted run of it wrote. No rows write no partition."""
     (
         df.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
         .write.mode("overwrite")
@@ -79,8 +80,8 @@ def batch_writer(silver_path: str, quarantine_path: str):
 
     def write(batch: DataFrame, batch_id: int) -> None:
         silver, rejects = cleanse_landed_sales(batch)
-        _write_partition(silver, silver_path, batch_id)
-        _write_partition(rejects, quarantine_path, batch_id)
+        write_partition(silver, silver_path, batch_id)
+        write_partition(rejects, quarantine_path, batch_id)
 
     return write
 
@@ -92,23 +93,23 @@ def totals_writer(lines_path: str, totals_path: str):
     that no earlier batch had, and their totals.
     """
     raw = BRONZE[TABLE]
+    schema = f"{ddl(raw, varchar=False)}, {BATCH_COLUMN} bigint"
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         lines = landing.loaded(landing.parse_kind(batch, TABLE), TABLE).select(*raw.names).distinct()
         if batch_id:
-            schema = f"{ddl(raw, varchar=False)}, {BATCH_COLUMN} bigint"
             known = spark.read.schema(schema).parquet(lines_path).filter(F.col(BATCH_COLUMN) < batch_id)
             same = reduce(Column.__and__, [lines[c].eqNullSafe(known[c]) for c in raw.names])
             lines = lines.join(known, same, "left_anti")
-        _write_partition(lines, lines_path, batch_id)
-        added = spark.read.schema(raw).parquet(f"{lines_path}/{BATCH_COLUMN}={batch_id}")
+        write_partition(lines, lines_path, batch_id)
+        added = spark.read.schema(schema).parquet(lines_path).filter(F.col(BATCH_COLUMN) == batch_id)
         totals = crm_sales_details(added).groupBy(F.trunc("sls_order_dt", "month").alias("order_month")).agg(
             F.count(F.lit(1)).alias("lines"),
             F.sum(F.col("sls_quantity").cast("bigint")).alias("quantity"),
             F.sum(F.col("sls_sales").cast("bigint")).alias("sales_amount"),
         )
-        _write_partition(totals, totals_path, batch_id)
+        write_partition(totals, totals_path, batch_id)
 
     return write
 
@@ -121,13 +122,18 @@ def start_stream(
     max_files_per_trigger: int | None = None,
     available_now: bool = False,
     processing_time: str = "1 minute",
+    prepare: Callable[[DataFrame], DataFrame] = lambda lines: lines,
+    output_mode: str = "append",
 ) -> StreamingQuery:
     """Start a query that gives the landed lines to ``write``. ``available_now`` processes
-    what has landed and stops (a scheduled run); otherwise it runs every ``processing_time``."""
+    what has landed and stops (a scheduled run); otherwise it runs every ``processing_time``.
+    ``prepare`` transforms the stream before, with state if need be, and ``output_mode`` says
+    which rows of it each batch gets."""
     reader = spark.readStream.schema(LANDING_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    writer = reader.parquet(landing_path).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_path)
+    lines = prepare(reader.parquet(landing_path))
+    writer = lines.writeStream.outputMode(output_mode).foreachBatch(write).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
     return writer.start()
 
