@@ -7,7 +7,7 @@ the same data lines in the same order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.cleanse import yyyymmdd_to_date
@@ -35,29 +35,34 @@ def line_outcomes(lines: DataFrame) -> DataFrame:
 
 
 def repeats(lines: DataFrame) -> DataFrame:
-    """(delivery_id, repeat_of) for each delivery that repeats an earlier one.
+    """(delivery_id, repeat_of) for each delivery that repeats an earlier one: the earliest of those.
 
     Deliveries to the same table whose line counts and sums of line hashes agree hold the
-    same lines, in some order, unless hashes collide. Only their lines are numbered and compared.
+    same lines, in some order, unless hashes collide. Only their lines are numbered, for sums
+    that depend on the order, and compared.
     """
     data = landing.with_line_text(lines)
-    text_hash = [F.xxhash64(F.lit(seed), "text").cast("decimal(38,0)") for seed in (1, 2)]
+
+    def sums(*of: str) -> list[Column]:
+        hashes = [F.xxhash64(F.lit(seed), *of).cast("decimal(38,0)") for seed in (1, 2)]
+        return [F.sum(F.when(F.col("is_data"), h)).alias(f"sum{i}") for i, h in enumerate(hashes)]
+
     prints = data.groupBy("delivery_id", "delivered_at", landing.source_table(F.col("file_name")).alias("source_table")).agg(
-        F.count_if("is_data").alias("data_lines"),
-        *[F.sum(F.when(F.col("is_data"), h)).alias(f"sum{i}") for i, h in enumerate(text_hash)],
+        F.count_if("is_data").alias("data_lines"), *sums("text")
     )
-    alike = Window.partitionBy("source_table", "data_lines", "sum0", "sum1").orderBy("delivered_at", "delivery_id")
-    first = F.first(F.struct("delivered_at", "delivery_id")).over(alike)
+    alike = Window.partitionBy("source_table", "data_lines", "sum0", "sum1")
     # Written, as the lines are read again for the few deliveries found here.
+    same_lines = materialize(prints.filter("source_table IS NOT NULL").withColumn("n", F.count(F.lit(1)).over(alike)).filter("n > 1"))
+    numbered = kept_position(data.join(same_lines, "delivery_id", "left_semi"), "delivery_id", "line_number", "is_data")
+    numbered = numbered.filter("is_data").select("delivery_id", "position", "text", "is_data")
+    in_order = same_lines.drop("sum0", "sum1").join(numbered.groupBy("delivery_id").agg(*sums("position", "text")), "delivery_id", "left")
+    first = F.first(F.struct("delivered_at", "delivery_id")).over(alike.orderBy("delivered_at", "delivery_id"))
     candidates = materialize(
-        prints.filter("source_table IS NOT NULL")
-        .withColumn("first", first)
+        in_order.withColumn("first", first)
         .filter("first.delivered_at < delivered_at")
         .select("delivery_id", F.col("first.delivery_id").alias("repeat_of"), "data_lines")
     )
-    involved = candidates.select("delivery_id").union(candidates.select("repeat_of")).distinct()
-    numbered = kept_position(data.join(involved, "delivery_id", "left_semi"), "delivery_id", "line_number", "is_data")
-    numbered = numbered.filter("is_data").select("delivery_id", "position", "text")
+    numbered = numbered.drop("is_data")
     originals = numbered.toDF("repeat_of", "position", "original")
     equal = (
         candidates.join(numbered, "delivery_id")

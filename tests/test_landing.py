@@ -6,6 +6,8 @@ import datetime as dt
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from strata.plans.deliveries import delivery_summary
 from strata.sources import landing
 from strata.sources.files import read_csv_files
@@ -149,3 +151,15 @@ def test_delivery_summary_finds_repeats(spark):
     got = {r["delivery_id"]: (r["data_lines"], r["loaded_rows"], r["rejected_rows"], r["repeat_of"]) for r in delivery_summary(lines).collect()}
     # the second delivery has the same lines in another order, so it repeats nothing
     assert got == {1: (2, 2, 0, None), 2: (2, 2, 0, None), 3: (2, 2, 0, 1), 4: (1, 0, 1, None)}
+
+
+def test_repeats_are_found_among_deliveries_of_the_same_lines(spark):
+    a, b = "CU-1,DE", "CU-2,FR"
+    orders = [[a, b], [b, a], [b, a], [a, b, a], [], [], [a, b]]
+    lines = None
+    for i, texts in enumerate(orders):
+        part = landed(spark, f"source_erp/LOC_A101_2014010{i}_{i}.csv", i, ["CID,CNTRY", *texts])
+        part = part.withColumn("delivered_at", F.lit(AT + dt.timedelta(days=i)))
+        lines = part if lines is None else lines.unionAll(part)
+    got = {r["delivery_id"]: r["repeat_of"] for r in delivery_summary(lines).collect()}
+    assert got == {0: None, 1: None, 2: 1, 3: None, 4: None, 5: 4, 6: 0}
