@@ -48,3 +48,17 @@ def mix64(x: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
     return x ^ (x >> np.uint64(31))
+
+
+def span_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each span of code points, which depends on nothing but them.
+
+    It is a polynomial of the values: a difference of running sums, shifted to the span's start.
+    """
+    base = 0x9E3779B97F4A7C15
+    sums = codes * np.cumprod(np.full(len(codes), np.uint64(base)))
+    np.cumsum(sums, out=sums)
+    before = np.where(starts > 0, sums[starts - 1], np.uint64(0))
+    spans = np.where(ends > 0, sums[ends - 1], np.uint64(0)) - before
+    del sums
+    return mix64(spans * np.cumprod(np.full(len(codes), np.uint64(pow(base, -1, 2**64))))[starts])

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from strata.llm.batches import code_points, mix64, slices
+from strata.llm.batches import code_points, mix64, slices, span_hashes
 from strata.llm.filters import hash_filter, passes
 from strata.operators.materialize import materialize
 
@@ -42,13 +42,7 @@ class Words:
         self.starts, self.ends = edges[::2], edges[1::2]
         self.text = np.searchsorted(text_starts, self.starts, "right") - 1
         piece = np.cumsum(kind == 2, dtype=np.int32)[self.starts]
-        # A word's hash is a polynomial of its letters: a difference of running sums, shifted to the start.
-        base = np.uint64(0x9E3779B97F4A7C15)
-        sums = self.codes * np.cumprod(np.full(len(codes), base))
-        np.cumsum(sums, out=sums)
-        word = sums[self.ends - 1] - np.where(self.starts > 0, sums[self.starts - 1], np.uint64(0))
-        del sums
-        word = mix64(word * np.cumprod(np.full(len(codes), np.uint64(pow(int(base), -1, 2**64))))[self.starts])
+        word = span_hashes(self.codes, self.starts, self.ends)
         seeds = part.column("seed").to_numpy().view(np.uint64)
         #: ``runs[d - 1]``: the hash of the ``d`` words from here on, within ``reach[d - 1]``, whether the piece has so many.
         self.runs, self.reach = [mix64(word ^ seeds[self.text])], [np.ones(len(word), bool)]

@@ -8,18 +8,21 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.batches import slices
+from strata.llm.batches import code_points, mix64, slices, span_hashes
 from strata.operators.materialize import materialize
 
 #: Pre-tokens with at least this share of all occurrences are counted within the tasks. There
 #: can't be more than its inverse, which bounds what is broadcast; the others are joined.
 FREQUENT = 1 / 2_000_000
 #: Distinct pre-tokens that a task gathers before it hands them on.
-HELD = 500_000
+HELD = 200_000
+#: The white space of regular expressions.
+WHITE = np.array([i for i in range(0x3001) if chr(i).isspace()], np.uint32)
 #: A space that doesn't stand alone between two other characters.
 SPACES = re.compile(r" (?:(?!\S)|(?<!\S ))")
 ALONE = re.compile(r"(?<=\S) (?=\S)")
@@ -41,6 +44,34 @@ def spelled(part: str) -> str:
     return part[1:] if part.startswith(" ") else " " + part
 
 
+def part_keys(parts: list[str]) -> np.ndarray:
+    """A 64-bit key of each part from ``pre_tokens``."""
+    codes, starts = code_points(parts)
+    first = codes[starts[:-1]] == 32
+    return mix64(span_hashes(codes, starts[:-1] + first, starts[1:] - 1) + first)
+
+
+class Parts:
+    """The parts that ``pre_tokens`` gives for some texts, with the ``keys`` that ``part_keys`` gives for them, and their ``text``."""
+
+    def __init__(self, texts: list[str]) -> None:
+        codes, text_starts = code_points(texts)
+        black = ~np.isin(codes, WHITE)
+        cuts = np.flatnonzero(codes == 32)
+        cuts = cuts[(cuts > 0) & black[cuts - 1] & black[np.minimum(cuts + 1, len(codes) - 1)]]
+        self.starts = np.sort(np.concatenate([text_starts[:-1], cuts + 1]))
+        self.ends = np.sort(np.concatenate([text_starts[1:] - 1, cuts]))
+        self.text = np.searchsorted(text_starts, self.starts, "right") - 1
+        self.first = np.append(True, self.text[1:] != self.text[:-1])
+        self.keys = mix64(span_hashes(codes, self.starts, self.ends) + self.first)
+        self.joined = "\n".join(texts)
+
+    def spelled(self, chosen: np.ndarray) -> list[str]:
+        """The parts at the places ``chosen``."""
+        spans = zip(self.starts[chosen].tolist(), self.ends[chosen].tolist(), self.first[chosen].tolist())
+        return [" " * first + self.joined[a:b] for a, b, first in spans]
+
+
 def _tokenizer(definition: str):
     from tokenizers import Tokenizer
 
@@ -86,40 +117,43 @@ def count_tokens(
         tokenizer = _tokenizer(definition)
         for part in slices(batches, "part"):
             encoded = tokenizer.encode_batch_fast([spelled(p) for p in part.column("part").to_pylist()], add_special_tokens=False)
-            yield pa.record_batch([*part.columns, pa.array([len(e) for e in encoded], pa.int64())], ["part", "n", "pieces"])
+            keys = pa.array(part_keys(part.column("part").to_pylist()).view(np.int64))
+            yield pa.record_batch([*part.columns, pa.array([len(e) for e in encoded], pa.int64()), keys], ["part", "n", "pieces", "key"])
 
     parts = texts.select("text").mapInArrow(gather, "part string, n bigint").groupBy("part").agg(F.sum("n").alias("n"))
-    parts = materialize(parts.mapInArrow(encode, "part string, n bigint, pieces bigint"))
+    parts = materialize(parts.mapInArrow(encode, "part string, n bigint, pieces bigint, key bigint"))
     least = (parts.agg(F.sum("n")).first()[0] or 0) * FREQUENT
-    frequent = parts.filter(F.col("n") >= least).select("part", "pieces").toArrow()
-    known = documents.sparkSession.sparkContext.broadcast(
-        dict(zip(frequent.column("part").to_pylist(), frequent.column("pieces").to_pylist()))
-    )
+    frequent = parts.filter(F.col("n") >= least).select("key", "pieces").toArrow()
+    keys = frequent.column("key").to_numpy().view(np.uint64)
+    order = np.argsort(keys)
+    known = documents.sparkSession.sparkContext.broadcast((keys[order], frequent.column("pieces").to_numpy()[order].astype(np.int32)))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, pieces = _tokenizer(definition), known.value
+        tokenizer, (keys, pieces) = _tokenizer(definition), known.value
         for part in slices(batches, "text"):
-            sums: list[int] = []
-            at: list[int] = []
-            rare: list[tuple[str, int]] = []
-            for i, text in enumerate(part.column("text").to_pylist()):
-                if any(s in text for s in special):
-                    sums.append(len(tokenizer.encode(text, add_special_tokens=False)))
-                    continue
-                split = pre_tokens(text)
-                found = list(map(pieces.get, split))
-                if None in found:
-                    others = Counter(p for p, n in zip(split, found) if n is None)
-                    rare.extend(others.items())
-                    at.extend([i] * len(others))
-                sums.append(sum(filter(None, found)))
-            keys = part.column("row")
+            texts = part.column("text").to_pylist()
+            whole = [i for i, text in enumerate(texts) if any(s in text for s in special)]
+            direct = [len(tokenizer.encode(texts[i], add_special_tokens=False)) for i in whole]
+            for i in whole:
+                texts[i] = ""
+            parts = Parts(texts)
+            at = np.searchsorted(keys, parts.keys)
+            at[at == len(keys)] = 0
+            found = keys[at] == parts.keys if len(keys) else np.zeros(len(at), bool)
+            found |= parts.starts == parts.ends  # empty texts
+            counted = np.where(parts.starts == parts.ends, 0, pieces[at]) if len(keys) else np.zeros(len(at), np.int64)
+            sums = np.bincount(parts.text[found], counted[found], len(texts)).astype(np.int64)
+            sums[whole] = direct
+            # Rare parts, once for each text.
+            others = np.flatnonzero(~found)
+            _, one, n = np.unique(mix64(parts.keys[others] + parts.text[others].astype(np.uint64)), return_index=True, return_counts=True)
+            others, rows = others[one], part.column("row")
             yield pa.record_batch(
                 [
-                    pa.concat_arrays([keys, keys.take(pa.array(at, pa.int32()))]),
-                    pa.array([str(k) for k in keys.to_pylist()] + [p for p, _ in rare], pa.string()),
-                    pa.array([None] * len(keys) + [n for _, n in rare], pa.int64()),
-                    pa.array(sums + [None] * len(rare), pa.int64()),
+                    pa.concat_arrays([rows, rows.take(pa.array(parts.text[others]))]),
+                    pa.array([str(r) for r in rows.to_pylist()] + parts.spelled(others), pa.string()),
+                    pa.concat_arrays([pa.nulls(len(rows), pa.int64()), pa.array(n)]),
+                    pa.concat_arrays([pa.array(sums), pa.nulls(len(others), pa.int64())]),
                 ],
                 ["row", "part", "n", "known"],
             )
