@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import chain, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -164,61 +166,6 @@ def similar_in_group(left: list[set[str]], right: list[set[str]] | None, similar
     return found
 
 
-def whole_groups(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.Table]:
-    """The rows, which come sorted by ``column``, in tables that cut no group of equal values."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        changes = np.flatnonzero(np.diff(batch.column(column).to_numpy()))
-        if held and batch.num_rows and held[-1].column(column)[-1] != batch.column(column)[0]:
-            yield pa.Table.from_batches(held)
-            held = []
-        cut = changes[-1] + 1 if len(changes) else 0
-        if cut:
-            yield pa.Table.from_batches([*held, batch.slice(0, cut)])
-            held = []
-        if batch.num_rows:
-            held.append(batch.slice(cut))
-    if held:
-        yield pa.Table.from_batches(held)
-
-
-def similar_in_groups(texts: list[str], group: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
-    """All pairs of texts of one group with a Jaccard similarity of at least ``similarity``.
-
-    ``group`` has ascending numbers from 0. The shingles of all texts are sorted together, so
-    that equal ones of a group lie side by side and are counted for each pair that shares them.
-    """
-    codes, starts = code_points(texts)
-    hashed = np.zeros(len(codes), np.uint64)
-    for i in range(SHINGLE):
-        hashed *= np.uint64(0x9E3779B97F4A7C15)
-        hashed[: len(codes) - i] += codes[i:]
-    lengths = np.diff(starts) - SHINGLE  # a line feed follows each text
-    text = np.repeat(np.arange(len(texts)), lengths)
-    place = np.arange(len(text)) + np.repeat(starts[:-1] - np.cumsum(lengths) + lengths, lengths)
-    keys = mix64(mix64(hashed[place]) + group[text].astype(np.uint64))
-    order = np.argsort(keys, kind="stable")
-    keys, text = keys[order], text[order]
-    new = np.append(True, (keys[1:] != keys[:-1]) | (text[1:] != text[:-1]))
-    keys, text = keys[new], text[new]
-    sizes, members = np.bincount(text, minlength=len(texts)), np.bincount(group)
-    # Each pair has a place of its own: its group's square, the row of one and the column of the other.
-    first = np.cumsum(members) - members
-    row = (np.cumsum(members**2) - members**2)[group] + (np.arange(len(texts)) - first[group]) * members[group]
-    both = np.zeros(int((members**2).sum()), np.int64)
-    for apart in range(1, int(members.max())):
-        shared = np.flatnonzero(keys[apart:] == keys[:-apart])
-        if not len(shared):
-            break
-        a, b = text[shared], text[shared + apart]
-        both += np.bincount(row[a] + b - first[group[b]], minlength=len(both))
-    met = np.flatnonzero(both)
-    a = np.searchsorted(row, met, "right") - 1
-    b = met - row[a] + first[group[a]]
-    near = both[met] >= similarity * (sizes[a] + sizes[b] - both[met])
-    return a[near], b[near]
-
-
 def line_links(documents: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
     """Links between the hashes of distinct lines with a Jaccard similarity of at least ``similarity``."""
     distinct = lines.filter("size(bands) > 0").select("hash", "bands").dropDuplicates(["hash"])
@@ -245,25 +192,23 @@ def line_links(documents: DataFrame, lines: DataFrame, similarity: float) -> Dat
     texts = _texts_of(documents, members.select("hash")).dropDuplicates(["hash"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, "task"):
-            keys, own = table.column("hash").to_numpy(), table.column("text").to_pylist()
-            first, same = (table.column(c).to_numpy() for c in ("first", "same"))
-            number = np.append(0, np.cumsum(np.diff(table.column("task").to_numpy()) != 0))
-            sizes = np.bincount(number)
-            few = np.flatnonzero((sizes <= INDEXED)[number])
-            if len(few):
-                a, b = similar_in_groups([own[i] for i in few], np.unique(number[few], return_inverse=True)[1], similarity)
-                a, b = few[a], few[b]
-                met = same[a] | (first[a] != first[b])
-                yield pa.record_batch([pa.array(keys[a[met]]), pa.array(keys[b[met]])], ["a", "b"])
-            for many in np.flatnonzero(sizes > INDEXED):
-                members = np.flatnonzero(number == many)
-                left = members if same[members[0]] else members[first[members]]
-                right = None if same[members[0]] else members[~first[members]]
-                sets = [[shingles(own[i]) for i in side] if side is not None else None for side in (left, right)]
-                order = left if right is None else np.concatenate([left, right])
-                found = np.array(similar_in_group(*sets, similarity), np.int64).reshape(-1, 2)
-                yield pa.record_batch([pa.array(keys[order[found[:, 0]]]), pa.array(keys[order[found[:, 1]]])], ["a", "b"])
+        a: list[int] = []
+        b: list[int] = []
+        columns = ("task", "hash", "text", "first", "same")
+        rows = chain.from_iterable(zip(*(batch.column(c).to_pylist() for c in columns)) for batch in batches)
+        for _, members in groupby(rows, itemgetter(0)):
+            _, keys, own, first, (same, *_) = zip(*members)
+            sets = [shingles(t) for t in own]
+            order = range(len(keys)) if same else sorted(range(len(keys)), key=lambda i: not first[i])
+            cut = len(keys) if same else sum(first)
+            ordered = [sets[i] for i in order]
+            for i, j in similar_in_group(ordered[:cut], None if same else ordered[cut:], similarity):
+                a.append(keys[order[i]])
+                b.append(keys[order[j]])
+            if len(a) > 10_000:
+                yield pa.record_batch([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+                a, b = [], []
+        yield pa.record_batch([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
     sets = dealt.join(texts, "hash").repartition("task").sortWithinPartitions("task")
     return sets.mapInArrow(compare, "a bigint, b bigint")

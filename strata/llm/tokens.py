@@ -73,6 +73,7 @@ class Parts:
 
 
 def _tokenizer(definition: str):
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core; more threads only take memory
     from tokenizers import Tokenizer
 
     return Tokenizer.from_str(definition)
@@ -129,10 +130,12 @@ def count_tokens(
     known = documents.sparkSession.sparkContext.broadcast((keys[order], frequent.column("pieces").to_numpy()[order].astype(np.int32)))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, (keys, pieces) = _tokenizer(definition), known.value
+        tokenizer, (keys, pieces) = None, known.value
         for part in slices(batches, "text"):
             texts = part.column("text").to_pylist()
             whole = [i for i, text in enumerate(texts) if any(s in text for s in special)]
+            if whole and tokenizer is None:  # few tasks need one, and it takes much memory
+                tokenizer = _tokenizer(definition)
             direct = [len(tokenizer.encode(texts[i], add_special_tokens=False)) for i in whole]
             for i in whole:
                 texts[i] = ""

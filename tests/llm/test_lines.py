@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import random
 
-import numpy as np
 import pytest
 
 from strata.llm import lines
@@ -79,24 +78,6 @@ def test_an_index_of_shingles_changes_no_link(monkeypatch, cut):
     assert 1 < len(indexed) < len(sets)
 
 
-def test_pairs_of_many_groups_at_once():
-    draw = random.Random(6)
-    texts, group = [], []
-    for g in range(40):
-        base = "".join(draw.choices("abcdef ", k=draw.randint(8, 60)))
-        for _ in range(draw.randint(1, 9)):
-            at = draw.randrange(len(base))
-            texts.append(base[:at] + draw.choice(["", "x", "漢"]) + base[at + 1 :] if draw.random() < 0.7 else base + base[:5])
-            group.append(g)
-    sets = [lines.shingles(t) for t in texts]
-    expected = {
-        (i, j) for i in range(len(texts)) for j in range(i + 1, len(texts))
-        if group[i] == group[j] and len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j])
-    }
-    a, b = lines.similar_in_groups(texts, np.array(group), 0.8)
-    assert set(zip(a.tolist(), b.tolist())) == expected
-
-
 def test_many_repeated_lines_in_one_text(spark):
     text = "\n".join(["the same line", "another line %d", "", "x"] * 30_000)
     table = spark.createDataFrame([(1, text), (2, "kept\nthe same line\nlast")], "doc_id bigint, text string")
