@@ -32,18 +32,18 @@ def keep_latest(
 
 def version_end_date(
     df: DataFrame,
-    group: str,
+    group: Sequence[str],
     start: str,
     order_after: Sequence[str],
     out: str,
 ) -> DataFrame:
     """Add ``out``: the next version's ``start`` minus one day, as a date.
 
-    Versions are the rows sharing ``group`` (NULL groups form one group), ordered
+    Versions are the rows sharing ``group`` (NULLs are equal), ordered
     by ``start`` ascending with NULL last, then ``order_after`` ascending NULLs last.
     The last version, or one whose successor has a NULL start, gets NULL.
     """
     order = [F.col(start).asc_nulls_last()] + [F.col(c).asc_nulls_last() for c in order_after]
-    w = Window.partitionBy(group).orderBy(*order)
+    w = Window.partitionBy(*group).orderBy(*order)
     nxt = F.lead(F.col(start)).over(w)
     return df.withColumn(out, F.date_sub(nxt.cast("date"), 1))

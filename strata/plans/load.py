@@ -15,7 +15,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strata.operators.clustering import clustered
 from strata.operators.keys import dense_key
+from strata.operators.materialize import materialize
 from strata.plans import quality
 from strata.plans.deliveries import file_counts
 from strata.plans.gold import StarSchema, build_gold
@@ -55,7 +57,7 @@ def silver_layer(spark: SparkSession) -> Layer:
 
 def gold_layer(spark: SparkSession) -> Layer:
     """The star schema, the fact by order year, and the customer keys that never change."""
-    tables = {**GOLD, "fact_sales_by_year": _schema(GOLD["fact_sales"], "order_year int")}
+    tables = {**GOLD, "fact_sales_by_year": _schema(GOLD["fact_sales"], "order_year int"), "fact_sales_clustered": GOLD["fact_sales"]}
     tables["customer_keys"] = T.StructType.fromDDL("customer_id bigint, customer_key bigint, first_delivery_id bigint")
     return Layer(spark, "gold", tables, partitions={"fact_sales_by_year": "order_year"}).create()
 
@@ -269,6 +271,22 @@ def write_fact_by_year(spark: SparkSession, fact: DataFrame) -> DataFrame:
     return written.groupBy("order_year").agg(F.count(F.lit(1)).alias("row_count"))
 
 
+def write_fact_clustered(spark: SparkSession, fact: DataFrame) -> DataFrame:
+    """Replace ``gold.fact_sales_clustered``, laid out for filters on date, customer or product, and
+    return its rows with the ``file_name`` of each.
+
+    There are 96 files or more, so that most can be skipped, but none for fewer than 500 rows.
+    """
+    layer = gold_layer(spark)
+    run = layer.new_run()
+    fact = materialize(fact)
+    rows = fact.count()
+    files = max(1, min(96, rows // 500), rows // 4_000_000)
+    written = layer.write(run, "fact_sales_clustered", clustered(fact, ["order_date", "customer_key", "product_key"], files))
+    layer.publish(run, replaced=["fact_sales_clustered"])
+    return written.select("*", F.col("_metadata.file_name").alias("file_name"))
+
+
 def add_customer_keys(spark: SparkSession, records: DataFrame, first_load: bool = False) -> DataFrame:
     """Give customers that have none yet a surrogate key in ``gold.customer_keys``, and return the table.
 

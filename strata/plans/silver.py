@@ -8,6 +8,8 @@ customer id, and products, which windows by product key.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -65,18 +67,21 @@ def customer_versions(bronze: DataFrame) -> DataFrame:
     )
 
 
-def crm_prd_info(bronze: DataFrame) -> DataFrame:
+def crm_prd_info(bronze: DataFrame, group: Sequence[str] = ("prd_key",), keep: Sequence[str] = ()) -> DataFrame:
     """Split the composite key into category id and product number, default the cost
     to 0, decode the product line, and end each version the day before the next
-    version of the same full source key starts. The source end date is ignored."""
+    version of the same full source key starts. The source end date is ignored.
+    ``group`` names the columns that the versions of one product share, and ``keep`` extra
+    columns to pass through in front."""
     ended = version_end_date(
         bronze,
-        group="prd_key",
+        group=group,
         start="prd_start_dt",
         order_after=["prd_id", "prd_nm", "prd_cost", "prd_line", "prd_end_dt"],
         out="_end",
     )
     return ended.select(
+        *keep,
         "prd_id",
         C.category_of_key("prd_key").alias("cat_id"),
         C.product_of_key("prd_key").alias("prd_key"),

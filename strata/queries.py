@@ -12,7 +12,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.plans import audits, deliveries, gate, load, quality, reports, silver
+from strata.plans import audits, bitemporal, deliveries, drift, drilldown, gate, load, quality, reports, silver
 from strata.plans.warehouse import WarehouseRun
 from strata.sources import landing, multiline
 from strata.sources.tables import read_all_bronze, read_bronze, read_extract_lines
@@ -74,6 +74,10 @@ def ingest_reject_reasons(spark: SparkSession, folder: str) -> DataFrame:
     return deliveries.reject_reasons(read_extract_lines(spark, folder))
 
 
+def delivery_drift_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return drift.delivery_drift(spark, read_extract_lines(spark, folder))
+
+
 def late_order_lines(spark: SparkSession, folder: str) -> DataFrame:
     return deliveries.late_order_lines(read_extract_lines(spark, folder))
 
@@ -139,6 +143,14 @@ def customer_history(spark: SparkSession, folder: str) -> DataFrame:
     return silver.customer_versions(read_bronze(spark, folder, "crm_cust_info"))
 
 
+def product_history_as_known(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw product table as the first load, then the deliveries."""
+    lines = read_extract_lines(spark, folder)
+    arrivals = lines.select("delivery_id", "delivered_at").distinct()
+    deliveries = landing.ingest(lines, "crm_prd_info").join(arrivals, "delivery_id")
+    return bitemporal.product_history_as_known(read_bronze(spark, folder, "crm_prd_info"), deliveries)
+
+
 def silver_crm_cust_info(spark: SparkSession, folder: str) -> DataFrame:
     return _run(spark, folder).silver["crm_cust_info"]
 
@@ -326,6 +338,15 @@ def sales_reconciliation_by_month(spark: SparkSession, folder: str) -> DataFrame
     return reports.sales_reconciliation_by_month(run.bronze["crm_sales_details"], run.gold.fact_sales)
 
 
+def sales_at_every_level(spark: SparkSession, folder: str) -> DataFrame:
+    run = _run(spark, folder)
+    return drilldown.sales_at_every_level(run.gold.fact_sales, run.dim_products)
+
+
+def customer_buying_spells(spark: SparkSession, folder: str) -> DataFrame:
+    return drilldown.customer_buying_spells(_run(spark, folder).silver["crm_sales_details"])
+
+
 # --- audits -------------------------------------------------------------------
 
 def sales_repair_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -430,6 +451,10 @@ def gold_fact_sales_partitioned_write(spark: SparkSession, folder: str) -> DataF
     return load.write_fact_by_year(spark, _run(spark, folder).gold.fact_sales)
 
 
+def gold_fact_sales_clustered_write(spark: SparkSession, folder: str) -> DataFrame:
+    return load.write_fact_clustered(spark, _run(spark, folder).gold.fact_sales)
+
+
 def customer_upsert_merge(spark: SparkSession, folder: str) -> DataFrame:
     load.replace_customers(spark, read_bronze(spark, folder, "crm_cust_info"))
     return load.upsert_customers(spark, landing.ingest(read_extract_lines(spark, folder), "crm_cust_info"))
