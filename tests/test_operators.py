@@ -86,7 +86,7 @@ def test_version_end_date_never_overlaps(spark):
         (None, dt.datetime(2012, 7, 1), 7),
     ]
     df = spark.createDataFrame(rows, "k string, s timestamp_ntz, id int")
-    got = {r["id"]: r["e"] for r in version_end_date(df, "k", "s", ["id"], "e").collect()}
+    got = {r["id"]: r["e"] for r in version_end_date(df, ["k"], "s", ["id"], "e").collect()}
     assert got == {
         1: dt.date(2012, 6, 30), 2: dt.date(2013, 6, 30), 3: None,
         4: None, 5: None, 6: dt.date(2012, 6, 30), 7: None,
