@@ -14,7 +14,7 @@ from strata.llm.batches import slices
 ERROR_RATE = 0.05
 #: Characters of items that are looked for in one pass; bounds what is broadcast.
 BLOCK_CHARS = 4_000_000
-#: Shorter items say too little to tell a leak; they only match a text that is all item.
+#: Shorter items, for which no edit is allowed, must stand between word boundaries.
 LEAST_CHARS = 20
 
 
@@ -69,9 +69,15 @@ def _search(items: list[tuple[int, str]], error_rate: float):
 
     def search(text: str) -> list[tuple[int, int]]:
         spans: dict[int, list[list[int]]] = {}
+        words: set[int] = set()
         for last, (length, where) in pieces.iter(text):
             for number, at in where:
                 _, item, edits, _ = known[number]
+                if len(item) < LEAST_CHARS:
+                    around = text[max(0, last - length) : last - length + 1], text[last + 1 : last + 2]
+                    if not any(map(str.isalnum, around)):
+                        words.add(number)
+                    continue
                 start = last + 1 - length - at - edits
                 end = start + len(item) + 2 * edits
                 own = spans.setdefault(number, [])
@@ -79,7 +85,7 @@ def _search(items: list[tuple[int, str]], error_rate: float):
                     own[-1][0], own[-1][1] = min(start, own[-1][0]), max(end, own[-1][1])
                 else:
                     own.append([start, end])
-        found = []
+        found = [(known[number][0], 0) for number in words]
         for number, own in spans.items():
             item_id, item, edits, pattern = known[number]
             best = [hit for start, end in own if (hit := pattern.best(text[max(0, start) : end], edits))]
@@ -105,8 +111,8 @@ def benchmark_leaks(
     to measure the distance. The benchmark is a stated set of queries: it is searched in
     blocks of bounded size, each of which passes over the texts once.
 
-    Items without text are in no text; those of fewer than 20 characters only in texts that
-    consist of them. Null texts hold nothing. Repeated items and rows each count.
+    Items without text are in no text; those of fewer than 20 characters must occur exactly and
+    as whole words. Null texts hold nothing. Repeated items and rows each count.
     """
     texts = documents.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).cast("string").alias("text"))
     items = benchmark.select(F.col("item_id").cast("bigint").alias("item_id"), "text").filter("length(text) > 0")
@@ -116,22 +122,15 @@ def benchmark_leaks(
     for block in range(blocks):
         own = items.filter(F.expr(f"pmod(xxhash64(item_id, text), {blocks}) = {block}")).collect()
         queries = [(r.item_id, p) for r in own if (p := plain(r.text))]
-        long = [(i, p) for i, p in queries if len(p) >= LEAST_CHARS]
-        short = {}
-        for i, p in queries:
-            if len(p) < LEAST_CHARS:
-                short.setdefault(p, []).append((i, 0))
-        shared = documents.sparkSession.sparkContext.broadcast((long, short))
+        shared = documents.sparkSession.sparkContext.broadcast(queries)
 
         def look(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            long, short = shared.value
-            search = _search(long, error_rate) if long else lambda _: []
+            search = _search(shared.value, error_rate) if shared.value else lambda _: []
             for part in slices(batches, "text"):
                 rows: list[int] = []
                 hits: list[tuple[int, int]] = []
                 for i, text in enumerate(part.column("text").to_pylist()):
-                    text = plain(text or "")
-                    own = search(text) + short.get(text, [])
+                    own = search(plain(text or ""))
                     rows += [i] * len(own)
                     hits += own
                 yield pa.record_batch(

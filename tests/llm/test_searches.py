@@ -87,3 +87,11 @@ def test_one_toxic_word_is_enough(spark):
     kept = [r.toxic for r in quality.select_good(table, labels).filter("doc_id % 3 = 0").collect()]
     toxic, clean = (sum(i % 3 == 0 and (i % 8 == 0) == t for i in range(1600)) for t in (True, False))
     assert sum(kept) <= toxic * 0.05 and len(kept) - sum(kept) >= clean * 0.98
+
+
+def test_short_items_are_found_as_whole_words(spark):
+    texts = ["Say: what is  it? Now.", "what is it?", "somewhat is it?", "what is it?s", "What is\nit", None, "é what is it? what is it?"]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    items = spark.createDataFrame([(1, "What is it?"), (2, "é"), (3, " ")], "item_id bigint, text string")
+    found = sorted(map(tuple, leaks.benchmark_leaks(documents, items).collect()))
+    assert found == [(0, 1, 0), (1, 1, 0), (6, 1, 0), (6, 2, 0)]
