@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def keep_latest(
     df: DataFrame,
-    key: str,
+    key: str | Sequence[str],
     latest: str,
     tie_break: Sequence[str],
 ) -> DataFrame:
@@ -24,12 +24,17 @@ def keep_latest(
     per-task group limit before the shuffle and a final one after it: a key
     holding a large share of all rows reaches the shuffle as one row per task.
     """
-    rest = [c for c in df.columns if c not in (key, latest, *tie_break)]
-    order = [F.col(latest).desc_nulls_first()] + [F.col(c).asc_nulls_last() for c in [*tie_break, *rest]]
-    rank = F.row_number().over(Window.partitionBy(key).orderBy(*order))
+    keys = [key] if isinstance(key, str) else list(key)
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*latest_first(df.columns, keys, latest, tie_break)))
     return df.withColumn("_latest_rank", rank).filter(F.col("_latest_rank") == 1).drop("_latest_rank")
 
 
+def latest_first(columns: Sequence[str], keys: Sequence[str], latest: str, tie_break: Sequence[str]) -> list[Column]:
+    """The order in which :func:`keep_latest` prefers the records of a key."""
+    rest = [c for c in columns if c not in (*keys, latest, *tie_break)]
+    return [F.col(latest).desc_nulls_first()] + [F.col(c).asc_nulls_last() for c in [*tie_break, *rest]]
+
+
 def version_end_date(
     df: DataFrame,
     group: Sequence[str],

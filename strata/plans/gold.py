@@ -8,7 +8,7 @@ adaptive execution splits skewed keys such as the big reseller account.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -19,14 +19,16 @@ from strata.operators.keys import dense_key
 from strata.operators.materialize import materialize
 
 
-def customers_unkeyed(cust: DataFrame, demo: DataFrame, loc: DataFrame) -> DataFrame:
+def customers_unkeyed(cust: DataFrame, demo: DataFrame, loc: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """CRM customers left-joined to ERP demographics and locations on the customer
-    number; the ERP gender fills in where the CRM gender is 'n/a'."""
+    number; the ERP gender fills in where the CRM gender is 'n/a'. ``keep`` names extra
+    columns of any of the three to pass through in front."""
     c, d, l = cust.alias("c"), demo.alias("d"), loc.alias("l")
     joined = c.join(d, F.col("c.cst_key") == F.col("d.cid"), "left").join(
         l, F.col("c.cst_key") == F.col("l.cid"), "left"
     )
     return joined.select(
+        *keep,
         F.col("c.cst_id").alias("customer_id"),
         F.col("c.cst_key").alias("customer_number"),
         F.col("c.cst_firstname").alias("first_name"),
@@ -41,12 +43,14 @@ def customers_unkeyed(cust: DataFrame, demo: DataFrame, loc: DataFrame) -> DataF
     )
 
 
-def products_unkeyed(prd: DataFrame, cat: DataFrame) -> DataFrame:
-    """Current product versions (no end date) left-joined to their category."""
+def products_unkeyed(prd: DataFrame, cat: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Current product versions (no end date) left-joined to their category. ``keep`` names
+    extra columns of either to pass through in front."""
     p = prd.filter(F.col("prd_end_dt").isNull()).alias("p")
     k = cat.alias("k")
     joined = p.join(k, F.col("p.cat_id") == F.col("k.id"), "left")
     return joined.select(
+        *keep,
         F.col("p.prd_id").alias("product_id"),
         F.col("p.prd_key").alias("product_number"),
         F.col("p.prd_nm").alias("product_name"),

@@ -28,9 +28,10 @@ def latest_customer_records(bronze: DataFrame) -> DataFrame:
     )
 
 
-def cleansed_customers(records: DataFrame) -> DataFrame:
+def cleansed_customers(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Raw customer records with trimmed names and decoded marital status and gender."""
     return records.select(
+        *keep,
         "cst_id",
         "cst_key",
         C.strip_spaces("cst_firstname").alias("cst_firstname"),
@@ -41,9 +42,9 @@ def cleansed_customers(records: DataFrame) -> DataFrame:
     )
 
 
-def crm_cust_info(bronze: DataFrame) -> DataFrame:
+def crm_cust_info(bronze: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The latest record per customer, cleansed."""
-    return cleansed_customers(latest_customer_records(bronze))
+    return cleansed_customers(latest_customer_records(bronze), keep)
 
 
 def customer_versions(bronze: DataFrame) -> DataFrame:
@@ -67,17 +68,19 @@ def customer_versions(bronze: DataFrame) -> DataFrame:
     )
 
 
-def crm_prd_info(bronze: DataFrame, group: Sequence[str] = ("prd_key",), keep: Sequence[str] = ()) -> DataFrame:
+def crm_prd_info(
+    bronze: DataFrame, group: Sequence[str] = ("prd_key",), keep: Sequence[str] = (), order_last: Sequence[str] = ()
+) -> DataFrame:
     """Split the composite key into category id and product number, default the cost
     to 0, decode the product line, and end each version the day before the next
     version of the same full source key starts. The source end date is ignored.
-    ``group`` names the columns that the versions of one product share, and ``keep`` extra
-    columns to pass through in front."""
+    ``group`` names the columns that the versions of one product share, ``keep`` extra
+    columns to pass through in front, and ``order_last`` columns that order equal versions."""
     ended = version_end_date(
         bronze,
         group=group,
         start="prd_start_dt",
-        order_after=["prd_id", "prd_nm", "prd_cost", "prd_line", "prd_end_dt"],
+        order_after=["prd_id", "prd_nm", "prd_cost", "prd_line", "prd_end_dt", *order_last],
         out="_end",
     )
     return ended.select(
@@ -93,7 +96,7 @@ def crm_prd_info(bronze: DataFrame, group: Sequence[str] = ("prd_key",), keep: S
     )
 
 
-def crm_sales_details(bronze: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def crm_sales_details(bronze: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """yyyymmdd integers to dates, recompute invalid sales amounts, derive missing or
     non-positive prices from the raw amount. ``keep`` names extra input columns
     (such as lineage) to pass through in front."""
@@ -111,29 +114,31 @@ def crm_sales_details(bronze: DataFrame, keep: tuple[str, ...] = ()) -> DataFram
     )
 
 
-def erp_cust_az12(bronze: DataFrame, as_of: Column | str | None = None) -> DataFrame:
+def erp_cust_az12(bronze: DataFrame, as_of: Column | str | None = None, keep: Sequence[str] = ()) -> DataFrame:
     """Strip the case-sensitive 'NAS' id prefix, NULL birth dates after ``as_of``
     (default: today), map gender spellings to Female / Male / n/a."""
     limit = as_of_date(as_of)
     return bronze.select(
+        *keep,
         C.strip_prefix("cid", "NAS").alias("cid"),
         C.null_if_after("bdate", limit).alias("bdate"),
         C.code_map("gen", C.ERP_GENDER).alias("gen"),
     )
 
 
-def erp_loc_a101(bronze: DataFrame) -> DataFrame:
+def erp_loc_a101(bronze: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Remove dashes from customer ids; decode DE / US / USA, blank to 'n/a', pass
     any other country text through exactly."""
     return bronze.select(
+        *keep,
         C.remove_char("cid", "-").alias("cid"),
         C.decode_country("cntry").alias("cntry"),
     )
 
 
-def erp_px_cat_g1v2(bronze: DataFrame) -> DataFrame:
+def erp_px_cat_g1v2(bronze: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Categories are loaded unchanged."""
-    return bronze.select("id", "cat", "subcat", "maintenance")
+    return bronze.select(*keep, "id", "cat", "subcat", "maintenance")
 
 
 def as_of_date(as_of: Column | str | None) -> Column:

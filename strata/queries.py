@@ -12,7 +12,9 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.plans import audits, bitemporal, deliveries, drift, drilldown, gate, load, quality, reports, silver
+from strata.plans import (
+    audits, bitemporal, deliveries, drift, drilldown, gate, incremental, lineage, load, planning, quality, reports, silver,
+)
 from strata.plans.warehouse import WarehouseRun
 from strata.sources import landing, multiline
 from strata.sources.tables import read_all_bronze, read_bronze, read_extract_lines
@@ -89,14 +91,15 @@ def _landed(folder: str) -> str:
     return f"{folder}/extract_lines*.parquet"
 
 
-def _stream_home(spark: SparkSession, name: str, folder: str) -> str:
-    """Where a stream keeps its tables and its progress, so that its next run continues.
-
-    Each landing log has a place of its own; one that was written anew starts anew.
-    """
+def _log_name(spark: SparkSession, folder: str) -> str:
+    """A name for the landing log. Each has one of its own; one that was written anew gets a new one."""
     landed = spark.read.parquet(_landed(folder)).select(F.col("_metadata.file_modification_time").alias("at"))
-    log = hashlib.sha256(f"{folder} {landed.agg(F.min('at')).first()[0]}".encode()).hexdigest()[:16]
-    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/streams/{name}/{log}"
+    return hashlib.sha256(f"{folder} {landed.agg(F.min('at')).first()[0]}".encode()).hexdigest()[:16]
+
+
+def _stream_home(spark: SparkSession, name: str, folder: str) -> str:
+    """Where a stream keeps its tables and its progress for a landing log, so that its next run continues."""
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/streams/{name}/{_log_name(spark, folder)}"
 
 
 def _stream_sales(spark: SparkSession, folder: str) -> str:
@@ -151,6 +154,11 @@ def product_history_as_known(spark: SparkSession, folder: str) -> DataFrame:
     return bitemporal.product_history_as_known(read_bronze(spark, folder, "crm_prd_info"), deliveries)
 
 
+def silver_load_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    """The tables of each landing log are kept apart, so that the next call loads only what is new in it."""
+    return incremental.load_deliveries(spark, read_extract_lines(spark, folder), f"silver_{_log_name(spark, folder)}")
+
+
 def silver_crm_cust_info(spark: SparkSession, folder: str) -> DataFrame:
     return _run(spark, folder).silver["crm_cust_info"]
 
@@ -189,6 +197,10 @@ def gold_fact_sales(spark: SparkSession, folder: str) -> DataFrame:
     return _run(spark, folder).gold.fact_sales
 
 
+def fact_source_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return lineage.fact_source_lines(read_extract_lines(spark, folder))
+
+
 # --- quality ------------------------------------------------------------------
 
 def dq_cust_id_null_or_dup(spark: SparkSession, folder: str) -> DataFrame:
@@ -343,6 +355,14 @@ def sales_at_every_level(spark: SparkSession, folder: str) -> DataFrame:
     return drilldown.sales_at_every_level(run.gold.fact_sales, run.dim_products)
 
 
+def customer_value_scores(spark: SparkSession, folder: str) -> DataFrame:
+    return planning.customer_value_scores(_run(spark, folder).silver["crm_sales_details"])
+
+
+def product_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return planning.product_demand_forecast(_run(spark, folder).silver["crm_sales_details"])
+
+
 def customer_buying_spells(spark: SparkSession, folder: str) -> DataFrame:
     return drilldown.customer_buying_spells(_run(spark, folder).silver["crm_sales_details"])
 
