@@ -29,9 +29,12 @@ def format_chats(conversations: DataFrame, budget: int = 1024, history: int = 25
     """``conv_id``, ``window``, ``text``, ``repeated`` and ``loss`` of each window of each chat.
 
     Turns go to windows whole and in order. Prefix sums of their tokens choose the window: with
-    the system turn and the repeated turns it keeps to ``budget``, unless a single turn exceeds
-    that. Each window but the first repeats the system turn, if the chat begins with one, and
-    the last turns before it that have ``history`` tokens together at most.
+    the system turn and the repeated turns it keeps to ``budget``, unless a single turn and the
+    system turn exceed that. Each window but the first repeats the system turn, if the chat begins with one, and
+    the last turns before it that have ``history`` tokens together at most, and at most half of
+    what the system turn leaves. A system turn beyond the budget is repeated with up to ``budget``
+    tokens of turns. All tokens are estimates (:func:`token_estimate`).
+
     ``repeated`` is the number of turns repeated. ``loss`` has the spans (``start``, ``end`` in
     characters of ``text``) to learn: the assistant's texts, where they aren't repeated.
 
@@ -52,7 +55,8 @@ def format_chats(conversations: DataFrame, budget: int = 1024, history: int = 25
     # it begins; the last one of a cell gets a window of its own if the room doesn't hold it.
     opening = budget - budget // 8
     placed = (
-        sums.withColumn("room", F.expr(f"IF(until < {opening}, {budget}, {budget} - {history} - kept)"))
+        sums.withColumn("back", F.expr(f"greatest(least({history}, ({budget} - kept) DIV 2), 0)"))
+        .withColumn("room", F.expr(f"IF(until < {opening} OR kept >= {budget}, {budget}, {budget} - back - kept)"))
         .withColumn("step", F.expr("greatest(room - room DIV 8, 1)"))
         .withColumn("cell", F.expr(f"IF(until < {opening}, 0, 1 + (until - {opening}) DIV step)"))
         .withColumn("begin", F.expr(f"IF(cell = 0, 0, {opening} + (cell - 1) * step)"))
@@ -61,8 +65,12 @@ def format_chats(conversations: DataFrame, budget: int = 1024, history: int = 25
     along = Window.partitionBy("conv_id").orderBy("until")
     placed = placed.withColumn("opens", F.coalesce(F.col("place") != F.lag("place").over(along), F.lit(True)))
     placed = placed.withColumn("window", F.sum(F.col("opens").cast("int")).over(along).cast("int") - 1)
-    # A turn is repeated in the windows that open within the next ``history`` tokens.
-    later = F.collect_list(F.when(F.col("opens"), F.col("window"))).over(along.rangeBetween(1, history))
+    # A turn is repeated in the windows that open within the next ``back`` tokens and have room to spare.
+    spare = (budget - F.col("kept") - F.sum("tokens").over(Window.partitionBy("conv_id", "window"))).alias("spare")
+    opening_turn = F.when(F.col("opens"), F.struct("window", "until", spare))
+    placed = placed.withColumn("opening_turn", opening_turn)
+    opened = F.collect_list("opening_turn").over(along.rangeBetween(1, history))
+    later = F.transform(F.filter(opened, lambda o: o.until - F.col("until") <= F.least("back", o.spare)), lambda o: o.window)
     is_system = (F.col("until") == 0) & (F.col("role") == "system")
     placed = placed.withColumn("later", F.when(is_system, F.array().cast("array<int>")).otherwise(later))
     part = F.struct(

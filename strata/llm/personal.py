@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from itertools import product
 
 from pyspark.sql import Column, DataFrame
@@ -38,10 +39,19 @@ REGEX = {
     "phone": r"^(?:\([0-9]{3}\)|[0-9]{3})[ .-][0-9]{3}[ .-][0-9]{4}$",
     "secret": r"(?=[A-Za-z0-9_/+-]*[0-9])(?=[A-Za-z0-9_/+-]*[A-Za-z])[A-Za-z0-9_/+-]{16,}$",
 }
+#: Endings of internet names, dialling prefixes, and names and beginnings of keys that services hand out.
+ENDINGS = (
+    "com org net edu gov mil int info biz name io ai app dev cloud online shop site tech xyz eu "
+    "ar at au be bg br ca ch cl cn co cz de dk ee es fi fr gr hk hr hu id ie il in is it jp kr lt lu lv "
+    "mx my nl no nz pe ph pl pt ro rs ru se sg si sk th tr tw ua uk us uy ve vn za"
+).split()
+PREFIXES = "00 01 02 03 04 05 06 07 08 09 800 833 844 855 866 877 888 900".split()
+KEY_NAMES = "password passwd token secret api_key apikey".split()
+KEY_BEGINNINGS = "sk_ sk- pk_ rk_ ghp_ gho_ ghs_ glpat- xoxb- xoxp- AKIA ASIA AIza ya29 eyJ npm_ hf_ SG".split()
 GAZETTEER = {
-    "email": r"(?i)(?:com|org|net|edu|gov|info|io|de|fr|es|it|uk|eu)$",
-    "phone": r"^\(?(?:00|0[1-9]|800|888|877|866)",
-    "secret": r"^(?i:password|token|secret|api_?key)",
+    "email": rf"(?i)(?<![a-z])(?:{'|'.join(ENDINGS)})$",
+    "phone": rf"^\(?(?:{'|'.join(PREFIXES)})",
+    "secret": rf"^(?i:{'|'.join(KEY_NAMES)})|[=:\"' ](?:{'|'.join(KEY_BEGINNINGS)})",
 }
 CONTEXT = {
     "email": r"(?i)\b(?:mail|e-mail|email|contact|write|correo|courriel)\b",
@@ -49,25 +59,77 @@ CONTEXT = {
     "secret": r"(?i)\b(?:login|user|auth|credentials?|key|config|export)\b",
 }
 CONTEXT_CHARS = 40
+BLOCK = 64
+
+
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def running(items: Column, start: Column, step: Callable[[Column, Column], Column]) -> Column:
+    """The int that ``step`` makes of the one before it (first: ``start``) and an item, for each item.
+
+    An array that grows by one item is copied each time. So results are gathered for ``BLOCK`` items
+    at a time, which keeps the work nearly linear in their number.
+    """
+
+    def one(done: Column, item: Column) -> Column:
+        return _let(step(done.last, item), lambda v: F.struct(v.alias("last"), F.array_append(done.all, v).alias("all")))
+
+    def block(done: Column, own: Column) -> Column:
+        first = F.struct(done.last.alias("last"), F.array().cast("array<int>").alias("all"))
+        more = F.aggregate(own, first, one)
+        return _let(more, lambda m: F.struct(m.last.alias("last"), F.array_append(done.all, m.all).alias("all")))
+
+    def blocks(whole: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(whole), F.lit(1)), F.lit(BLOCK))
+        return F.transform(starts, lambda at: F.slice(whole, at, F.lit(BLOCK)))
+
+    none = F.struct(start.cast("int").alias("last"), F.array().cast("array<array<int>>").alias("all"))
+    return F.aggregate(_let(items, blocks), none, block, lambda done: F.flatten(done.all))
 
 
 def matches(text: Column, pattern: str, sign: str) -> Column:
-    """``start``, ``end`` (code points, end exclusive) and ``text`` of the pattern's matches from the left.
+    """``start``, ``end`` (code points, end exclusive), ``text`` and ``before`` of the pattern's matches from the left.
+
+    The text between the matches tells where each one lies; ``before`` is the last of it.
+    """
+    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    parts = F.zip_with(F.split(text, pattern, -1), found, lambda gap, own: F.struct(
+        (F.length(gap) + F.coalesce(F.length(own), F.lit(0))).alias("size"), own.alias("text"), F.substring(gap, -CONTEXT_CHARS, CONTEXT_CHARS).alias("before")
+    ))
+
+    def placed(all_parts: Column) -> Column:
+        ends = running(all_parts, F.lit(0), lambda at, part: at + part.size)
+        return F.zip_with(all_parts, ends, lambda part, end: F.struct(
+            (end - F.length(part.text)).alias("start"), end.alias("end"), part.text.alias("text"), part.before.alias("before")
+        ))
 
-    The text between the matches tells where each one lies.
+    none = F.array().cast("array<struct<start:int,end:int,text:string,before:string>>")
+    return F.when(text.rlike(sign), F.filter(_let(parts, placed), lambda m: m.text.isNotNull())).otherwise(none)
+
+
+def apart(loose: Column, base: Column) -> Column:
+    """The ``loose`` spans that overlap none of ``base``.
+
+    In the order of their starts, a span is free if those of ``base`` before it end and those after it
+    start beyond it.
     """
-    spans = "array<struct<start:int,end:int,text:string>>"
-    parts = F.zip_with(F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda gap, found: F.struct(F.length(gap).alias("gap"), found.alias("text")))
+    marks = F.concat(
+        F.transform(base, lambda b: F.struct(b.start.alias("start"), b.end.alias("end"), F.lit(-1).alias("place"))),
+        F.transform(loose, lambda c, i: F.struct(c.start.alias("start"), c.end.alias("end"), i.alias("place"))),
+    )
 
-    def step(done: Column, part: Column) -> Column:
-        start = done.at + part.gap
-        end = start + F.coalesce(F.length(part.text), F.lit(0))
-        own = F.array(F.struct(start.alias("start"), end.alias("end"), part.text.alias("text")))
-        return F.struct(end.alias("at"), F.when(part.text.isNull(), done.spans).otherwise(F.concat(done.spans, own)).alias("spans"))
+    def free(spans: Column) -> Column:
+        ended = running(spans, F.lit(0), lambda at, s: F.when(s.place < 0, F.greatest(at, s.end)).otherwise(at))
+        far = F.lit(2**31 - 1)
+        begun = F.reverse(running(F.reverse(spans), far, lambda at, s: F.when(s.place < 0, s.start).otherwise(at)))
+        both = F.arrays_zip(spans.alias("span"), ended.alias("ended"), begun.alias("begun"))
+        kept = F.filter(both, lambda x: (x.span.place >= 0) & (x.ended <= x.span.start) & (x.begun >= x.span.end))
+        return F.transform(kept, lambda x: F.get(loose, x.span.place))
 
-    none = F.array().cast(spans)
-    all_spans = F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda done: done.spans)
-    return F.when(text.rlike(sign), all_spans).otherwise(none)
+    return F.when((F.size(base) == 0) | (F.size(loose) == 0), loose).otherwise(_let(F.sort_array(marks), free))
 
 
 def _holds(kind: str, found: Column) -> Column:
@@ -86,10 +148,9 @@ def _span(found: Column, kind: str, *more: Column) -> Column:
     return F.struct(found.start.alias("start"), F.lit(KINDS.index(kind)).alias("kind"), found.end.alias("end"), *more)
 
 
-def _cell(text: Column, found: Column, kind: str) -> Column:
+def _cell(found: Column, kind: str) -> Column:
     """A candidate's kind, the labelers' votes and the features of its text, as one string."""
-    before = F.substring(text, F.greatest(found.start + 1 - CONTEXT_CHARS, F.lit(1)), F.least(found.start, F.lit(CONTEXT_CHARS)))
-    votes = [found.text.rlike(REGEX[kind]), found.text.rlike(GAZETTEER[kind]), before.rlike(CONTEXT[kind])]
+    votes = [found.text.rlike(REGEX[kind]), found.text.rlike(GAZETTEER[kind]), found.before.rlike(CONTEXT[kind])]
     digits = F.length(F.regexp_replace(found.text, "[^0-9]", ""))
     features = [F.least(F.length(found.text) / 8, F.lit(5)).cast("int"), (digits * 4 / F.length(found.text)).cast("int")]
     return F.concat_ws("|", F.lit(kind), *[v.cast("int").cast("string") for v in votes], *[f.cast("string") for f in features])
@@ -158,18 +219,17 @@ def personal_data(documents: DataFrame, id_column: str = "doc_id", text_column:
         return F.transform(found, lambda m: _span(m, kind))
 
     def candidates(kind: str) -> Column:
-        return F.transform(matches(text, *CANDIDATES[kind]), lambda m: _span(m, kind, _cell(text, m, kind).alias("cell")))
+        return F.transform(matches(text, *CANDIDATES[kind]), lambda m: _span(m, kind, _cell(m, kind).alias("cell")))
 
     base, loose = map(exact, PATTERNS), map(candidates, CANDIDATES)
     rows = documents.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
-    found = materialize(rows.select("id", F.concat(*base).alias("base"), F.concat(*loose).alias("loose")))
-    free = F.filter("loose", lambda c: ~F.exists("base", lambda b: (b.start < c.end) & (c.start < b.end)))
-    found = found.select("id", "base", free.alias("loose"))
+    found = rows.select("id", F.concat(*base).alias("base"), F.concat(*loose).alias("loose"))
+    found = materialize(found.select("id", "base", apart(F.col("loose"), F.col("base")).alias("loose")))
     cells = found.select(F.explode("loose.cell").alias("cell")).groupBy("cell").count().collect()
     accepted = F.array(*[F.lit(c) for c in sorted(fit_classifier({r["cell"]: r["count"] for r in cells}))]).cast("array<string>")
     learned = F.filter("loose", lambda c: F.array_contains(accepted, c.cell))
     plain = F.transform(learned, lambda c: F.struct(c.start.alias("start"), c.kind.alias("kind"), c.end.alias("end")))
-    return found.select("id", F.array_sort("base").alias("base"), F.array_sort(plain).alias("learned"))
+    return found.select("id", F.sort_array("base").alias("base"), F.sort_array(plain).alias("learned"))
 
 
 def _listed(spans: Column) -> Column:
@@ -179,11 +239,12 @@ def _listed(spans: Column) -> Column:
 
 
 def personal_data_report(documents: DataFrame) -> DataFrame:
-    """Counts of each kind, a digest of the spans by exact patterns, and all spans of each document."""
+    """Counts of each kind, a digest of the spans by exact patterns, and all spans of each document with their number."""
     counts = [F.expr(f"size(filter(base, s -> s.kind = {KINDS.index(k)}))").cast("bigint").alias(f"n_{k}") for k in PATTERNS]
     return personal_data(documents).select(
         F.col("id").alias("doc_id"),
         *counts,
         F.sha2(_listed(F.col("base")).cast("binary"), 256).alias("base_sha256"),
-        _listed(F.array_sort(F.concat("base", "learned"))).alias("spans"),
+        _listed(F.sort_array(F.concat("base", "learned"))).alias("spans"),
+        (F.size("base") + F.size("learned")).cast("bigint").alias("n_spans"),
     )

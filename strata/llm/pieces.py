@@ -7,12 +7,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from strata.llm.batches import mix64, slices
 
 SPACE = "▁"
+SEED = 0
 #: Characters whose lattice is held at once, if there are cuts; bounds a task's memory.
 HELD = 100_000
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -52,9 +54,7 @@ class Vocabulary:
                 value = int(piece[3:5], 16)
                 self.bytes_of[i], self.byte_piece[value] = bytes([value]), i
             elif not (processor.is_control(i) or processor.is_unknown(i) or processor.is_unused(i)):
-                # Spaces only lead a piece here, so that each begins a new part of the lattice.
-                if SPACE not in piece[1:]:
-                    self.pieces[piece.replace(SPACE, " ")] = i, (1 - processor.get_score(i)) ** -sharpness
+                self.pieces[piece.replace(SPACE, " ")] = i, (1 - processor.get_score(i)) ** -sharpness
                 self.bytes_of[i] = piece.replace(SPACE, " ").encode()
         #: A character without a piece of its own counts as this one, until it is spelled in bytes.
         self.spelled = count
@@ -83,10 +83,12 @@ class Vocabulary:
         pairs = np.array([[ord(a), ord(b)] for a, b in {pair for p in self.pieces for pair in zip(p, p[1:])}], np.uint32)
         self.pairs = marked(extended(extended(np.zeros(len(pairs), np.uint64), pairs[:, 0]), pairs[:, 1]))
 
-    def cuts(self, codes: np.ndarray) -> np.ndarray:
-        """Where parts of a text begin: between characters that are neighbours in no piece, every segmentation is cut."""
+    def cuts(self, codes: np.ndarray, texts: np.ndarray) -> np.ndarray:
+        """Where parts begin: at ``texts``, and between characters that are neighbours in no piece, as every segmentation is cut there."""
         keys = extended(extended(np.zeros(max(len(codes) - 1, 0), np.uint64), codes[:-1]), codes[1:])
-        return np.concatenate([[0], np.flatnonzero(~self.pairs[keys >> np.uint64(64 - SEEN_BITS)]) + 1])
+        cut = ~self.pairs[keys >> np.uint64(64 - SEEN_BITS)]
+        cut[texts[texts > 0] - 1] = True
+        return np.concatenate([[0], np.flatnonzero(cut) + 1])
 
     def matches(self, codes: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
         """For each length, last character and id of the pieces that occur. The keys find pieces, their characters decide."""
@@ -126,7 +128,10 @@ def sample_pieces(vocabulary: Vocabulary, codes: np.ndarray, starts: np.ndarray,
     order = np.argsort(place.astype(np.min_scalar_type(place.max())), kind="stable")
     rank = np.empty_like(order)
     rank[order] = np.arange(len(codes))
-    matches = vocabulary.matches(codes)
+    matches = []
+    for length, (last, ids) in enumerate(vocabulary.matches(codes), 1):
+        inside = place[last] >= length - 1  # runs of spaces may reach into the text before
+        matches.append((last[inside], ids[inside]))
     ways = np.zeros(len(codes), np.int64)
     for last, _ in matches:
         ways[rank[last]] += 1
@@ -178,7 +183,7 @@ def encode_texts(vocabulary: Vocabulary, texts: list[str], rows: np.ndarray) ->
     if not len(codes):
         return np.zeros(0, np.int32), np.zeros(len(texts), np.int64)
     text_starts = np.cumsum(lengths) - lengths
-    starts = vocabulary.cuts(codes)
+    starts = vocabulary.cuts(codes, text_starts[lengths > 0])
     blocks = np.flatnonzero(np.diff(starts // HELD, prepend=-1))
     ids, sizes = [], np.zeros(len(codes) + 1, np.int64)
     for a, b in zip(blocks, np.append(blocks[1:], len(starts))):
@@ -214,11 +219,11 @@ def encode_pieces(
     seed: int = 0,
     sharpness: float = 1.0,
 ) -> DataFrame:
-    """``id`` and ``pieces`` (array of piece ids) of each row: a segmentation drawn at random.
+    """``id``, ``pieces`` (array of piece ids) and ``row`` of each row: a segmentation drawn at random.
 
     Each segmentation of a text into pieces has a probability in proportion to the product of
     its pieces' weights. The draw depends only on ``seed``, the row's id and its text, so it is
-    the same on every run and however the rows are dealt. As usual for such models, a space is
+    the same on every run and however the rows are dealt; ``row`` is their hash. As usual for such models, a space is
     put before the text. Characters without a piece, and the sign that stands for a space in
     the model, are spelled in bytes, so that ``decode_pieces`` gives back every text.
 
@@ -235,31 +240,33 @@ def encode_pieces(
             offsets = np.concatenate([[0], ends]).astype(np.int32)
             missing = part.column("text").is_null()
             listed = pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids), mask=missing)
-            yield pa.record_batch([part.column("id"), listed], ["id", "pieces"])
+            yield pa.record_batch([part.column("id"), listed, part.column("row")], ["id", "pieces", "row"])
 
-    rows = documents.select(
-        F.col(id_column).cast("bigint").alias("id"),
-        F.xxhash64(F.lit(seed), id_column, text_column).alias("row"),
-        F.col(text_column).cast("string").alias("text"),
-    )
-    return rows.mapInArrow(encode, "id bigint, pieces array<int>")
+    rows = documents.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).cast("string").alias("text"))
+    return rows.select("id", row_hash(seed).alias("row"), "text").mapInArrow(encode, "id bigint, pieces array<int>, row bigint")
+
+
+def row_hash(seed: int) -> Column:
+    """What the draw for a row of ``id`` and ``text`` depends on."""
+    return F.xxhash64(F.lit(seed), "id", "text")
 
 
 def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
-    """``id`` and ``text`` of each row of ``id`` and ``pieces``; null pieces give a null text."""
+    """All columns of rows with ``pieces``, and the ``text`` that these spell; null pieces give a null text."""
     model = _model(model_file)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         spelled = Vocabulary(model, 1.0).bytes_of.__getitem__
         for batch in batches:
             texts = [None if p is None else b"".join(map(spelled, p))[1:].decode() for p in batch.column("pieces").to_pylist()]
-            yield pa.record_batch([batch.column("id"), pa.array(texts, pa.string())], ["id", "text"])
+            yield batch.append_column("text", pa.array(texts, pa.string()))
 
-    return encoded.select("id", "pieces").mapInArrow(decode, "id bigint, text string")
+    return encoded.mapInArrow(decode, StructType([*encoded.schema.fields, StructField("text", StringType())]))
 
 
 def sampled_pieces(documents: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
-    """``doc_id``, ``pieces`` and ``n_pieces`` of each document."""
-    folder = tokenizer_folder or os.environ["TOKENIZER_DIR"]
-    encoded = encode_pieces(documents, os.path.join(folder, "piece_bpe_32k.model"))
-    return encoded.select(F.col("id").alias("doc_id"), "pieces", F.size("pieces").alias("n_pieces"))
+    """``doc_id``, ``pieces`` and ``n_pieces`` of each document, and whether decoding them gives back its text (``lossless``)."""
+    model = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    decoded = decode_pieces(encode_pieces(documents, model, seed=SEED), model)
+    same = (F.col("row") == row_hash(SEED)).alias("lossless")
+    return decoded.select(F.col("id").alias("doc_id"), "pieces", F.size("pieces").alias("n_pieces"), same)

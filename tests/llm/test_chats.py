@@ -36,6 +36,16 @@ def test_all_turns_come_back(spark):
     assert chat_report(table.limit(0)).count() == 0
 
 
+def test_long_system_turns_leave_room(spark):
+    """Made-up chats: system turns of most of the budget and beyond, short turns, and one that nearly fills the rest."""
+    rows = [(c, t, "system" if t == 0 else "user", "word " * (size if t == 0 else 600 if (c, t) == (1, 20) else 15)) for c, size in enumerate([800, 100, 5000]) for t in range(40)]
+    windows = format_chats(spark.createDataFrame(rows, "conv_id int, turn int, role string, text string")).collect()
+    table = spark.createDataFrame([(w.conv_id, w.window, t) for w in windows for t in w.text.split("<|im_end|>\n")[:-1]], "c int, w int, t string")
+    sizes = table.groupBy("c", "w").agg(F.sum(token_estimate(F.substring_index("t", "\n", -1))).alias("n")).collect()
+    assert max(r.n for r in sizes if r.c < 2) <= 1024 and max(r.n for r in sizes) <= 5005 + 1024
+    assert [sum(w.conv_id == c for w in windows) < n for c, n in enumerate([13, 6, 4])] == [True] * 3
+
+
 def test_windows_keep_to_the_budget(spark):
     windows = format_chats(chats(spark).filter("conv_id = 20"), budget=400, history=100).orderBy("window").collect()
     assert len(windows) > 3

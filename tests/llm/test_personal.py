@@ -62,6 +62,15 @@ def test_exact_patterns(spark):
         assert set(listed) <= set(r.spans.split(",")) | {""}
 
 
+def test_many_matches_in_one_text(spark):
+    """A made-up log of 20,000 addresses and numbers: base spans stay, and no learned one overlaps them."""
+    text = "1.2.3.4 tel 030 1234 5678 x +49 30 1234567 x " * 20_000
+    row = personal_data_report(spark.createDataFrame([(1, text)], "doc_id bigint, text string")).first()
+    assert (row.n_ip, row.n_phone) == (20_000, 20_000)
+    spans = [tuple(map(int, s.split(":")[1:])) for s in row.spans.split(",")]
+    assert len(spans) == row.n_spans and all(end <= start for (_, end), (start, _) in zip(spans, spans[1:]))
+
+
 def test_unreliable_votes_are_outweighed():
     draw = random.Random(2)
     cells: dict[str, int] = {}

@@ -48,6 +48,14 @@ def test_pieces_decode_to_every_text(documents):
     assert Counter(map(str, encoded.collect())) != Counter(map(str, other.collect()))
 
 
+def test_runs_of_spaces_get_their_pieces(spark):
+    """Made-up indented text takes few pieces, and the report tells that each text comes back."""
+    rows = [(1, "a" + " " * 160 + "b"), (2, " " * 5000), (3, "x\n        y  z"), (4, None), (5, "")]
+    found = {r.doc_id: r for r in pieces.sampled_pieces(spark.createDataFrame(rows, "doc_id bigint, text string"), FOLDER).collect()}
+    assert all(r.lossless for r in found.values())
+    assert found[1].n_pieces < 80 and found[2].n_pieces < 2500 and found[4].pieces is None and found[5].pieces == []
+
+
 def test_segmentations_are_drawn_by_their_weights():
     with open(os.path.join(FOLDER, "piece_bpe_32k.model"), "rb") as file:
         vocabulary = pieces.Vocabulary(file.read(), 0.3)
