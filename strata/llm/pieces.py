@@ -7,14 +7,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from strata.llm.batches import mix64, slices
 
 SPACE = "▁"
-SEED = 0
 #: Characters whose lattice is held at once, if there are cuts; bounds a task's memory.
 HELD = 100_000
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -45,17 +44,21 @@ class Vocabulary:
 
         processor = SentencePieceProcessor(model_proto=model)
         count = processor.get_piece_size()
-        self.bytes_of: list[bytes] = [b""] * count
+        bytes_of: list[bytes] = [b""] * count
         self.byte_piece = np.zeros(256, np.int32)
         self.pieces: dict[str, tuple[int, float]] = {}
         for i in range(count):
             piece = processor.id_to_piece(i)
             if processor.is_byte(i):
                 value = int(piece[3:5], 16)
-                self.bytes_of[i], self.byte_piece[value] = bytes([value]), i
+                bytes_of[i], self.byte_piece[value] = bytes([value]), i
             elif not (processor.is_control(i) or processor.is_unknown(i) or processor.is_unused(i)):
                 self.pieces[piece.replace(SPACE, " ")] = i, (1 - processor.get_score(i)) ** -sharpness
-                self.bytes_of[i] = piece.replace(SPACE, " ").encode()
+                bytes_of[i] = piece.replace(SPACE, " ").encode()
+        #: The bytes of all pieces in a row, and where each piece's lie.
+        self.all_bytes = np.frombuffer(b"".join(bytes_of), np.uint8)
+        self.byte_sizes = np.array([len(b) for b in bytes_of], np.int64)
+        self.byte_starts = np.cumsum(self.byte_sizes) - self.byte_sizes
         #: A character without a piece of its own counts as this one, until it is spelled in bytes.
         self.spelled = count
         self.log_weight = np.full(count + 1, np.log(1e-9))
@@ -130,8 +133,8 @@ def sample_pieces(vocabulary: Vocabulary, codes: np.ndarray, starts: np.ndarray,
     rank[order] = np.arange(len(codes))
     matches = []
     for length, (last, ids) in enumerate(vocabulary.matches(codes), 1):
-        inside = place[last] >= length - 1  # runs of spaces may reach into the text before
-        matches.append((last[inside], ids[inside]))
+        inside = place[last] >= length - 1
+        matches.append((last, ids) if inside.all() else (last[inside], ids[inside]))  # runs of spaces may begin in the text before
     ways = np.zeros(len(codes), np.int64)
     for last, _ in matches:
         ways[rank[last]] += 1
@@ -206,6 +209,22 @@ def encode_texts(vocabulary: Vocabulary, texts: list[str], rows: np.ndarray) ->
     return np.concatenate(ids), np.cumsum(sizes)[text_starts + lengths]
 
 
+def decode_texts(vocabulary: Vocabulary, ids: np.ndarray, ends: np.ndarray) -> pa.StringArray:
+    """The texts that piece ids spell, without the space before each; ``ends`` is where each text's ids end."""
+    sizes = vocabulary.byte_sizes[ids]
+    reached = np.concatenate([[0], np.cumsum(sizes)])
+    places = np.repeat(vocabulary.byte_starts[ids] - reached[:-1], sizes) + np.arange(reached[-1])
+    spelled = vocabulary.all_bytes[places]
+    bounds = reached[np.concatenate([[0], ends])]
+    filled = np.diff(bounds) > 0
+    kept = np.ones(len(spelled), bool)
+    kept[bounds[:-1][filled]] = False
+    offsets = (bounds - np.concatenate([[0], np.cumsum(filled)])).astype(np.int32)
+    texts = pa.StringArray.from_buffers(len(ends), pa.py_buffer(offsets), pa.py_buffer(spelled[kept]))
+    texts.validate(full=True)
+    return texts
+
+
 def _model(model_file: str) -> bytes:
     with open(model_file, "rb") as file:
         return file.read()
@@ -219,11 +238,13 @@ def encode_pieces(
     seed: int = 0,
     sharpness: float = 1.0,
 ) -> DataFrame:
-    """``id``, ``pieces`` (array of piece ids) and ``row`` of each row: a segmentation drawn at random.
+    """``id`` and ``pieces`` (array of piece ids) of each row: a segmentation drawn at random.
+
+    ``lossless`` tells whether decoding the pieces gave back the text.
 
     Each segmentation of a text into pieces has a probability in proportion to the product of
     its pieces' weights. The draw depends only on ``seed``, the row's id and its text, so it is
-    the same on every run and however the rows are dealt; ``row`` is their hash. As usual for such models, a space is
+    the same on every run and however the rows are dealt. As usual for such models, a space is
     put before the text. Characters without a piece, and the sign that stands for a space in
     the model, are spelled in bytes, so that ``decode_pieces`` gives back every text.
 
@@ -240,33 +261,35 @@ def encode_pieces(
             offsets = np.concatenate([[0], ends]).astype(np.int32)
             missing = part.column("text").is_null()
             listed = pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids), mask=missing)
-            yield pa.record_batch([part.column("id"), listed, part.column("row")], ["id", "pieces", "row"])
-
-    rows = documents.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).cast("string").alias("text"))
-    return rows.select("id", row_hash(seed).alias("row"), "text").mapInArrow(encode, "id bigint, pieces array<int>, row bigint")
-
+            lossless = pc.equal(decode_texts(vocabulary, ids, ends), pc.fill_null(part.column("text").cast(pa.string()), ""))
+            yield pa.record_batch([part.column("id"), listed, lossless], ["id", "pieces", "lossless"])
 
-def row_hash(seed: int) -> Column:
-    """What the draw for a row of ``id`` and ``text`` depends on."""
-    return F.xxhash64(F.lit(seed), "id", "text")
+    rows = documents.select(
+        F.col(id_column).cast("bigint").alias("id"),
+        F.xxhash64(F.lit(seed), id_column, text_column).alias("row"),
+        F.col(text_column).cast("string").alias("text"),
+    )
+    return rows.mapInArrow(encode, "id bigint, pieces array<int>, lossless boolean")
 
 
 def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
-    """All columns of rows with ``pieces``, and the ``text`` that these spell; null pieces give a null text."""
+    """``id`` and ``text`` of each row of ``id`` and ``pieces``; null pieces give a null text."""
     model = _model(model_file)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        spelled = Vocabulary(model, 1.0).bytes_of.__getitem__
+        vocabulary = Vocabulary(model, 1.0)
         for batch in batches:
-            texts = [None if p is None else b"".join(map(spelled, p))[1:].decode() for p in batch.column("pieces").to_pylist()]
-            yield batch.append_column("text", pa.array(texts, pa.string()))
+            pieces = batch.column("pieces")
+            ends = np.cumsum(pc.fill_null(pc.list_value_length(pieces), 0).to_numpy(), dtype=np.int64)
+            texts = decode_texts(vocabulary, pieces.flatten().to_numpy(), ends)
+            texts = pc.if_else(pieces.is_null(), pa.scalar(None, pa.string()), texts)
+            yield pa.record_batch([batch.column("id"), texts], ["id", "text"])
 
-    return encoded.mapInArrow(decode, StructType([*encoded.schema.fields, StructField("text", StringType())]))
+    return encoded.select("id", "pieces").mapInArrow(decode, "id bigint, text string")
 
 
 def sampled_pieces(documents: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
     """``doc_id``, ``pieces`` and ``n_pieces`` of each document, and whether decoding them gives back its text (``lossless``)."""
     model = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    decoded = decode_pieces(encode_pieces(documents, model, seed=SEED), model)
-    same = (F.col("row") == row_hash(SEED)).alias("lossless")
-    return decoded.select(F.col("id").alias("doc_id"), "pieces", F.size("pieces").alias("n_pieces"), same)
+    encoded = encode_pieces(documents, model)
+    return encoded.select(F.col("id").alias("doc_id"), "pieces", F.size("pieces").alias("n_pieces"), "lossless")
