@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from itertools import chain, groupby
 from operator import itemgetter
 
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from strata.llm.batches import code_points, mix64, slices, windows_hash
+from strata.llm.batches import SLICE_BYTES, code_points, mix64, slices, windows_hash
 from strata.llm.components import connected_components
 from strata.operators.materialize import materialize
 
@@ -25,14 +25,17 @@ BANDS, ROWS = 14, 5
 BLOCK = 2_000
 #: Lines of a comparison from which on an index of their shingles picks whom to compare.
 INDEXED = 50
+#: Lines times characters of a comparison up to which it is made together with others; bounds its table (16 MB).
+TABLE = 4_000_000
 #: Bits of the filter that picks the lines whose text is needed; bounds what is broadcast (8 MB).
 FILTER_BITS = 26
 
 
 def line_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each line, from two sums of its mixed code points and their places."""
-    place = np.arange(len(codes), dtype=np.uint64) - np.repeat(starts, np.diff(np.append(starts, len(codes)))).astype(np.uint64)
-    mixed = (place + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
+    mixed = np.arange(1, len(codes) + 1, dtype=np.uint64)
+    mixed -= np.repeat(starts.astype(np.uint64), np.diff(np.append(starts, len(codes))))
+    mixed *= np.uint64(0x9E3779B97F4A7C15)
     mixed ^= codes
     mixed *= np.uint64(0xD6E8FEB86659FD93)
     mixed ^= mixed >> np.uint64(32)
@@ -45,10 +48,9 @@ def signatures(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     """The band values of lines of at least ``SHINGLE`` characters, one row for each line."""
     hashed = windows_hash(codes, SHINGLE)
     bounds = np.column_stack([starts, ends - SHINGLE + 1]).ravel()
-    bands = np.zeros((len(starts), BANDS), np.uint64)
+    bands, scaled = np.zeros((len(starts), BANDS), np.uint64), np.empty_like(hashed)
     for i in range(BANDS * ROWS):
-        scaled = hashed * np.uint32(2 * i * 0x2C1B3C6D + 0x297A2D39 & 0xFFFFFFFF | 1)
-        scaled ^= scaled >> np.uint32(16)
+        np.multiply(hashed, np.uint32(2 * i * 0x2C1B3C6D + 0x297A2D39 & 0xFFFFFFFF | 1), out=scaled)
         least = np.minimum.reduceat(scaled, bounds)[::2].astype(np.uint64)
         bands[:, i // ROWS] = mix64(bands[:, i // ROWS] + least + np.uint64(i + 1))
     return bands
@@ -166,6 +168,58 @@ def similar_in_group(left: list[set[str]], right: list[set[str]] | None, similar
     return found
 
 
+def similar_in_groups(groups: list[list[str]], similarity: float) -> list[list[tuple[int, int]]]:
+    """For each of up to 4096 groups of up to 64 lines what ``similar_in_group`` gives for it.
+
+    The shingles of all groups are sorted at once, by group, shingle (46 bits of a hash) and
+    line. So each group gets a table of lines and shingles, whose product with itself says how
+    many each two lines share.
+    """
+    sizes = np.array(list(map(len, groups)))
+    codes, starts = code_points(list(chain.from_iterable(groups)))
+    keys, times = codes.astype(np.uint64), np.uint64(0x9E3779B97F4A7C15)
+    for i in range(1, SHINGLE):
+        keys[:-i] *= times
+        keys[:-i] += codes[i:]
+    keys *= times
+    keys >>= np.uint64(18)
+    keys <<= np.uint64(6)
+    places = np.repeat(np.arange(len(groups)) << 52, sizes) | np.concatenate([np.arange(n) for n in sizes])
+    keys |= np.repeat(places.astype(np.uint64), np.diff(starts))
+    keys[(starts[1:, None] - np.arange(1, SHINGLE + 1)).ravel()] = 2**64 - 1  # no whole shingle begins here
+    keys.sort()
+    keys = keys[: len(keys) - SHINGLE * len(places)]
+    line = (keys & np.uint64(63)).astype(np.int64)
+    keys >>= np.uint64(6)
+    new = np.append(True, keys[1:] != keys[:-1])
+    shingle = np.cumsum(new)
+    bounds = np.searchsorted(keys, np.arange(len(groups) + 1, dtype=np.uint64) << np.uint64(46))
+    # Of two lines, the second follows the first once for each shingle that they share.
+    shared = np.add.reduceat(np.append(False, line[1:] > line[:-1]) & ~new, bounds[:-1], dtype=np.int64)
+    pair = shared >= similarity * (shingle[bounds[1:] - 1] - shingle[bounds[:-1]] + 1)
+    found: list[list[tuple[int, int]]] = []
+    for n, start, end, two in zip(sizes.tolist(), bounds.tolist(), bounds[1:].tolist(), pair.tolist()):
+        if n == 2:
+            found.append([(0, 1)] if two else [])
+            continue
+        holds = np.zeros((n, shingle[end - 1] - shingle[start] + 1), np.float32)
+        holds[line[start:end], shingle[start:end] - shingle[start]] = 1
+        both = (holds @ holds.T).astype(np.int64)
+        own = both.diagonal()
+        alike = both >= similarity * (own[:, None] + own - both)
+        links, waiting = [], set(range(n))
+        while waiting:
+            reached = [waiting.pop()]
+            while reached and waiting:
+                i = reached.pop()
+                hits = waiting.intersection(np.flatnonzero(alike[i]).tolist())
+                waiting -= hits
+                reached += hits
+                links += [(i, j) for j in hits]
+        found.append(links)
+    return found
+
+
 def line_links(documents: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
     """Links between the hashes of distinct lines with a Jaccard similarity of at least ``similarity``."""
     distinct = lines.filter("size(bands) > 0").select("hash", "bands").dropDuplicates(["hash"])
@@ -192,23 +246,42 @@ def line_links(documents: DataFrame, lines: DataFrame, similarity: float) -> Dat
     texts = _texts_of(documents, members.select("hash")).dropDuplicates(["hash"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        a: list[int] = []
-        b: list[int] = []
         columns = ("task", "hash", "text", "first", "same")
         rows = chain.from_iterable(zip(*(batch.column(c).to_pylist() for c in columns)) for batch in batches)
+        small: list[tuple[tuple[int, ...], tuple[str, ...]]] = []
+        a: list[int] = []
+        b: list[int] = []
+        held = 0
+
+        def link(keys: Sequence[int], links: list[tuple[int, int]]) -> None:
+            a.extend(keys[i] for i, _ in links)
+            b.extend(keys[j] for _, j in links)
+
+        def found() -> pa.RecordBatch:
+            if small:
+                for (keys, _), links in zip(small, similar_in_groups([own for _, own in small], similarity)):
+                    link(keys, links)
+            batch = pa.record_batch([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+            for done in (small, a, b):
+                done.clear()
+            return batch
+
         for _, members in groupby(rows, itemgetter(0)):
             _, keys, own, first, (same, *_) = zip(*members)
-            sets = [shingles(t) for t in own]
-            order = range(len(keys)) if same else sorted(range(len(keys)), key=lambda i: not first[i])
-            cut = len(keys) if same else sum(first)
-            ordered = [sets[i] for i in order]
-            for i, j in similar_in_group(ordered[:cut], None if same else ordered[cut:], similarity):
-                a.append(keys[order[i]])
-                b.append(keys[order[j]])
-            if len(a) > 10_000:
-                yield pa.record_batch([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
-                a, b = [], []
-        yield pa.record_batch([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+            size = sum(map(len, own))
+            if same and len(keys) <= INDEXED and len(keys) * size <= TABLE:
+                small.append((keys, own))
+                held += size
+            else:
+                order = range(len(keys)) if same else sorted(range(len(keys)), key=lambda i: not first[i])
+                cut = len(keys) if same else sum(first)
+                ordered = [shingles(own[i]) for i in order]
+                links = similar_in_group(ordered[:cut], None if same else ordered[cut:], similarity)
+                link([keys[i] for i in order], links)
+            if held > SLICE_BYTES or len(small) == 4096 or len(a) > 10_000:
+                yield found()
+                held = 0
+        yield found()
 
     sets = dealt.join(texts, "hash").repartition("task").sortWithinPartitions("task")
     return sets.mapInArrow(compare, "a bigint, b bigint")

@@ -84,3 +84,24 @@ def test_many_repeated_lines_in_one_text(spark):
     found = {r.doc_id: (r.text, r.removed_lines) for r in lines.dedup_lines(table).collect()}
     assert found[2] == ("kept\nlast", 1)
     assert found[1][0].startswith("the same line\nanother line %d\n\nx\n\n\n") and found[1][1] == 3 * 29_999
+
+
+def test_groups_compared_at_once_have_the_links_of_each_alone():
+    draw = random.Random(3)
+    groups = []
+    for i in range(60):
+        base = prose(i, 40)
+        groups.append([base[draw.randint(0, 40) : len(base) - draw.randint(0, 40)] for _ in range(draw.choice([2, 2, 3, 9, 30]))])
+    groups += [["aaaaaaaa", "aaaaa"], ["abcde", "fghij"], ["é" * 5, "é" * 9, "\U0001f600" * 6], ["abcdefghi", "abcdefgh"]]
+
+    def parts(size: int, links: list[tuple[int, int]]) -> set[frozenset[int]]:
+        part = {i: {i} for i in range(size)}
+        for i, j in links:
+            both = part[i] | part[j]
+            part.update(dict.fromkeys(both, both))
+        return set(map(frozenset, part.values()))
+
+    together = lines.similar_in_groups(groups, 0.8)
+    alone = [lines.similar_in_group(list(map(lines.shingles, g)), None, 0.8) for g in groups]
+    assert [parts(len(g), t) for g, t in zip(groups, together)] == [parts(len(g), a) for g, a in zip(groups, alone)]
+    assert 0 < sum(map(len, alone)) < sum(len(g) - 1 for g in groups)
