@@ -3,7 +3,7 @@
 Dimensions are numbered with dense surrogate keys computed in parallel
 (:func:`strata.operators.keys.dense_key`) and written once. The fact joins order
 lines to both; the planner picks the joins from the size of the written files, and
-adaptive execution splits skewed keys such as the big reseller account.
+lines of frequent keys such as the big reseller account are spread over the tasks.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.cleanse import NA
+from strata.operators.joins import TASK_ROWS, frequent_values, spread_left_join
 from strata.operators.keys import dense_key
 from strata.operators.materialize import materialize
 
@@ -76,10 +77,17 @@ def dim_products(prd: DataFrame, cat: DataFrame) -> DataFrame:
 
 def sales_with_dimensions(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """Order lines with all columns of their product and customer; unmatched lines
-    keep one row with NULLs, repeated dimension rows multiply a line."""
-    joined = sales.join(products, sales.sls_prd_key == products.product_number, "left").join(
-        customers, sales.sls_cust_id == customers.customer_id, "left"
-    )
+    keep one row with NULLs, repeated dimension rows multiply a line.
+
+    One reseller or one product may have a tenth of all lines, so lines of frequent keys
+    are spread over the tasks of both joins."""
+    lines, frequent = frequent_values(sales, ["sls_prd_key", "sls_cust_id"])
+    tasks = lines // TASK_ROWS
+    if tasks <= int(sales.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        tasks = 0
+    line = ["sls_ord_num", "sls_prd_key", "sls_cust_id"]
+    joined = spread_left_join(sales, products, "sls_prd_key", "product_number", frequent["sls_prd_key"], line)
+    joined = spread_left_join(joined, customers, "sls_cust_id", "customer_id", frequent["sls_cust_id"], line, tasks)
     renamed = {
         "sls_ord_num": "order_number",
         "sls_order_dt": "order_date",
