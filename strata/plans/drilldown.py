@@ -5,8 +5,50 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.operators.materialize import materialize
+
 PRODUCT_LEVELS = {"all": [], "category": ["category"], "subcategory": ["category", "subcategory"], "product": ["category", "subcategory", "product_number"]}
 TIME_LEVELS = {"all": [], "year": ["order_year"], "month": ["order_year", "order_month"]}
+MEASURES = ["lines", "quantity", "sales_amount"]
+
+
+def _first_purchases(group: list[str], level: str) -> dict[str, Column]:
+    """For each time level a 1 in just one row of a customer's in each ``group`` and period, else 0.
+
+    Their sum over any rows of a group is its number of customers, so it adds up like the other totals.
+    """
+    history = Window.partitionBy("customer_key", *group).orderBy("order_month")
+    earliest, before = F.row_number().over(history) == 1, F.lag("order_month").over(history)
+    new = {
+        "all": earliest,
+        "year": earliest | ~F.year(before).eqNullSafe(F.year("order_month")),
+        "month": earliest | ~before.eqNullSafe(F.col("order_month")),
+    }
+    return {f"{level} {time}": (F.col("customer_key").isNotNull() & first).cast("int") for time, first in new.items()}
+
+
+def _totals(rows: DataFrame, product_levels: list[str]) -> DataFrame:
+    """Sums of ``rows`` for each pair of one of ``product_levels`` and a time level."""
+    columns = [*PRODUCT_LEVELS[product_levels[-1]], *TIME_LEVELS["month"]]
+    sets = [[F.col(c) for c in (*PRODUCT_LEVELS[p], *t)] for p in product_levels for t in TIME_LEVELS.values()]
+
+    def level(of: dict[str, list[str]], names: list[str]) -> Column:
+        """The name of the lowest level whose column takes part in the group."""
+        name = F.lit(names[0])
+        for lower in names[1:]:
+            name = F.when(F.grouping(of[lower][-1]) == 0, F.lit(lower)).otherwise(name)
+        return name
+
+    customers = [f"{p} {t}" for p in product_levels for t in TIME_LEVELS]
+    sums = rows.groupingSets(sets, *columns).agg(
+        level(PRODUCT_LEVELS, product_levels).alias("product_level"), level(TIME_LEVELS, list(TIME_LEVELS)).alias("time_level"),
+        *[F.sum(c).alias(c) for c in (*MEASURES, *customers)],
+    )
+    of_level = [F.when(F.concat_ws(" ", "product_level", "time_level") == c, F.col(c)) for c in customers]
+    missing = [F.lit(None).cast("string").alias(c) for c in PRODUCT_LEVELS["product"] if c not in columns]
+    return sums.select("*", *missing, F.coalesce(*of_level, F.lit(0)).alias("customers")).select(
+        "product_level", "time_level", *PRODUCT_LEVELS["product"], *TIME_LEVELS["month"], "lines", "customers", "quantity", "sales_amount"
+    )
 
 
 def sales_at_every_level(fact: DataFrame, products: DataFrame) -> DataFrame:
@@ -14,32 +56,45 @@ def sales_at_every_level(fact: DataFrame, products: DataFrame) -> DataFrame:
 
     A level groups by its own column and those of the levels above it; the columns below are
     NULL. NULL is also a value of its own (no product, no category, no date), which the level
-    columns tell from a total. The fact is first summed by product, month and customer, so
-    that only these sums are multiplied by the number of levels.
+    columns tell from a total. Each customer's first purchase in every group is marked once, so
+    that customers add up from products and months to all levels, and lines are not multiplied
+    by the number of levels. One customer may have very many lines: these are dealt by
+    subcategory, and only the subcategories and months of a customer come together.
     """
-    levels = [c for c in (*PRODUCT_LEVELS["product"], *TIME_LEVELS["month"])]
-    named = products.select("product_key", "category", "subcategory", "product_number")
-    sums = [F.sum(F.col(c).cast("bigint")).alias(c) for c in ("quantity", "sales_amount")]
+    names = PRODUCT_LEVELS["product"]
+
+    def number(columns: list[str]) -> Column:
+        """The least key of the products with the same names; NULL, as for lines without a product, if they have none."""
+        return F.when(F.coalesce(*columns).isNotNull(), F.min("product_key").over(Window.partitionBy(*columns)))
+
+    numbers = {level: number(PRODUCT_LEVELS[level]).alias(level) for level in ("category", "subcategory", "product")}
+    numbered = materialize(products.select("product_key", *numbers.values()))
+    named = products.select("product_key", *names)
     detail = (
-        fact.join(named, "product_key", "left")
-        .withColumns({"order_year": F.year("order_date"), "order_month": F.trunc("order_date", "month")})
-        .groupBy(*levels, "customer_key").agg(F.count(F.lit(1)).alias("lines"), *sums)
+        fact.join(numbered, "product_key", "left")
+        .select("customer_key", *numbers, F.trunc("order_date", "month").alias("order_month"), "quantity", "sales_amount")
+        .repartition("customer_key", "subcategory")
+        .groupBy("customer_key", *numbers, "order_month")
+        .agg(F.count(F.lit(1)).alias("lines"), *[F.sum(F.col(c).cast("bigint")).alias(c) for c in MEASURES[1:]])
     )
-    sets = [[F.col(c) for c in (*p, *t)] for p in PRODUCT_LEVELS.values() for t in TIME_LEVELS.values()]
+    marked = materialize(
+        detail.withColumns(_first_purchases(["subcategory", "product"], "product") | _first_purchases(["subcategory"], "subcategory"))
+    )
+    upper = marked.filter("`subcategory month` = 1").select("customer_key", "category", "subcategory", "order_month").repartition("customer_key")
+    upper = upper.withColumns(_first_purchases(["category"], "category") | _first_purchases([], "all"))
 
-    def level(of: dict[str, list[str]]) -> Column:
-        """The name of the lowest level whose column takes part in the group."""
-        name = F.lit("all")
-        for level_name, columns in list(of.items())[1:]:
-            name = F.when(F.grouping(columns[-1]) == 0, F.lit(level_name)).otherwise(name)
-        return name
+    def by_month(rows: DataFrame, level: str, sums: list[str]) -> DataFrame:
+        """Sums for each month and product or subcategory, with the names of the latter."""
+        found = rows.groupBy(F.col(level).alias("of"), "order_month").agg(*[F.sum(c).alias(c) for c in sums])
+        found = found.join(named, found["of"] == named["product_key"], "left")
+        return found.select(*PRODUCT_LEVELS[level], F.year("order_month").alias("order_year"), "order_month", *sums)
 
-    totals = detail.groupingSets(sets, *levels).agg(
-        level(PRODUCT_LEVELS).alias("product_level"), level(TIME_LEVELS).alias("time_level"),
-        F.sum("lines").alias("lines"), F.count_distinct("customer_key").alias("customers"),
-        F.sum("quantity").alias("quantity"), F.sum("sales_amount").alias("sales_amount"),
-    )
-    return totals.select("product_level", "time_level", *levels, "lines", "customers", "quantity", "sales_amount")
+    customers = {p: [f"{p} {t}" for t in TIME_LEVELS] for p in PRODUCT_LEVELS}
+    sold = materialize(by_month(marked, "product", [*MEASURES, *customers["product"], *customers["subcategory"]]))
+    above = [*MEASURES, *customers["subcategory"]]
+    sections = sold.groupBy(*PRODUCT_LEVELS["subcategory"], *TIME_LEVELS["month"]).agg(*[F.sum(c).alias(c) for c in above])
+    sections = sections.unionByName(by_month(upper, "subcategory", customers["category"] + customers["all"]), allowMissingColumns=True)
+    return _totals(sections, ["all", "category", "subcategory"]).unionByName(_totals(sold, ["product"]))
 
 
 def customer_buying_spells(sales: DataFrame, gap_days: int = 90) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from strata.operators.clustering import clustered
 from strata.plans.bitemporal import product_history_as_known
 from strata.plans.drift import delivery_drift, profile_of
-from strata.plans.drilldown import customer_buying_spells, sales_at_every_level
+from strata.plans.drilldown import _first_purchases, customer_buying_spells, sales_at_every_level
 from strata.plans.silver import crm_prd_info
 from strata.schemas import BRONZE, GOLD, SILVER
 
@@ -48,6 +48,16 @@ def test_totals_at_every_level(spark):
     assert len(found) == len(expected)
 
 
+def test_first_purchases_add_up_to_customers(spark):
+    months = [None, dt.date(2013, 1, 1), dt.date(2013, 2, 1), dt.date(2014, 1, 1)]
+    rows = [(c, s, m) for c in (1, 2, None) for s in ("x", None) for i, m in enumerate(months) if (c, s, i) not in {(1, "x", 0), (2, None, 2)}] * 2
+    marked = spark.createDataFrame(rows, "customer_key int, subcategory string, order_month date").withColumns(_first_purchases(["subcategory"], "s")).collect()
+    for time, period in {"s all": lambda m: 0, "s year": lambda m: m and m.year, "s month": lambda m: m}.items():
+        for group in {(r.subcategory, period(r.order_month)) for r in marked}:
+            of_group = [r for r in marked if (r.subcategory, period(r.order_month)) == group]
+            assert sum(r[time] for r in of_group) == len({r.customer_key for r in of_group} - {None})
+
+
 def test_buying_spells(spark):
     def line(customer, order, at, sales=10):
         return (order, "P", customer, at, None, None, sales, 1, 10)
