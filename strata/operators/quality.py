@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.cleanse import untrimmed
+from strata.operators.materialize import materialize
 
 
 def null_or_duplicate(df: DataFrame, key: str, count_name: str = "row_count") -> DataFrame:
@@ -52,16 +53,17 @@ def orphans(
     """Fact rows where some ``(fact_col, dim, dim_col)`` link finds no
     dimension row; a NULL fact key never matches.
 
-    Each dimension contributes its distinct key values only, so the joins never
-    multiply fact rows.
+    The distinct keys of the fact are looked up in the dimensions, and only those that are
+    missing, mostly few, meet the fact rows again. So rows of a frequent key stay where they are.
     """
+    keys = materialize(fact.select(*[fact_col for fact_col, _, _ in links]))
     out = fact
     flags = []
     for i, (fact_col, dim, dim_col) in enumerate(links):
-        flag = f"_found{i}"
-        keys = dim.select(F.col(dim_col).alias(f"_key{i}")).filter(F.col(f"_key{i}").isNotNull()).distinct()
-        keys = keys.withColumn(flag, F.lit(True))
-        out = out.join(keys, out[fact_col] == keys[f"_key{i}"], "left").drop(f"_key{i}")
-        flags.append(flag)
-    missing = reduce(lambda a, b: a | b, [F.col(f).isNull() for f in flags])
+        key, flag = f"_key{i}", f"_lost{i}"
+        used = keys.select(F.col(fact_col).alias(key)).filter(F.col(key).isNotNull()).distinct()
+        lost = materialize(used.join(dim.select(F.col(dim_col).alias("_known")), F.col(key) == F.col("_known"), "left_anti"))
+        out = out.join(lost.withColumn(flag, F.lit(True)), F.col(fact_col) == F.col(key), "left").drop(key)
+        flags.append(F.col(fact_col).isNull() | F.col(flag).isNotNull())
+    missing = reduce(lambda a, b: a | b, flags)
     return out.filter(missing).select(*fact.columns)

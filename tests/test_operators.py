@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from strata.operators.history import keep_latest, version_end_date
 from strata.operators.keys import dense_key
+from strata.operators.quality import orphans
 
 
 def global_window_key(df, order_by, key):
@@ -91,3 +92,18 @@ def test_version_end_date_never_overlaps(spark):
         1: dt.date(2012, 6, 30), 2: dt.date(2013, 6, 30), 3: None,
         4: None, 5: None, 6: dt.date(2012, 6, 30), 7: None,
     }
+
+
+def test_orphans_of_a_frequent_key_stay_spread(spark):
+    # customer 1 has half of the rows, some have none or an unknown one; product 7 is unknown
+    fact = spark.range(0, 20_000, 1, 8).selectExpr("id", "CASE WHEN id % 2 = 0 THEN 1 WHEN id % 5 = 1 THEN NULL ELSE id END AS customer", "7 - id % 4 DIV 3 AS product")
+    customers, products = spark.range(15_000).toDF("key"), spark.createDataFrame([(6,), (6,), (None,)], "key int")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10000")
+        found = orphans(fact, [("customer", customers, "key"), ("product", products, "key")]).withColumn("part", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    customer = {i: 1 if i % 2 == 0 else None if i % 5 == 1 else i for i in range(20_000)}
+    assert sorted(r.id for r in found) == [i for i, c in customer.items() if i % 4 != 3 or c is None or c >= 15_000]
+    assert max(sum(r.part == p for r in found) for p in {r.part for r in found}) < 20_000 / 4
