@@ -18,19 +18,29 @@ def interleaved(places: list[Column]) -> Column:
     return key
 
 
-def clustered(rows: DataFrame, columns: list[str], files: int) -> DataFrame:
+def _number(rows: DataFrame, column: str) -> Column:
+    return F.unix_date(column) if dict(rows.dtypes)[column] == "date" else F.col(column)
+
+
+def range_cuts(rows: DataFrame, columns: list[str]) -> dict[str, list[int]]:
+    """For each column the numbers that cut its values into ranges of about as many rows (dates: days since 1970)."""
+    shares = F.array(*[F.lit(i / 2**BITS) for i in range(1, 2**BITS)])
+    cuts = rows.agg(*[F.percentile_approx(_number(rows, c), shares).alias(c) for c in columns]).first()
+    return {c: sorted(set(cuts[c] or [])) for c in columns}
+
+
+def clustered(rows: DataFrame, columns: list[str], files: int, cuts: dict[str, list[int]] | None = None) -> DataFrame:
     """The same rows in ``files`` parts, each of which holds a narrow range of most ``columns`` at once.
 
-    Each column's values are cut into ranges of about as many rows. The numbers of a row's
+    Each column's values are cut into ranges, at ``cuts`` or else into some of about as many
+    rows, for which ``rows`` are read once more. The numbers of a row's
     ranges, bits interleaved, are its place on a curve through all of them, of which each part
     takes a piece. NULLs, which no range holds, are dealt over all of them.
     """
-    numbers = {c: F.unix_date(c) if dict(rows.dtypes)[c] == "date" else F.col(c) for c in columns}
-    shares = F.array(*[F.lit(i / 2**BITS) for i in range(1, 2**BITS)])
-    cuts = rows.agg(*[F.percentile_approx(n, shares).alias(c) for c, n in numbers.items()]).first()
+    cuts = cuts or range_cuts(rows, columns)
     anywhere = F.xxhash64(*rows.columns)
     places = []
-    for i, (c, number) in enumerate(numbers.items()):
-        place = sum((number > cut).cast("int") for cut in sorted(set(cuts[c] or []))) if cuts[c] else F.lit(0)
+    for i, c in enumerate(columns):
+        place = sum((_number(rows, c) > cut).cast("int") for cut in cuts[c]) if cuts[c] else F.lit(0)
         places.append(F.coalesce(place, F.pmod(F.shiftright(anywhere, BITS * i), F.lit(2**BITS)).cast("int")))
     return rows.repartitionByRange(files, interleaved(places), anywhere)

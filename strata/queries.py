@@ -472,7 +472,8 @@ def gold_fact_sales_partitioned_write(spark: SparkSession, folder: str) -> DataF
 
 
 def gold_fact_sales_clustered_write(spark: SparkSession, folder: str) -> DataFrame:
-    return load.write_fact_clustered(spark, _run(spark, folder).gold.fact_sales)
+    run = _run(spark, folder)
+    return load.write_fact_clustered(spark, run.gold, run.silver["crm_sales_details"])
 
 
 def customer_upsert_merge(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import random
 from collections import defaultdict
 from itertools import product
@@ -11,9 +12,12 @@ from statistics import median_low
 from pyspark.sql import functions as F
 
 from strata.operators.clustering import clustered
+from strata.operators.materialize import checkpoint_dir
 from strata.plans.bitemporal import product_history_as_known
 from strata.plans.drift import delivery_drift, profile_of
 from strata.plans.drilldown import _first_purchases, customer_buying_spells, sales_at_every_level
+from strata.plans.gold import StarSchema, fact_sales
+from strata.plans.load import write_fact_clustered
 from strata.plans.silver import crm_prd_info
 from strata.schemas import BRONZE, GOLD, SILVER
 
@@ -143,3 +147,29 @@ def test_filters_skip_most_files(spark):
         values = [r[0] for r in rows.select(c).dropna().distinct().collect()]
         held = sum(p[f"{c}_min"] <= v <= p[f"{c}_max"] for v in values for p in parts if p[f"{c}_min"] is not None)
         assert held <= 0.5 * len(values) * len(parts)
+
+
+def test_clustered_fact_is_written_once(spark):
+    lines = spark.range(60_000).selectExpr(
+        "'SO' || id AS sls_ord_num", "'P' || xxhash64(id, 1) % 200 AS sls_prd_key", "IF(id % 9 = 0, 5, abs(xxhash64(id, 2) % 1000)) AS sls_cust_id",
+        "date_add(DATE'2024-01-01', CAST(abs(xxhash64(id, 3) % 700) AS INT)) AS sls_order_dt", "DATE'2026-01-01' AS sls_ship_dt",
+        "CAST(NULL AS DATE) AS sls_due_dt", "1 AS sls_sales", "1 AS sls_quantity", "1 AS sls_price",
+    )
+    customers = spark.range(950).selectExpr("id + 1 AS customer_key", "id AS customer_id")
+    products = spark.range(-190, 200).selectExpr("id + 191 AS product_key", "'P' || id AS product_number")
+    star = StarSchema(customers, products, fact_sales(lines, products, customers))
+
+    def copies() -> set[str]:
+        return set(glob.glob(f"{checkpoint_dir(spark).removeprefix('file:')}/tables/*"))
+
+    before = copies()
+    back = write_fact_clustered(spark, star, lines).persist()
+    assert copies() == before
+    assert back.drop("file_name").exceptAll(star.fact_sales).count() == 0 and back.count() == 60_000
+    columns = ["order_date", "customer_key", "product_key"]
+    files = back.groupBy("file_name").agg(F.count("*").alias("n"), *[f(c).alias(f"{c}_{f.__name__}") for c in columns for f in (F.min, F.max)]).collect()
+    assert len(files) >= 64 and max(p.n for p in files) <= 0.05 * 60_000
+    for c in columns:
+        values = [r[0] for r in back.select(c).dropna().distinct().collect()]
+        held = sum(p[f"{c}_min"] <= v <= p[f"{c}_max"] for v in values for p in files if p[f"{c}_min"] is not None)
+        assert held <= 0.5 * len(values) * len(files)
