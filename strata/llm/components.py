@@ -23,6 +23,12 @@ def _hang_under_least(links: DataFrame, every: bool) -> DataFrame:
     return moved.union(least.select("a", F.col("least").alias("b")))
 
 
+def _finished(links: DataFrame) -> bool:
+    """Whether every linked node is either the least of its component or has its only link to that one."""
+    ends = links.selectExpr("a AS id", "1 AS up", "0 AS down").union(links.selectExpr("b", "0", "1"))
+    return ends.groupBy("id").agg(F.sum("up").alias("up"), F.max("down").alias("down")).filter("up > 1 OR up + down > 1").isEmpty()
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``id`` and ``component`` (the least id reachable) of every node that has a link.
 
@@ -36,15 +42,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     a, b = links.columns
     # Each round reads the links several times, so what finds them must run before.
-    links = materialize(links.dropna().select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).filter("a > b"))
-    seen = None
-    while True:
+    links = links.dropna().select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).filter("a > b")
+    links = materialize(links.distinct())
+    while not _finished(links):
         # Where all are linked with all, most links become equal in the first half of a round.
         links = materialize(_hang_under_least(links, True).distinct())
         links = materialize(_hang_under_least(links, False).distinct())
-        state = links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
-        if state == seen:
-            return links.select(F.col("a").alias("id"), F.col("b").alias("component")).union(
-                links.select("b", "b").distinct()
-            )
-        seen = state
+    return links.select(F.col("a").alias("id"), F.col("b").alias("component")).union(links.select("b", "b").distinct())

@@ -221,7 +221,7 @@ def similar_in_groups(groups: list[list[str]], similarity: float) -> list[list[t
 
 
 def line_links(documents: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
-    """Links between the hashes of distinct lines with a Jaccard similarity of at least ``similarity``."""
+    """Links between the hashes of distinct lines, which connect what pairs with a Jaccard similarity of at least ``similarity`` connect."""
     distinct = lines.filter("size(bands) > 0").select("hash", "bands").dropDuplicates(["hash"])
     met = Window.partitionBy("value")
     members = (
@@ -254,8 +254,14 @@ def line_links(documents: DataFrame, lines: DataFrame, similarity: float) -> Dat
         held = 0
 
         def link(keys: Sequence[int], links: list[tuple[int, int]]) -> None:
-            a.extend(keys[i] for i, _ in links)
-            b.extend(keys[j] for _, j in links)
+            """Link what ``links`` connect with the least of it, so that the search for components takes fewer rounds."""
+            first: dict[int, int] = {}
+            least: dict[int, int] = {}
+            for i, j in links:  # each line is reached before it reaches others
+                start = first[j] = first.setdefault(i, i)
+                least[start] = min(least.get(start, keys[start]), keys[j])
+            a.extend(keys[i] for i in first)
+            b.extend(least[start] for start in first.values())
 
         def found() -> pa.RecordBatch:
             if small:
