customer_buying_spells: sum up lines by period instead of joining dates back

Symptom: On 9.1 million order lines (0.08 GB) the query shuffled 447 MB, more than five times what it reads.
Evidence: The lines were read twice and shuffled for a join with the customers' order dates, then shuffled again by order to count orders.
Fix: Lines are dealt once, by customer and order, and summed up by periods so short that each lies within one spell. Only these sums are put in order for each customer. A new test covers missing customers, orders and dates, and orders that return in a later spell.
Effect: at 1 GB of input CPU 1237 -> 779 s, shuffle 4.82 -> 2.94 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.59 GB, longest task 27 -> 20 s, peak JVM execution memory of a task 772 -> 638 MB; at 6 GB of input CPU 5415 -> 2945 s, shuffle 31.77 -> 18.45 GB, spill 0.00 -> 0.00 GB, read 4.73 -> 3.48 GB, longest task 24 -> 19 s, peak JVM execution memory of a task 872 -> 570 MB; with hot keys, at 1 GB of input CPU 1126 -> 779 s, shuffle 4.77 -> 2.85 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.58 GB, longest task 17 -> 26 s, peak JVM execution memory of a task 872 -> 638 MB.

@@ -101,24 +101,37 @@ def customer_buying_spells(sales: DataFrame, gap_days: int = 90) -> DataFrame:
     """Each customer's orders in spells: within one, an order date is at most ``gap_days`` after the one before.
 
     Lines without an order date form one more row of their customer, without number and dates.
-    The dates on which a customer bought are found first, so a customer with very many lines
-    is no more work to put in order than one who bought as often.
+    Dates within ``gap_days`` + 1 days in a row are always of one spell. So lines are summed up by
+    periods of that length first, and a customer with very many lines is no more work to put in
+    order than one who bought as often. An order counts in each period in which it has lines,
+    unless the period before in which it had some (``seen``) is of the same spell.
     """
-    lines = sales.filter("sls_cust_id IS NOT NULL")
-    history = Window.partitionBy("sls_cust_id").orderBy("sls_order_dt")
-    days = lines.filter("sls_order_dt IS NOT NULL").select("sls_cust_id", "sls_order_dt").distinct()
-    days = days.withColumn("pause", F.date_diff("sls_order_dt", F.lag("sls_order_dt").over(history)))
-    opens = F.coalesce(F.col("pause") > gap_days, F.lit(True))
-    days = days.withColumn("spell", F.sum(opens.cast("int")).over(history).cast("int")).withColumn("pause", F.when(opens, F.col("pause")))
-    by_order = (
-        lines.join(days, ["sls_cust_id", "sls_order_dt"], "left")
-        .groupBy("sls_cust_id", "spell", "sls_ord_num")
-        .agg(
-            F.min("sls_order_dt").alias("first"), F.max("sls_order_dt").alias("last"), F.max("pause").alias("pause"),
-            F.count(F.lit(1)).alias("lines"), F.sum(F.col("sls_sales").cast("bigint")).alias("sales_amount"),
-        )
+
+    def period(date: Column) -> Column:
+        return F.floor(F.unix_date(date) / (gap_days + 1))
+
+    date, numbered = F.col("sls_order_dt"), F.col("sls_ord_num").isNotNull()
+    lines = sales.filter("sls_cust_id IS NOT NULL").select(
+        "sls_cust_id", "sls_ord_num", "sls_order_dt", "sls_sales",
+        F.when(~numbered, date).alias("unnumbered"),  # a customer may have very many of these lines; they needn't meet
+    )
+    order = Window.partitionBy("sls_cust_id", "sls_ord_num", "unnumbered").orderBy("sls_order_dt")
+    lines = lines.withColumns({"earliest": F.row_number().over(order) == 1, "before": F.lag("sls_order_dt").over(order)})
+    counts = numbered & (F.col("earliest") | ~period(F.col("before")).eqNullSafe(period(date)))
+    periods = lines.groupBy("sls_cust_id", period(date).alias("period"), F.when(counts, period(F.col("before"))).alias("seen")).agg(
+        F.min("sls_order_dt").alias("first"), F.max("sls_order_dt").alias("last"), F.count(F.when(counts, 1)).alias("orders"),
+        F.count(F.lit(1)).alias("lines"), F.sum(F.col("sls_sales").cast("bigint")).alias("sales_amount"),
     )
-    return by_order.groupBy(F.col("sls_cust_id").alias("customer_id"), "spell").agg(
+    history = Window.partitionBy("sls_cust_id").orderBy("first").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    periods = periods.withColumn("pause", F.date_diff("first", F.max("last").over(history.rowsBetween(Window.unboundedPreceding, -1))))
+    opens = F.col("first").isNotNull() & F.coalesce(F.col("pause") > gap_days, F.lit(True))
+    periods = periods.withColumns({
+        "spell": F.when(F.col("first").isNotNull(), F.count(F.when(opens, 1)).over(history).cast("int")),
+        "since": F.max(F.when(opens, F.col("period"))).over(history),
+        "pause": F.when(opens, F.col("pause")),
+    })
+    return periods.groupBy(F.col("sls_cust_id").alias("customer_id"), "spell").agg(
         F.min("first").alias("first_order_date"), F.max("last").alias("last_order_date"), F.max("pause").alias("days_since_previous"),
-        F.count("sls_ord_num").alias("orders"), F.sum("lines").alias("lines"), F.sum("sales_amount").alias("sales_amount"),
+        F.sum(F.when(F.col("seen") >= F.col("since"), 0).otherwise(F.col("orders"))).alias("orders"),
+        F.sum("lines").alias("lines"), F.sum("sales_amount").alias("sales_amount"),
     )

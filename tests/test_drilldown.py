@@ -81,6 +81,29 @@ def test_buying_spells(spark):
     )
 
 
+def test_buying_spells_put_lines_in_order_once(spark):
+    draw = random.Random(5)
+    dates = [None, *(dt.date(1969, 6, 1) + dt.timedelta(days=draw.randrange(1500)) for _ in range(80))]
+    lines = [(draw.choice([None, *"ABCDEF"]), "P", draw.choice([None, *range(12)]), draw.choice(dates), None, None, draw.choice([None, 5, 7]), 1, 1) for _ in range(500)]
+    expected = {}
+    for customer in range(12):
+        spell, last = 0, None
+        for line in sorted((x for x in lines if x[2] == customer), key=lambda x: (x[3] is not None, x[3])):
+            at = line[3]
+            if at and (last is None or (at - last).days > 40):
+                spell, pause = spell + 1, last and (at - last).days
+                expected[customer, spell] = [at, at, pause, set(), 0, None]
+            found = expected.setdefault((customer, spell if at else None), [None, None, None, set(), 0, None])
+            found[1] = last = at
+            found[3] |= {line[0]} - {None}
+            found[4] += 1
+            found[5] = found[5] if line[6] is None else (found[5] or 0) + line[6]
+    spells = customer_buying_spells(spark.createDataFrame(lines, SILVER["crm_sales_details"]), 40)
+    assert {(r[0], r[1]): [*r[2:]] for r in spells.collect()} == {k: [*v[:3], len(v[3]), *v[4:]] for k, v in expected.items()}
+    plan = spells._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan  # so the lines are read and dealt out once
+
+
 def test_product_knowledge_after_each_load(spark):
     draw = random.Random(3)
 
