@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from strata.plans import load
 from strata.plans.layers import Layer
 from strata.plans.silver import latest_customer_records
-from strata.schemas import BRONZE_TABLES, GOLD_TABLES, LOAD_TS_COLUMN, SILVER_TABLES
+from strata.schemas import BRONZE_TABLES, GOLD_TABLES, LOAD_TS_COLUMN, SILVER, SILVER_TABLES
 from strata.sources.tables import read_all_bronze, read_bronze, read_extract_lines
 from strata.streaming.sales import (
     batch_writer,
@@ -125,6 +125,19 @@ def test_gold_relations_come_from_one_run(spark, small_dir):
     assert _runs(spark, "gold", GOLD_TABLES) == before
 
 
+def test_gold_rows_are_counted_without_reading_them_again(spark, monkeypatch):
+    customers = [(n, f"K{n}", None, None, "n/a", "n/a", None) for n in (1, 2, None)]
+    products = [(1, "AA", "P1", None, 0, "n/a", None, None), (2, None, None, None, 0, "n/a", None, None)]
+    lines = [("A", "P1", 1, None, None, None, 1, 1, 1)] * 2 + [(None, None, None, None, None, None, None, None, None), ("B", "P9", 9, None, None, None, 1, 1, 1)]
+    filled = {n: spark.createDataFrame({"crm_cust_info": customers, "crm_prd_info": products, "crm_sales_details": lines}.get(n, []), SILVER[n]) for n in SILVER_TABLES}
+    written, unreadable = Layer.written, spark.range(1).filter(F.raise_error(F.lit("read again")).isNull())
+    monkeypatch.setattr(Layer, "written", lambda self, run, table: unreadable if table == "fact_sales" else written(self, run, table))
+    for silver, expected in ((filled, [3, 2, 4]), ({n: t.limit(0) for n, t in filled.items()}, [0, 0, 0])):
+        found = rows(load.publish_gold(spark, silver))
+        assert found == [(f"gold.{n}", k) for n, k in zip(["dim_customers", "dim_products", "fact_sales"], expected)]
+        assert [spark.table(name).count() for name, _ in found] == expected
+
+
 def test_bronze_truncate_keeps_definitions(spark, small_dir):
     load.load_bronze_from_tables(spark, read_all_bronze(spark, small_dir))
     assert spark.table("bronze.crm_sales_details").count() > 0
